@@ -1,0 +1,29 @@
+"""Strict parsing of text fields into numbers.
+
+A field is accepted only when it is a plain number of its type: no spaces, no
+exponent, no '+', nothing after the digits. Anything else becomes null, so
+callers can tell bad input from good without an exception.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Decimal text: optional minus, digits, optionally a dot followed by digits.
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+# Integer text: optional minus, digits.
+INTEGER_PATTERN = r"^-?[0-9]+$"
+
+
+def decimal_field(text: Column) -> Column:
+    """The field as a double, or null unless it is plain decimal text."""
+    return F.when(text.rlike(DECIMAL_PATTERN), text.cast("double"))
+
+
+def int32_field(text: Column) -> Column:
+    """The field as an int, or null unless it is integer text that fits 32 bits."""
+    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("int"))
+
+
+def int64_field(text: Column) -> Column:
+    """The field as a bigint, or null unless it is integer text that fits 64 bits."""
+    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
