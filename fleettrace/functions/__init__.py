@@ -1,11 +1,10 @@
-"""Column-level building blocks: field checks, great-circle distance, calendars, rounding.
+"""Column-level building blocks: great-circle distance, calendars, rounding.
 
 Every function here returns a ``pyspark.sql.Column`` built from Spark's own
 expressions, so it stays inside whole-stage code generation.
 """
 
 from fleettrace.functions.calendar import WEEKDAYS, calendar_columns, wall_clock
-from fleettrace.functions.fields import decimal_field, int32_field, int64_field
 from fleettrace.functions.geo import EARTH_RADIUS_KM, haversine_km
 from fleettrace.functions.numbers import round2
 
@@ -13,10 +12,7 @@ __all__ = [
     "EARTH_RADIUS_KM",
     "WEEKDAYS",
     "calendar_columns",
-    "decimal_field",
     "haversine_km",
-    "int32_field",
-    "int64_field",
     "round2",
     "wall_clock",
 ]

@@ -7,44 +7,69 @@ and a 64-bit integer time; further fields are ignored. The message key is
 not used: older producers keyed messages by the whole line.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleettrace.functions import decimal_field, int32_field, int64_field
-
 DECODED_COLUMNS = ("cab_id", "lat", "lng", "occ", "ts", "topic", "partition", "offset", "arrival")
 
 
-def classify_messages(messages: DataFrame) -> DataFrame:
-    """Messages plus the decoded fields, ``bracketed`` and ``decoded`` flags."""
+# A non-empty cab id, two plain decimals and two plain integers separated by
+# commas; after the fifth field either the end or a comma and anything at all.
+MESSAGE_PATTERN = r"^[^,]+,-?[0-9]+(?:\.[0-9]+)?,-?[0-9]+(?:\.[0-9]+)?,-?[0-9]+,-?[0-9]+(?:,[\s\S]*)?\z"
+
+
+def _bracketed() -> Column:
     value = F.col("value")
-    bracketed = value.startswith("(") & value.endswith(")")
-    body = F.when(bracketed, F.expr("substring(value, 2, char_length(value) - 2)")).otherwise(value)
-    fields = F.split(body, ",", -1)
-    cab = F.get(fields, 0)
-    out = messages.select(
+    return F.coalesce(value.startswith("(") & value.endswith(")"), F.lit(False))
+
+
+def _body() -> Column:
+    return F.when(_bracketed(), F.expr("substring(value, 2, char_length(value) - 2)")).otherwise(F.col("value"))
+
+
+def _typed(body: Column) -> dict[str, Column]:
+    pieces = F.split(body, ",", 6)
+    return {
+        "cab_id": F.get(pieces, 0),
+        "lat": F.get(pieces, 1).try_cast("double"),
+        "lng": F.get(pieces, 2).try_cast("double"),
+        "occ": F.get(pieces, 3).try_cast("int"),
+        "ts": F.get(pieces, 4).try_cast("bigint"),
+    }
+
+
+def _decoded(body: Column, typed: dict[str, Column]) -> Column:
+    shaped = body.rlike(MESSAGE_PATTERN)
+    return F.coalesce(shaped & typed["occ"].isNotNull() & typed["ts"].isNotNull(), F.lit(False))
+
+
+def classify_messages(messages: DataFrame) -> DataFrame:
+    """Messages plus the decoded fields (null unless decoded), ``bracketed`` and ``decoded``."""
+    body = _body()
+    typed = _typed(body)
+    decoded = _decoded(body, typed)
+    return messages.select(
         "*",
-        F.coalesce(bracketed, F.lit(False)).alias("bracketed"),
-        F.when(cab != "", cab).alias("cab_id"),
-        decimal_field(F.get(fields, 1)).alias("lat"),
-        decimal_field(F.get(fields, 2)).alias("lng"),
-        int32_field(F.get(fields, 3)).alias("occ"),
-        int64_field(F.get(fields, 4)).alias("ts"),
+        _bracketed().alias("bracketed"),
+        *[F.when(decoded, c).alias(n) for n, c in typed.items()],
         F.col("timestamp").alias("arrival"),
+        decoded.alias("decoded"),
     )
-    ok = (F.col("cab_id").isNotNull() & F.col("lat").isNotNull() & F.col("lng").isNotNull()
-          & F.col("occ").isNotNull() & F.col("ts").isNotNull())
-    return out.withColumn("decoded", F.coalesce(ok, F.lit(False)))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Typed pings of the messages that decode, with topic coordinates and arrival time."""
-    return classify_messages(messages).where("decoded").select(*DECODED_COLUMNS)
+    body = _body()
+    typed = _typed(body)
+    return (messages.where(_decoded(body, typed))
+            .select(*[c.alias(n) for n, c in typed.items()], "topic", "partition", "offset",
+                    F.col("timestamp").alias("arrival")))
 
 
 def quarantine_messages(messages: DataFrame) -> DataFrame:
     """``topic, partition, offset, key, value`` of the messages that do not decode."""
-    return (classify_messages(messages).where(~F.col("decoded"))
+    body = _body()
+    return (messages.where(~_decoded(body, _typed(body)))
             .select("topic", "partition", "offset", "key", "value"))
 
 

@@ -12,6 +12,11 @@ partitioning, so only the small table moves.
 
 Callers add the bucket column once (``with_time_bucket``) and keep it: later
 steps partitioned the same way then need no new shuffle.
+
+A series is identified by a non-null key and lives in non-null buckets; rows
+with a null key or bucket belong to no series and are left out. Stating that
+filter up front also keeps the two branches of a step identical below their
+shuffle, so Spark computes the shuffle once and reuses it.
 """
 
 from collections.abc import Sequence
@@ -34,6 +39,13 @@ def with_time_bucket(df: DataFrame, ts: str = "ts", seconds: int = DEFAULT_BUCKE
     return df.withColumn(name, time_bucket(F.col(ts), seconds))
 
 
+def _in_series(df: DataFrame, key: list[str], bucket: str) -> DataFrame:
+    condition = F.col(bucket).isNotNull()
+    for k in key:
+        condition = condition & F.col(k).isNotNull()
+    return df.where(condition)
+
+
 def shift(df: DataFrame, key: Sequence[str], order: Sequence[Column], cols: Sequence[str],
           direction: str = "previous", prefix: str | None = None, bucket: str = BUCKET) -> DataFrame:
     """Add ``<prefix><c>``: the value of ``c`` in the previous or next row of the series.
@@ -47,6 +59,7 @@ def shift(df: DataFrame, key: Sequence[str], order: Sequence[Column], cols: Sequ
     prefix = prefix if prefix is not None else ("prev_" if direction == "previous" else "next_")
     step, back = (F.lag, F.lead) if direction == "previous" else (F.lead, F.lag)
     key = list(key)
+    df = _in_series(df, key, bucket)
     in_bucket = Window.partitionBy(*key, bucket).orderBy(*order)
     x = df.select(
         "*",
@@ -81,6 +94,7 @@ def running(df: DataFrame, key: Sequence[str], order: Sequence[Column], value: C
         raise ValueError("how is 'sum' or 'max'")
     agg = F.sum if how == "sum" else F.max
     key = list(key)
+    df = _in_series(df, key, bucket)
     upto = 0 if include_current else -1
     in_bucket = (Window.partitionBy(*key, bucket).orderBy(*order)
                  .rowsBetween(Window.unboundedPreceding, upto))

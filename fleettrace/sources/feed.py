@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
+from fleettrace.sources.traces import spread
+
 # Columns of one stored topic message.
 FEED_SCHEMA = StructType([
     StructField("key", StringType()),
@@ -26,7 +28,7 @@ FEED_SCHEMA = StructType([
 
 def read_feed_table(spark: SparkSession, path: str) -> DataFrame:
     """Stored topic messages as a batch DataFrame."""
-    return spark.read.schema(FEED_SCHEMA).parquet(path)
+    return spread(spark.read.schema(FEED_SCHEMA).parquet(path))
 
 
 def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -20,7 +20,22 @@ TRACE_SUFFIX = ".txt"
 
 def read_trace_table(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table of ``path string, line string`` rows."""
-    return spark.read.parquet(path).select("path", "line")
+    return spread(spark.read.parquet(path).select("path", "line"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrived in fewer splits than the cluster has cores.
+
+    Parsing is per-row work; a small input stored as one unsplittable file
+    would otherwise be parsed by one task. Large inputs have many splits and
+    are returned unchanged, so this never adds a shuffle at scale. Rows are
+    hashed on their own values: deterministic, and unlike a round-robin
+    repartition it needs no sort first.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *df.columns)
+    return df
 
 
 def read_trace_files(spark: SparkSession, path: str) -> DataFrame:
@@ -39,13 +54,13 @@ def read_trace_files(spark: SparkSession, path: str) -> DataFrame:
 
 def base_name(path: Column) -> Column:
     """The text after the last ``/``."""
-    return F.regexp_extract(path, r"[^/]*$", 0)
+    return F.substring_index(path, "/", -1)
 
 
 def cab_id_of(path: Column) -> Column:
     """The base name with one trailing ``.txt`` removed, otherwise unchanged."""
-    # \z anchors at the very end of the text, unlike $ which may stop before a line break.
-    return F.regexp_replace(base_name(path), r"\.txt\z", "")
+    name = base_name(path)
+    return F.when(name.endswith(TRACE_SUFFIX), F.left(name, F.length(name) - len(TRACE_SUFFIX))).otherwise(name)
 
 
 def is_index_path(path: Column) -> Column:

@@ -78,15 +78,27 @@ def rows_of_duckdb(relation, json_fields=()):
 
 
 def diff(left: list[tuple], right: list[tuple], limit: int = 5) -> list[str]:
-    """Differences between two row multisets; empty when they match."""
+    """Differences between two row multisets; empty when they match.
+
+    Rows are paired after sorting; rows whose rounded sort keys tie may pair
+    up wrongly, so unpaired rows are matched again one by one with tolerance.
+    """
     problems = []
     if len(left) != len(right):
         problems.append(f"row counts differ: {len(left)} != {len(right)}")
     ls = sorted(left, key=_sort_key)
     rs = sorted(right, key=_sort_key)
+    loose_left, loose_right = [], []
     for a, b in zip(ls, rs):
         if not _close(a, b):
-            problems.append(f"{a} != {b}")
+            loose_left.append(a)
+            loose_right.append(b)
+    for a in loose_left:
+        match = next((i for i, b in enumerate(loose_right) if _close(a, b)), None)
+        if match is None:
+            problems.append(f"{a} has no match")
             if len(problems) >= limit:
                 break
+        else:
+            loose_right.pop(match)
     return problems
