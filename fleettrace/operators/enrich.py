@@ -34,7 +34,7 @@ def enrich_pings(pings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 
     distance_km is the great-circle distance from the previous ping; pickup is
     1 when occupancy rose, dropoff 1 when it fell. A first ping gets 0, 0, 0.
-    ``keep_helpers`` keeps ``ts_bucket`` and ``prev_ts`` for later series steps.
+    ``keep_helpers`` keeps ``ts_bucket``, ``prev_ts`` and ``prev_occ`` for later steps.
     """
     lagged = with_previous(pings, bucket_seconds)
     has_prev = F.col("prev_ts").isNotNull()
@@ -44,7 +44,7 @@ def enrich_pings(pings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
         F.when(has_prev, step).otherwise(F.lit(0.0)).alias("distance_km"),
         F.when(has_prev & (F.col("occ") > F.col("prev_occ")), 1).otherwise(0).alias("pickup"),
         F.when(has_prev & (F.col("occ") < F.col("prev_occ")), 1).otherwise(0).alias("dropoff"),
-        BUCKET, "prev_ts",
+        BUCKET, "prev_ts", "prev_occ",
     )
     if keep_helpers:
         return enriched

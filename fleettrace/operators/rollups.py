@@ -127,3 +127,21 @@ def approx_hourly_active_cabs(facts: DataFrame, lg_config_k: int = HLL_LG_CONFIG
     keys = ["year", "month", "day", "hour"]
     return facts.groupBy(*keys).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("cab_id", lg_config_k)).alias("active_cabs"))
+
+
+def cab_time_utilisation(facts_with_prev: DataFrame) -> DataFrame:
+    """Per cab and date: seconds observed, seconds occupied and their ratio.
+
+    Each step between two pings counts as the time the cab spent in the state
+    of the step's first ping, and belongs to the date of the ping that ends it,
+    as distances do. Unlike the ping-weighted occupancy, long gaps weigh by
+    their length. Needs the ``prev_ts`` and ``prev_occ`` helper columns of
+    ``enrich_pings(keep_helpers=True)``.
+    """
+    step = F.col("ts") - F.col("prev_ts")
+    stepped = facts_with_prev.where(F.col("prev_ts").isNotNull())
+    return (stepped.groupBy("cab_id", "year", "month", "day")
+            .agg(F.sum(step).cast("bigint").alias("observed_s"),
+                 F.sum(F.when(F.col("prev_occ") > 0, step).otherwise(0)).cast("bigint").alias("occupied_s"))
+            .withColumn("utilisation", F.when(F.col("observed_s") > 0,
+                                              F.col("occupied_s") / F.col("observed_s"))))

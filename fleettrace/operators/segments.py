@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleettrace.functions import calendar_columns
 from fleettrace.operators.enrich import ping_order
-from fleettrace.operators.series import BUCKET, DEFAULT_BUCKET_SECONDS, shift, with_time_bucket
+from fleettrace.operators.series import BUCKET, DEFAULT_BUCKET_SECONDS, next_time, with_time_bucket
 from fleettrace.schemas import SEGMENT_COLUMNS
 
 SEGMENT_KINDS = ("trip", "idle")
@@ -29,7 +29,7 @@ def with_durations(enriched: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SEC
     The last transition of a cab gets ``-ts``. Extra input columns are kept.
     """
     rows = enriched if BUCKET in enriched.columns else with_time_bucket(enriched, "ts", bucket_seconds)
-    nxt = shift(transitions(rows), ["cab_id"], ping_order(), ["ts"], "next", "next_")
+    nxt = next_time(transitions(rows), ["cab_id"], ping_order(), "ts", "next_ts")
     return (nxt.withColumn("duration_s", F.coalesce(F.col("next_ts"), F.lit(0)) - F.col("ts"))
             .drop("next_ts"))
 

@@ -82,6 +82,26 @@ def shift(df: DataFrame, key: Sequence[str], order: Sequence[Column], cols: Sequ
     return joined.select(*[F.col(c) for c in df.columns], *out)
 
 
+def next_time(df: DataFrame, key: Sequence[str], order: Sequence[Column], ts: str = "ts",
+              name: str = "next_ts", bucket: str = BUCKET) -> DataFrame:
+    """Add ``name``: the time of the next row of the series (null for the last row).
+
+    The same as ``shift(..., [ts], "next")`` when ``order`` begins with ``ts``,
+    but cheaper: the first time of each bucket is its minimum, so the edge
+    table is a hash aggregate rather than a second sorted window.
+    """
+    key = list(key)
+    df = _in_series(df, key, bucket)
+    in_bucket = Window.partitionBy(*key, bucket).orderBy(*order)
+    x = df.withColumn("__in", F.lead(ts).over(in_bucket))
+    across = Window.partitionBy(*key).orderBy(bucket)
+    carried = (df.groupBy(*key, bucket).agg(F.min(ts).alias("__first"))
+               .select(*key, bucket, F.lead("__first").over(across).alias("__c"))
+               .where(F.col("__c").isNotNull()))
+    joined = x.join(carried, on=[*key, bucket], how="left")
+    return joined.select(*[F.col(c) for c in df.columns], F.coalesce("__in", "__c").alias(name))
+
+
 def running(df: DataFrame, key: Sequence[str], order: Sequence[Column], value: Column, name: str,
             how: str = "sum", include_current: bool = True, bucket: str = BUCKET) -> DataFrame:
     """Add ``name``: the running sum or max of ``value`` along each series.

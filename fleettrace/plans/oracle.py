@@ -145,6 +145,25 @@ arrival_positions AS (
 )
 """
 
+# Pings numbered by the transitions seen so far, per-trip step sums, and the transitions.
+TRIP_CTES = """
+, numbered AS (
+  SELECT *, sum(CASE WHEN pickup = 1 OR dropoff = 1 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY cab_id ORDER BY ts, occ, lat, lng ROWS UNBOUNDED PRECEDING) AS seen,
+            CASE WHEN pickup = 1 OR dropoff = 1 THEN 1 ELSE 0 END AS is_tr
+  FROM enriched
+),
+steps AS (
+  SELECT cab_id, seen - is_tr AS opening, count(*) AS steps, sum(distance_km) AS distance_km
+  FROM numbered WHERE seen - is_tr > 0 GROUP BY ALL
+),
+opened AS (
+  SELECT cab_id, ts, seen AS opening, pickup,
+         coalesce(lead(ts) OVER (PARTITION BY cab_id ORDER BY ts, occ, lat, lng), 0) - ts AS duration_s
+  FROM numbered WHERE is_tr = 1
+)
+"""
+
 
 def _trace(select: str) -> str:
     return "WITH " + TRACE_CTES.strip() + "\n" + select.strip() + "\n"
@@ -214,22 +233,7 @@ AVG_TRIP_DURATION = _trace("""
 SELECT year, month, dow, avg(duration_s) AS avg_duration_s FROM segments WHERE is_trip = 1 GROUP BY year, month, dow
 """)
 BUILD_TRIP_DURATION_TABLE = AVG_TRIP_DURATION
-TRIP_DISTANCES = _trace("""
-, numbered AS (
-  SELECT *, sum(CASE WHEN pickup = 1 OR dropoff = 1 THEN 1 ELSE 0 END)
-              OVER (PARTITION BY cab_id ORDER BY ts, occ, lat, lng ROWS UNBOUNDED PRECEDING) AS seen,
-            CASE WHEN pickup = 1 OR dropoff = 1 THEN 1 ELSE 0 END AS is_tr
-  FROM enriched
-),
-steps AS (
-  SELECT cab_id, seen - is_tr AS opening, count(*) AS steps, sum(distance_km) AS distance_km
-  FROM numbered WHERE seen - is_tr > 0 GROUP BY ALL
-),
-opened AS (
-  SELECT cab_id, ts, seen AS opening, pickup,
-         coalesce(lead(ts) OVER (PARTITION BY cab_id ORDER BY ts, occ, lat, lng), 0) - ts AS duration_s
-  FROM numbered WHERE is_tr = 1
-)
+TRIP_DISTANCES = _trace(TRIP_CTES + """
 SELECT o.cab_id || '_' || CAST(o.ts AS VARCHAR) AS segment_id, o.cab_id, o.duration_s, s.steps, s.distance_km
 FROM opened o JOIN steps s ON s.cab_id = o.cab_id AND s.opening = o.opening
 WHERE o.pickup = 1 AND o.duration_s > 0
@@ -411,9 +415,38 @@ SELECT dow, 'Cab Metrics by Hour of Day for ' || dow AS topic, list(hour ORDER B
 FROM report GROUP BY dow
 """)
 
+PICKUP_HOTSPOTS = _trace("""
+SELECT year, month, hour, round(floor(lat / 0.01) * 0.01, 6) AS cell_lat, round(floor(lng / 0.01) * 0.01, 6) AS cell_lng,
+       count(*) AS pickups
+FROM facts WHERE pickup = 1 GROUP BY ALL
+""")
+IDLE_HOTSPOTS = _trace("""
+SELECT year, month, round(floor(lat / 0.01) * 0.01, 6) AS cell_lat, round(floor(lng / 0.01) * 0.01, 6) AS cell_lng,
+       count(*) AS idle_spells, sum(duration_s)::BIGINT AS idle_s, avg(duration_s) AS avg_idle_s
+FROM segments WHERE is_idle = 1 GROUP BY ALL
+""")
+TRIP_SPEED_BY_HOUR = _trace(TRIP_CTES + """
+, trip_rows AS (
+  SELECT o.ts, o.duration_s, s.distance_km FROM opened o JOIN steps s ON s.cab_id = o.cab_id AND s.opening = o.opening
+  WHERE o.pickup = 1 AND o.duration_s > 0
+)
+SELECT year(t)::INTEGER AS year, month(t)::INTEGER AS month, strftime(t, '%a') AS dow, hour(t)::INTEGER AS hour,
+       count(*) AS trips, sum(distance_km) AS distance_km, sum(duration_s) / 3600.0 AS hours,
+       sum(distance_km) / (sum(duration_s) / 3600.0) AS speed_kmh
+FROM (SELECT *, make_timestamp(ts * 1000000) AS t FROM trip_rows) GROUP BY ALL
+""")
+CAB_TIME_UTILISATION = _trace("""
+, stepped AS (
+  SELECT cab_id, ts - pts AS step, pocc, make_timestamp(ts * 1000000) AS t FROM lagged WHERE pts IS NOT NULL
+)
+SELECT cab_id, year(t)::INTEGER AS year, month(t)::INTEGER AS month, day(t)::INTEGER AS day,
+       sum(step)::BIGINT AS observed_s, sum(CASE WHEN pocc > 0 THEN step ELSE 0 END)::BIGINT AS occupied_s,
+       CASE WHEN sum(step) > 0 THEN sum(CASE WHEN pocc > 0 THEN step ELSE 0 END) / sum(step) END AS utilisation
+FROM stepped GROUP BY ALL
+""")
+
 
 def oracle_statements() -> dict[str, str]:
     """Query name to DuckDB SQL, for every query that has a statement."""
     return {name.lower(): sql for name, sql in globals().items()
-            if name.isupper() and not name.endswith("_CTES") and isinstance(sql, str)
-            and name != "_HOUR_CELLS"}
+            if name.isupper() and not name.startswith("_") and not name.endswith("_CTES") and isinstance(sql, str)}

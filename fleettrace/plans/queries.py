@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleettrace.functions import WEEKDAYS
 from fleettrace.operators import feed as feed_ops
-from fleettrace.operators import idle, positions, quality, reports, rollups, trips
+from fleettrace.operators import hotspots, idle, positions, quality, reports, rollups, trips
 from fleettrace.operators.enrich import enrich_pings, facts_of
 from fleettrace.operators.ordering import with_position
 from fleettrace.operators.parse import parse_pings as parse_lines
@@ -298,7 +298,7 @@ def ordered_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_rollup_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the hourly, daily, profile and monthly tables; return the hourly one."""
     store = _store(spark, "build_rollup_tables")
-    store.write("facts", _facts(spark, tables_dir).drop("ts_bucket", "prev_ts"),
+    store.write("facts", _facts(spark, tables_dir).drop("ts_bucket", "prev_ts", "prev_occ"),
                 partition_by=batch.FACTS_PARTITIONS)
     return batch.build_rollup_tables(store)
 
@@ -325,6 +325,26 @@ def approx_hourly_active_cabs(spark: SparkSession, tables_dir: str) -> DataFrame
     return rollups.approx_hourly_active_cabs(_facts(spark, tables_dir))
 
 
+def pickup_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pickups per month, hour of day and 0.01-degree map cell."""
+    return hotspots.pickup_hotspots(_facts(spark, tables_dir))
+
+
+def idle_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Idle spells per month and the 0.01-degree map cell they start in."""
+    return hotspots.idle_hotspots(_segments(spark, tables_dir))
+
+
+def trip_speed_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean trip speed per month, weekday and hour of trip start."""
+    return trips.trip_speed_by_hour(_enriched(spark, tables_dir))
+
+
+def cab_time_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cab and date, the share of observed time spent occupied."""
+    return rollups.cab_time_utilisation(_facts(spark, tables_dir))
+
+
 # ---- reports ------------------------------------------------------------------------
 
 def _totals(spark: SparkSession, tables_dir: str) -> DataFrame:

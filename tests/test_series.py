@@ -55,3 +55,14 @@ def test_window_is_partitioned_by_key_and_bucket(spark):
     df = spark.createDataFrame(_rows(8), "k string, ts bigint, occ int, x double, v int")
     plan = shift(with_time_bucket(df, "ts", 60), ["k"], list(ORDER_COLUMNS), ["ts"])._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(k#" in plan and "ts_bucket" in plan
+
+
+@pytest.mark.parametrize("seed,width", [(9, 1), (10, 20), (11, 10_000)])
+def test_next_time_equals_unbucketed_lead(spark, seed, width):
+    from fleettrace.operators.series import next_time
+    df = spark.createDataFrame(_rows(seed), "k string, ts bigint, occ int, x double, v int")
+    got = next_time(with_time_bucket(df, "ts", width), ["k"], list(ORDER_COLUMNS))
+    w = Window.partitionBy("k").orderBy(*ORDER_COLUMNS)
+    want = df.select("*", F.lead("ts").over(w).alias("next_ts"))
+    cols = ["k", "ts", "occ", "x", "v", "next_ts"]
+    assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())

@@ -22,7 +22,8 @@ def _lines(spark):
             ('traces/q"u,o te.txt', "1e-4 0.0001 0 999999999"),
             ('traces/q"u,o te.txt', "0.0001 0.00012 1 999999999"),
             ("traces/été.txt", "-0.5 179.99999 0 5"),
-            ("traces/été.txt", "-0.5 -179.99999 1 6")]
+            ("traces/été.txt", "-0.5 -179.99999 1 6"),
+            ("traces/été.txt", "-0.5 -179.99990 0 7")]
     return spark.createDataFrame(rows, "path string, line string")
 
 
@@ -34,17 +35,17 @@ def test_enriched_csv_round_trip_is_exact_and_sorted(spark, scratch):
     assert sorted(back.collect()) == sorted(enriched.collect())
     files = sorted(f for f in os.listdir(path) if f.startswith("part-"))
     text = "".join(open(os.path.join(path, f), encoding="utf-8").read() for f in files)
-    times = [int(row[4]) for row in csv.reader(io.StringIO(text))]
-    assert len(times) == 8 and times == sorted(times)
+    times = [int(row[4]) for row in csv.reader(io.StringIO(text), escapechar="\\", doublequote=False)]
+    assert len(times) == 9 and times == sorted(times)
 
 
 def test_external_table_drop_keeps_files(spark, scratch):
     store = TableStore(spark, scratch)
     path = write_enriched_csv(store, enrich_pings(parse_pings(_lines(spark))))
     table = register_enriched_table(spark, "enriched_test", path)
-    assert table.count() == 8
+    assert table.count() == 9
     spark.sql("DROP TABLE enriched_test")
-    assert read_enriched_csv(spark, path).count() == 8
+    assert read_enriched_csv(spark, path).count() == 9
 
 
 def test_segments_text_round_trip(spark, scratch):
@@ -80,5 +81,5 @@ def test_lookup_is_exact(spark, scratch):
     df.write.parquet(f"{scratch}/served")
     got = serving.lookup(spark, f"{scratch}/served", "row_key", ["2008_5_Mon-8"]).collect()
     assert [r.v for r in got] == [1]
-    plan = serving.lookup(spark, f"{scratch}/served", "row_key", ["a"])._jdf.queryExecution().executedPlan().toString()
+    plan = serving.lookup(spark, f"{scratch}/served", "row_key", ["a", "b"])._jdf.queryExecution().executedPlan().toString()
     assert "In(row_key" in plan
