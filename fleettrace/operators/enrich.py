@@ -3,6 +3,15 @@
 Ping order within a cab is ``ts, occ, lat, lng`` ascending, so pings in the
 same second are ordered deterministically. A cab's first ping has no step:
 distance 0 and no pickup or dropoff, even when it starts occupied.
+
+Identical pings (copies) are collapsed before any per-cab window: each
+distinct ping is kept once with its number of ``copies``, counted by an
+aggregate that combines map-side, so even a huge group of copies is reduced
+before it is shuffled and never lands whole in one sort. The first copy
+carries the step from the previous distinct ping; the others follow an
+identical ping, so their step is 0 with no pickup or dropoff. Aggregations
+weight by ``copies`` (see ``weight``); ``expand_copies`` restores one row per
+ping where every ping must be listed.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,45 +19,92 @@ from pyspark.sql import functions as F
 
 from fleettrace.functions import EARTH_RADIUS_KM, calendar_columns, haversine_km
 from fleettrace.operators.series import BUCKET, DEFAULT_BUCKET_SECONDS, shift, with_time_bucket
-from fleettrace.schemas import ENRICHED_COLUMNS, FACT_COLUMNS
+from fleettrace.schemas import ENRICHED_COLUMNS, FACT_COLUMNS, PING_COLUMNS
 
 PING_ORDER = ("ts", "occ", "lat", "lng")
+COPIES = "copies"
+# Most rows a single generated array holds when copies are expanded.
+EXPAND_CHUNK = 1 << 20
+HELPERS = (BUCKET, "prev_ts", "prev_occ")
 
 
 def ping_order() -> list[Column]:
     return [F.col(c).asc() for c in PING_ORDER]
 
 
-def with_previous(pings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Pings plus ``prev_lat, prev_lng, prev_occ, prev_ts`` of the cab's previous ping.
+def weight(df: DataFrame) -> Column:
+    """How many pings a row stands for: its ``copies``, or 1 on one-row-per-ping frames."""
+    return F.col(COPIES) if COPIES in df.columns else F.lit(1)
 
-    Also adds the ``ts_bucket`` column the series operators partition by.
-    """
+
+def collapse_copies(pings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Distinct pings with their number of ``copies`` and the ``ts_bucket`` column."""
     bucketed = pings if BUCKET in pings.columns else with_time_bucket(pings, "ts", bucket_seconds)
-    return shift(bucketed, ["cab_id"], ping_order(), ["lat", "lng", "occ", "ts"], "previous", "prev_")
+    return bucketed.groupBy(*PING_COLUMNS, BUCKET).agg(F.count(F.lit(1)).alias(COPIES))
+
+
+def with_previous(pings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Distinct pings plus ``prev_lat, prev_lng, prev_occ, prev_ts`` of the previous distinct ping."""
+    distinct = pings if COPIES in pings.columns else collapse_copies(pings, bucket_seconds)
+    return shift(distinct, ["cab_id"], ping_order(), ["lat", "lng", "occ", "ts"], "previous", "prev_")
 
 
 def enrich_pings(pings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                 radius_km: float = EARTH_RADIUS_KM, keep_helpers: bool = False) -> DataFrame:
+                 radius_km: float = EARTH_RADIUS_KM, keep_helpers: bool = False,
+                 compact: bool = False) -> DataFrame:
     """Add ``distance_km, pickup, dropoff`` from each cab's previous ping.
 
     distance_km is the great-circle distance from the previous ping; pickup is
-    1 when occupancy rose, dropoff 1 when it fell. A first ping gets 0, 0, 0.
+    1 when occupancy rose, dropoff 1 when it fell. A first ping gets 0, 0, 0,
+    and so does every repeat of an identical ping.
+
+    ``compact=True`` returns one row per distinct ping with ``copies`` (the
+    steps belong to its first copy); otherwise one row per ping.
     ``keep_helpers`` keeps ``ts_bucket``, ``prev_ts`` and ``prev_occ`` for later steps.
     """
     lagged = with_previous(pings, bucket_seconds)
     has_prev = F.col("prev_ts").isNotNull()
     step = haversine_km(F.col("prev_lat"), F.col("prev_lng"), F.col("lat"), F.col("lng"), radius_km)
     enriched = lagged.select(
-        *[c for c in pings.columns if c != BUCKET],
+        *PING_COLUMNS,
         F.when(has_prev, step).otherwise(F.lit(0.0)).alias("distance_km"),
         F.when(has_prev & (F.col("occ") > F.col("prev_occ")), 1).otherwise(0).alias("pickup"),
         F.when(has_prev & (F.col("occ") < F.col("prev_occ")), 1).otherwise(0).alias("dropoff"),
-        BUCKET, "prev_ts", "prev_occ",
+        COPIES, *HELPERS,
     )
+    if not compact:
+        enriched = expand_copies(enriched)
     if keep_helpers:
         return enriched
-    return enriched.select(*ENRICHED_COLUMNS)
+    return enriched.select(*ENRICHED_COLUMNS, *([COPIES] if compact else []))
+
+
+def expand_copies(compact: DataFrame) -> DataFrame:
+    """One row per ping from distinct pings with ``copies``.
+
+    The first copy keeps its step; every further copy follows an identical
+    ping, so its step is 0 and its previous ping is itself. The expansion is a
+    narrow generator: it keeps the input's partitioning and adds no shuffle.
+    It runs in two levels, chunks and then rows within a chunk, so no array
+    longer than ``EXPAND_CHUNK`` is ever built, however many copies there are.
+    """
+    copies = F.col(COPIES).cast("bigint")
+    chunks = F.sequence(F.lit(0).cast("bigint"), F.floor((copies - 1) / F.lit(EXPAND_CHUNK)).cast("bigint"))
+    in_chunk = F.least(F.lit(EXPAND_CHUNK).cast("bigint"), copies - F.col("__chunk") * EXPAND_CHUNK)
+    rows = (compact.select("*", F.explode(chunks).alias("__chunk"))
+            .select("*", F.explode(F.sequence(F.lit(1).cast("bigint"), in_chunk)).alias("__copy")))
+    repeat = (F.col("__chunk") > 0) | (F.col("__copy") > 1)
+    fixed = {
+        "distance_km": F.when(repeat, F.lit(0.0)).otherwise(F.col("distance_km")),
+        "pickup": F.when(repeat, F.lit(0)).otherwise(F.col("pickup")),
+        "dropoff": F.when(repeat, F.lit(0)).otherwise(F.col("dropoff")),
+    }
+    if "prev_ts" in compact.columns:
+        fixed["prev_ts"] = F.when(repeat, F.col("ts")).otherwise(F.col("prev_ts"))
+    if "prev_occ" in compact.columns:
+        fixed["prev_occ"] = F.when(repeat, F.col("occ")).otherwise(F.col("prev_occ"))
+    cols = [fixed.get(c, F.col(c)).alias(c) for c in compact.columns if c != COPIES]
+    return rows.select(*cols)
 
 
 def with_calendar(enriched: DataFrame, tz: str = "UTC") -> DataFrame:

@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """``df`` plus ``name``: the 1-based place of each row in ``order``.
 
-    Rows that tie on every order key take consecutive positions in some order.
-    The result's partitions are the sorted slices in order, so writing it keeps
-    the order in file-name order.
+    Rows that tie on every order key take consecutive positions in some order;
+    a row id breaks such ties, so even a huge group of equal keys is split
+    across slices. The result's partitions are the sorted slices in order, so
+    writing it keeps the order in file-name order.
     """
-    tagged = (df.orderBy(*order)
+    tagged = (df.withColumn("__tie", F.monotonically_increasing_id())
+              .orderBy(*order, F.col("__tie"))
               .select("*", F.spark_partition_id().alias("__slice"),
                       F.monotonically_increasing_id().alias("__id"))
               .checkpoint())

@@ -10,15 +10,23 @@ rules are kept on purpose; they define the published figures.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleettrace.operators.enrich import weight
 from fleettrace.operators.ordering import with_position
 
 MEASURES = ("occupancy", "pickups", "dropoffs", "distance_km")
 HOURS = tuple(range(24))
 
 
+def _mean_occ(facts: DataFrame):
+    w = weight(facts)
+    return (F.sum(F.col("occ") * w) / F.sum(w)).alias("occupancy")
+
+
 def _activity(facts: DataFrame, keys: list[str]) -> DataFrame:
+    """Facts may be one row per ping or distinct pings with ``copies``; the
+    occupancy mean is weighted by copies, and only a first copy carries a step."""
     return facts.groupBy(*keys).agg(
-        F.avg("occ").alias("occupancy"),
+        _mean_occ(facts),
         F.sum("pickup").cast("bigint").alias("pickups"),
         F.sum("dropoff").cast("bigint").alias("dropoffs"),
         F.sum("distance_km").alias("distance_km"),
@@ -94,8 +102,8 @@ def ordered_profile(profile: DataFrame) -> DataFrame:
 def cab_daily_activity(facts: DataFrame) -> DataFrame:
     """Per cab and date: pings, mean occupancy, pickups, dropoffs and km."""
     return facts.groupBy("cab_id", "year", "month", "day").agg(
-        F.count(F.lit(1)).alias("pings"),
-        F.avg("occ").alias("occupancy"),
+        F.sum(weight(facts)).cast("bigint").alias("pings"),
+        _mean_occ(facts),
         F.sum("pickup").cast("bigint").alias("pickups"),
         F.sum("dropoff").cast("bigint").alias("dropoffs"),
         F.sum("distance_km").alias("distance_km"),
@@ -109,7 +117,7 @@ def hourly_active_cabs(facts: DataFrame) -> DataFrame:
     hour never has to hold a set of cab ids.
     """
     keys = ["year", "month", "day", "hour"]
-    per_cab = facts.groupBy(*keys, "cab_id").agg(F.count(F.lit(1)).alias("pings"))
+    per_cab = facts.groupBy(*keys, "cab_id").agg(F.sum(weight(facts)).alias("pings"))
     return per_cab.groupBy(*keys).agg(F.count(F.lit(1)).alias("active_cabs"),
                                       F.sum("pings").cast("bigint").alias("pings"))
 

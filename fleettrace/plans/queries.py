@@ -57,11 +57,17 @@ def _pings(spark: SparkSession, tables_dir: str, keep_text: bool = False) -> Dat
 
 
 def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Enriched pings with the series helper columns kept for later steps."""
-    return enrich_pings(_pings(spark, tables_dir), keep_helpers=True)
+    """Distinct enriched pings with ``copies`` and the helper columns kept for later steps."""
+    return enrich_pings(_pings(spark, tables_dir), keep_helpers=True, compact=True)
+
+
+def _every_enriched_ping(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enriched pings, one row per ping."""
+    return enrich_pings(_pings(spark, tables_dir))
 
 
 def _facts(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:
+    """Facts as distinct pings with ``copies``; the rollups weight by them."""
     return facts_of(_enriched(spark, tables_dir), tz)
 
 
@@ -175,7 +181,8 @@ def build_master_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def calendar_facts_pacific(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched pings with calendar columns in the fleet's local zone."""
-    return _facts(spark, tables_dir, PACIFIC).select(*ENRICHED_COLUMNS, "year", "month", "day", "hour", "dow")
+    return facts_of(_every_enriched_ping(spark, tables_dir), PACIFIC).select(
+        *ENRICHED_COLUMNS, "year", "month", "day", "hour", "dow")
 
 
 def implausible_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -298,8 +305,7 @@ def ordered_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_rollup_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the hourly, daily, profile and monthly tables; return the hourly one."""
     store = _store(spark, "build_rollup_tables")
-    store.write("facts", _facts(spark, tables_dir).drop("ts_bucket", "prev_ts", "prev_occ"),
-                partition_by=batch.FACTS_PARTITIONS)
+    store.write("facts", facts_of(_every_enriched_ping(spark, tables_dir)), partition_by=batch.FACTS_PARTITIONS)
     return batch.build_rollup_tables(store)
 
 
