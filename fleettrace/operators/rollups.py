@@ -99,6 +99,26 @@ def ordered_profile(profile: DataFrame) -> DataFrame:
     return with_position(profile, [F.col(c).asc() for c in ("dow", "month", "year", "hour")])
 
 
+# Published row order of each rollup table: ascending on these columns.
+ROLLUP_ORDERS = {
+    "hourly": ("hour", "day", "month", "year"),
+    "daily": ("day", "month", "year"),
+    "profile": ("dow", "month", "year", "hour"),
+    "monthly": ("year", "month"),
+}
+
+
+def order_rollup(df: DataFrame, grain: str) -> DataFrame:
+    """A rollup table sorted in its published order (weekdays sort by name).
+
+    A range-partitioned sort: the order holds across part files, with no
+    single task holding the table.
+    """
+    if grain not in ROLLUP_ORDERS:
+        raise ValueError(f"grain is one of {sorted(ROLLUP_ORDERS)}")
+    return df.orderBy(*[F.col(c).asc() for c in ROLLUP_ORDERS[grain]])
+
+
 def cab_daily_activity(facts: DataFrame) -> DataFrame:
     """Per cab and date: pings, mean occupancy, pickups, dropoffs and km."""
     return facts.groupBy("cab_id", "year", "month", "day").agg(

@@ -26,6 +26,7 @@ from fleettrace.sources.feed import read_feed_stream, read_feed_table
 from fleettrace.sources.tables import TableStore
 from fleettrace.sources.text_tables import read_enriched_csv, read_segments_text, write_segments_text
 from fleettrace.sources.text_tables import register_enriched_table as register_enriched
+from fleettrace.sources.text_tables import write_text_feed
 from fleettrace.sources.traces import read_trace_lines as trace_lines_of
 from fleettrace.sources.traces import read_trace_table
 from fleettrace.streaming import landing
@@ -147,7 +148,7 @@ def build_ordered_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     numbered = with_position(pings, _feed_order()).select(
         "position", "cab_id", "ts", F.concat_ws(",", "cab_id", "fields_text").alias("line"))
     store = _store(spark, "build_ordered_feed")
-    store.write("ordered_feed", numbered.select("line"), fmt="text")
+    write_text_feed(store, numbered.select("line"))
     return numbered
 
 

@@ -70,3 +70,14 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def write_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
+    """Publish ``key, value`` records to a topic in bulk, without pacing.
+
+    Needs Spark's Kafka connector on the classpath.
+    """
+    (messages.select("key", "value").write.format("kafka")
+     .option("kafka.bootstrap.servers", bootstrap_servers)
+     .option("topic", topic)
+     .save())

@@ -66,3 +66,16 @@ def read_segments_text(spark: SparkSession, path: str) -> DataFrame:
 def register_segments_text(spark: SparkSession, name: str, path: str) -> DataFrame:
     register_external_table(spark, name, path, "csv", SEGMENTS, SEGMENT_TEXT_OPTIONS)
     return spark.table(name)
+
+
+def write_text_feed(store: TableStore, lines: DataFrame, name: str = "ordered_feed",
+                    single_file: bool = False) -> str:
+    """Write an already ordered one-column frame of text lines, keeping its order.
+
+    Part files hold consecutive slices of the order, so reading them in name
+    order replays the feed. ``single_file`` merges the slices into one file
+    through a single task; use it only when the feed is small enough for one
+    task to write.
+    """
+    out = lines.coalesce(1) if single_file else lines
+    return store.write(name, out, fmt="text")
