@@ -9,6 +9,8 @@ then topic, partition, offset), which is how a last-write-wins store behaves.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleettrace.operators.enrich import collapse_copies, ping_order
+from fleettrace.operators.series import running, shift
 from fleettrace.schemas import PING_COLUMNS
 
 ORDERS = ("event", "arrival")
@@ -69,3 +71,21 @@ def position_snapshot(payloads: DataFrame) -> DataFrame:
     parsed = F.from_json("payload", "lat double, lng double")
     return payloads.select(F.col("cab_id").alias("name"), parsed.alias("__p")).select(
         "name", "__p.lat", "__p.lng")
+
+
+def position_history(pings: DataFrame) -> DataFrame:
+    """Each cab's trajectory: its distinct pings in event order, without standstill repeats.
+
+    A ping is kept when it is the cab's first or its place or occupancy differs
+    from the cab's previous distinct ping; ``seq`` numbers the kept pings of a
+    cab from 1. Messages stored twice and repeated pings count once. Both the
+    comparison with the previous ping and the numbering run on the bucketed
+    series steps, so a busy cab is spread over many tasks.
+    """
+    lagged = shift(collapse_copies(pings.select(*PING_COLUMNS)), ["cab_id"], ping_order(),
+                   ["lat", "lng", "occ"], "previous", "prev_")
+    moved = (F.col("prev_occ").isNull() | (F.col("lat") != F.col("prev_lat"))
+             | (F.col("lng") != F.col("prev_lng")) | (F.col("occ") != F.col("prev_occ")))
+    kept = lagged.where(moved)
+    numbered = running(kept, ["cab_id"], ping_order(), F.lit(1), "seq")
+    return numbered.select("cab_id", F.col("seq").cast("bigint").alias("seq"), "ts", "lat", "lng", "occ")

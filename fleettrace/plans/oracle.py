@@ -381,6 +381,15 @@ SELECT cab_id, lat, lng, occ, ts FROM (
   FROM decoded)
 WHERE rn = 1
 """)
+POSITION_HISTORY = _feed("""
+, distinct_pings AS (SELECT DISTINCT cab_id, ts, occ, lat, lng FROM decoded),
+lagged AS (
+  SELECT *, lag(lat) OVER w AS plat, lag(lng) OVER w AS plng, lag(occ) OVER w AS pocc
+  FROM distinct_pings WINDOW w AS (PARTITION BY cab_id ORDER BY ts, occ, lat, lng)
+)
+SELECT cab_id, row_number() OVER (PARTITION BY cab_id ORDER BY ts, occ, lat, lng) AS seq, ts, lat, lng, occ
+FROM lagged WHERE pocc IS NULL OR lat <> plat OR lng <> plng OR occ <> pocc
+""")
 STREAM_LATEST_POSITIONS = _feed("SELECT * FROM stream_positions")
 RESUME_POSITION_STREAM = STREAM_LATEST_POSITIONS
 AVAILABLE_CABS = _feed("SELECT * FROM stream_positions WHERE occ = 0")

@@ -447,6 +447,11 @@ def latest_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return positions.latest_positions(decoded)
 
 
+def position_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each cab's trajectory from the feed, deduplicated, in event order."""
+    return positions.position_history(feed_ops.decode_messages(_feed(spark, tables_dir)))
+
+
 def position_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored positions as keyed JSON payloads."""
     return positions.position_payloads(spark.read.parquet(_path(tables_dir, "served_positions")))
