@@ -1,6 +1,6 @@
 """Shift breaks: each cab's longest idle spell of the day.
 
-``longest_idle`` keeps the original rule: a segment is selected when its cab,
+``longest_idle`` keeps the published rule: a segment is selected when its cab,
 day of month and duration equal some daily maximum of idle time. Month and
 year are not compared and the segment may be a trip. ``longest_idle_strict``
 selects what that rule was meant to find: the longest idle spells of each cab

@@ -218,7 +218,7 @@ def max_idle_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def longest_idle(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Segments matching a daily idle maximum (the original shift-break rule)."""
+    """Segments matching a daily idle maximum (the published shift-break rule)."""
     return idle.longest_idle(_segments(spark, tables_dir))
 
 
@@ -299,7 +299,7 @@ def weekday_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ordered_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The profile numbered in the original table order."""
+    """The profile numbered in its published table order."""
     return rollups.ordered_profile(_profile(spark, tables_dir))
 
 
