@@ -91,6 +91,13 @@ class TableStore:
         writer.save(path)
         return path
 
+    def remove_version(self, path: str) -> None:
+        """Delete one version folder. Callers pass only versions they wrote in this run."""
+        p, fs = _fs(self.spark, path)
+        if not (path.startswith(self.root + "/") and p.getName().startswith(VERSION_PREFIX)):
+            raise ValueError(f"{path} is not a version folder of this store")
+        fs.delete(p, True)
+
     def read(self, name: str, fmt: str = "parquet", schema: StructType | None = None,
              options: dict | None = None) -> DataFrame:
         """The newest finished version of ``name``."""

@@ -19,6 +19,8 @@ from fleettrace.sources.tables import TableStore
 
 # Micro-batch interval of the live job.
 TRIGGER_INTERVAL = "2 seconds"
+# Versions a running stream keeps of the tables it writes; older ones it wrote itself are removed.
+KEEP_VERSIONS = 10
 POSITIONS_TABLE = "positions"
 PAYLOADS_TABLE = "payloads"
 
@@ -33,32 +35,59 @@ def seed_positions(store: TableStore, stored: DataFrame | None, name: str = POSI
 
 
 def apply_batch(store: TableStore, messages: DataFrame, batch_id: int, order: str = "event",
-                name: str = POSITIONS_TABLE, payloads: str | None = None) -> None:
-    """Merge one micro-batch of raw messages into the stored positions."""
+                name: str = POSITIONS_TABLE, payloads: str | None = None,
+                written: list[str] | None = None) -> None:
+    """Merge one micro-batch of raw messages into the stored positions.
+
+    Paths of the versions written are appended to ``written`` when given.
+    """
     number = batch_id + 1
     if not store.has_version(name, number):
         candidates = decode_messages(messages)
         merged = merge_positions(store.read(name).select(*STORED_COLUMNS), candidates, order)
-        store.write(name, merged, number=number)
+        path = store.write(name, merged, number=number)
+        if written is not None:
+            written.append(path)
     if payloads and not store.has_version(payloads, number):
-        store.write(payloads, position_payloads(store.read(name)), number=number)
+        path = store.write(payloads, position_payloads(store.read(name)), number=number)
+        if written is not None:
+            written.append(path)
+
+
+def _retire(store: TableStore, written: list[str], keep: int) -> None:
+    """Remove versions this run wrote that are more than ``keep`` versions old.
+
+    Only paths from ``written`` are touched: versions of earlier runs, and the
+    positions known before the stream, are never removed.
+    """
+    by_table: dict[str, list[str]] = {}
+    for path in written:
+        by_table.setdefault(path.rsplit("/", 1)[0], []).append(path)
+    for paths in by_table.values():
+        for path in sorted(paths)[:-keep]:
+            store.remove_version(path)
+            written.remove(path)
 
 
 def start_position_stream(messages: DataFrame, store: TableStore, checkpoint: str,
                           stored: DataFrame | None = None, order: str = "event",
                           trigger: dict | None = None, payloads: bool = False,
-                          name: str = POSITIONS_TABLE) -> StreamingQuery:
+                          name: str = POSITIONS_TABLE, keep_versions: int = KEEP_VERSIONS) -> StreamingQuery:
     """Start the stream that upserts ``store``'s positions table every micro-batch.
 
     ``messages`` is a streaming DataFrame of raw topic records. ``trigger``
     defaults to a 2-second processing-time trigger; pass
-    ``{"availableNow": True}`` to process what is there and stop.
+    ``{"availableNow": True}`` to process what is there and stop. The stream
+    keeps the newest ``keep_versions`` versions it wrote and removes its older
+    ones, so storage stays bounded however long it runs.
     """
     seed_positions(store, stored, name)
     payload_table = PAYLOADS_TABLE if payloads else None
+    written: list[str] = []
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(store, batch, batch_id, order, name, payload_table)
+        apply_batch(store, batch, batch_id, order, name, payload_table, written)
+        _retire(store, written, keep_versions)
 
     writer = (messages.writeStream.foreachBatch(each_batch)
               .option("checkpointLocation", checkpoint)
@@ -73,9 +102,9 @@ def read_positions(store: TableStore, name: str = POSITIONS_TABLE) -> DataFrame:
 
 def run_until_caught_up(spark: SparkSession, messages: DataFrame, store: TableStore, checkpoint: str,
                         stored: DataFrame | None = None, order: str = "event",
-                        payloads: bool = False) -> DataFrame:
+                        payloads: bool = False, keep_versions: int = KEEP_VERSIONS) -> DataFrame:
     """Process every message available now, stop, and return the positions."""
     query = start_position_stream(messages, store, checkpoint, stored, order,
-                                  {"availableNow": True}, payloads)
+                                  {"availableNow": True}, payloads, keep_versions=keep_versions)
     query.awaitTermination()
     return read_positions(store)

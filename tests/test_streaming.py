@@ -114,3 +114,19 @@ def test_batch_latest_positions_ignore_duplicates_and_order(spark, data_root):
     once = sorted(latest_positions(msgs.select(*PING_COLUMNS)).collect())
     twice = sorted(latest_positions(msgs.union(msgs).repartition(7).select(*PING_COLUMNS)).collect())
     assert once == twice
+
+
+def test_long_stream_keeps_a_bounded_number_of_versions(spark, data_root, scratch):
+    from fleettrace.sources.tables import committed_versions
+    source = str(data_root / "sf0.001" / "feed_messages.parquet")
+    served = str(data_root / "sf0.001" / "served_positions.parquet")
+    paths = _split_feed(spark, source, scratch, 5)
+    watched = f"{scratch}/feed"
+    _publish(paths, watched)
+    store = TableStore(spark, f"{scratch}/tables")
+    got = stream.run_until_caught_up(spark, read_feed_stream(spark, watched, 1), store, f"{scratch}/ck",
+                                     spark.read.parquet(served), keep_versions=2)
+    versions = committed_versions(spark, store.table_path("positions"))
+    # The positions known before the stream, plus the two newest batches.
+    assert len(versions) == 3 and versions[0].startswith("v=00000000000000000000")
+    assert sorted(got.collect()) == _batch_answer(spark, source, served, "event")
