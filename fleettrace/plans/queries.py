@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleettrace.functions import WEEKDAYS
 from fleettrace.operators import feed as feed_ops
 from fleettrace.operators import hotspots, idle, positions, quality, reports, rollups, trips
-from fleettrace.operators.enrich import enrich_pings, facts_of
+from fleettrace.operators.enrich import enrich_pings, facts_of, with_calendar
 from fleettrace.operators.ordering import with_position
 from fleettrace.operators.parse import parse_pings as parse_lines
 from fleettrace.operators.parse import quarantine_trace_lines as bad_lines
@@ -322,14 +322,19 @@ def cab_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.cab_daily_activity(_facts(spark, tables_dir))
 
 
+def _ping_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pings with UTC calendar columns: enough for counts that need no steps."""
+    return with_calendar(_pings(spark, tables_dir))
+
+
 def hourly_active_cabs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct cabs and pings per date and hour."""
-    return rollups.hourly_active_cabs(_facts(spark, tables_dir))
+    return rollups.hourly_active_cabs(_ping_calendar(spark, tables_dir))
 
 
 def approx_hourly_active_cabs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch-based distinct cabs per date and hour."""
-    return rollups.approx_hourly_active_cabs(_facts(spark, tables_dir))
+    return rollups.approx_hourly_active_cabs(_ping_calendar(spark, tables_dir))
 
 
 def pickup_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
