@@ -429,6 +429,23 @@ SELECT year, month, hour, round(floor(lat / 0.01) * 0.01, 6) AS cell_lat, round(
        count(*) AS pickups
 FROM facts WHERE pickup = 1 GROUP BY ALL
 """)
+DROPOFF_HOTSPOTS = _trace("""
+SELECT year, month, hour, round(floor(lat / 0.01) * 0.01, 6) AS cell_lat, round(floor(lng / 0.01) * 0.01, 6) AS cell_lng,
+       count(*) AS dropoffs
+FROM facts WHERE dropoff = 1 GROUP BY ALL
+""")
+TRIP_OD_FLOWS = _trace("""
+, closed AS (
+  SELECT *, lead(ts) OVER w AS end_ts, lead(lat) OVER w AS end_lat, lead(lng) OVER w AS end_lng
+  FROM enriched WHERE pickup = 1 OR dropoff = 1
+  WINDOW w AS (PARTITION BY cab_id ORDER BY ts, occ, lat, lng)
+)
+SELECT year(t)::INTEGER AS year, month(t)::INTEGER AS month, hour(t)::INTEGER AS hour,
+       round(floor(lat / 0.01) * 0.01, 6) AS from_lat, round(floor(lng / 0.01) * 0.01, 6) AS from_lng,
+       round(floor(end_lat / 0.01) * 0.01, 6) AS to_lat, round(floor(end_lng / 0.01) * 0.01, 6) AS to_lng,
+       count(*) AS trips, avg(end_ts - ts) AS avg_duration_s
+FROM (SELECT *, make_timestamp(ts * 1000000) AS t FROM closed WHERE pickup = 1 AND end_ts > ts) GROUP BY ALL
+""")
 IDLE_HOTSPOTS = _trace("""
 SELECT year, month, round(floor(lat / 0.01) * 0.01, 6) AS cell_lat, round(floor(lng / 0.01) * 0.01, 6) AS cell_lng,
        count(*) AS idle_spells, sum(duration_s)::BIGINT AS idle_s, avg(duration_s) AS avg_idle_s

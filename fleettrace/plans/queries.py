@@ -342,6 +342,16 @@ def pickup_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hotspots.pickup_hotspots(_facts(spark, tables_dir))
 
 
+def dropoff_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dropoffs per month, hour of day and 0.01-degree map cell."""
+    return hotspots.dropoff_hotspots(_facts(spark, tables_dir))
+
+
+def trip_od_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per month and start hour by 0.01-degree origin and destination cell."""
+    return hotspots.trip_od_flows(_enriched(spark, tables_dir))
+
+
 def idle_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Idle spells per month and the 0.01-degree map cell they start in."""
     return hotspots.idle_hotspots(_segments(spark, tables_dir))
