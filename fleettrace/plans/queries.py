@@ -24,7 +24,7 @@ from fleettrace.session import new_run_dir
 from fleettrace.sources import serving
 from fleettrace.sources.feed import read_feed_stream, read_feed_table
 from fleettrace.sources.tables import TableStore
-from fleettrace.sources.text_tables import read_enriched_csv, read_segments_text, write_segments_text
+from fleettrace.sources.text_tables import read_enriched_csv, register_segments_text, write_segments_text
 from fleettrace.sources.text_tables import register_enriched_table as register_enriched
 from fleettrace.sources.text_tables import write_text_feed
 from fleettrace.sources.traces import read_trace_lines as trace_lines_of
@@ -206,10 +206,10 @@ def build_segments_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def segments_text_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Segments stored as space-delimited text and read back through the schema."""
+    """Segments stored as space-delimited text and read back through the declared table."""
     store = _store(spark, "segments_text_roundtrip")
     path = write_segments_text(store, _segments(spark, tables_dir))
-    return read_segments_text(spark, path)
+    return register_segments_text(spark, "segments_text", path)
 
 
 def max_idle_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
