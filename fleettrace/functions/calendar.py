@@ -14,19 +14,20 @@ WEEKDAYS_BY_DAYOFWEEK = ("Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat")
 # Weekday names Monday first, the order reports use.
 WEEKDAYS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
 
-# Seconds of 0001-01-01 and 9999-12-31 23:59:59 UTC; times outside have no calendar.
-_MIN_SECONDS = -62135596800
-_MAX_SECONDS = 253402300799
+# Furthest seconds from 1970 with a calendar, about 292,000 years: timestamps count microseconds
+# in 64 bits, and a day is left for the shift to another zone.
+_MAX_SECONDS = 2**63 // 1_000_000 - 86_400
 
 
 def wall_clock(ts: Column, tz: str = "UTC") -> Column:
     """Local wall-clock time of epoch seconds ``ts`` in zone ``tz``, as TIMESTAMP_NTZ.
 
-    Null when ``ts`` lies outside years 1-9999, where no calendar exists.
+    Null when ``ts`` is further from 1970 than timestamps reach. Times in a wrong
+    unit, such as milliseconds, get the far date they name.
     """
-    utc = F.timestamp_add("SECOND", ts, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
-    local = utc if tz.upper() == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
-    return F.when(ts.between(_MIN_SECONDS, _MAX_SECONDS), local)
+    within = F.when(ts.between(-_MAX_SECONDS, _MAX_SECONDS), ts)
+    utc = F.timestamp_add("SECOND", within, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return utc if tz.upper() == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
 
 
 def calendar_columns(ts: Column, tz: str = "UTC") -> dict[str, Column]:
@@ -38,5 +39,5 @@ def calendar_columns(ts: Column, tz: str = "UTC") -> dict[str, Column]:
         "month": F.month(local),
         "day": F.dayofmonth(local),
         "hour": F.hour(local),
-        "dow": F.element_at(names, F.dayofweek(local)),
+        "dow": F.when(local.isNotNull(), F.element_at(names, F.dayofweek(local))),
     }

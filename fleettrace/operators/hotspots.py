@@ -1,7 +1,6 @@
 """Where things happen: counts on a regular latitude-longitude grid.
 
-A cell is named by its south-west corner, ``floor(coordinate / size) * size``
-rounded to 6 decimals, so cells line up the same way in every engine. The
+A cell is named by its south-west corner, rounded to 6 decimals, so cells line up the same way in every engine. The
 default size, 0.01 degree, is about 1.1 km north-south.
 """
 
@@ -18,8 +17,10 @@ DEFAULT_CELL_DEGREES = 0.01
 
 
 def cell_corner(coordinate: Column, size: float = DEFAULT_CELL_DEGREES) -> Column:
-    """South-west corner of the grid cell holding ``coordinate``."""
-    return F.round(F.floor(coordinate / F.lit(size)) * F.lit(size), 6)
+    """South-west corner of the grid cell holding ``coordinate``; a whole number of cells make a degree."""
+    per_degree = F.lit(float(round(1 / size)))
+    # Rounding first keeps a point on an edge, such as 37.76, in the cell it opens.
+    return F.round(F.floor(F.round(coordinate * per_degree, 6)) / per_degree, 6)
 
 
 def _events_by_cell(facts: DataFrame, flag: str, size: float) -> DataFrame:

@@ -22,12 +22,21 @@ def max_idle_per_day(segs: DataFrame) -> DataFrame:
             .agg(F.max("duration_s").alias("max_idle_s")))
 
 
+def _matching(segs: DataFrame, maxima: DataFrame) -> DataFrame:
+    """Segments equal to a row of ``maxima`` in all its columns; a null date equals a null date."""
+    renamed = maxima.select(*[F.col(c).alias(f"max_{c}") for c in maxima.columns])
+    same = F.lit(True)
+    for c in maxima.columns:
+        same = same & F.col(c).eqNullSafe(F.col(f"max_{c}"))
+    return segs.join(renamed, same, "left_semi").select(*LONGEST_IDLE_COLUMNS)
+
+
 def longest_idle(segs: DataFrame, max_idle: DataFrame | None = None) -> DataFrame:
     """Segments matching a daily idle maximum on cab, day of month and duration."""
     if max_idle is None:
         max_idle = max_idle_per_day(segs)
     maxima = max_idle.select("cab_id", "day", F.col("max_idle_s").alias("duration_s"))
-    return segs.join(maxima, ["cab_id", "day", "duration_s"], "left_semi").select(*LONGEST_IDLE_COLUMNS)
+    return _matching(segs, maxima)
 
 
 def longest_idle_strict(segs: DataFrame, max_idle: DataFrame | None = None) -> DataFrame:
@@ -35,6 +44,4 @@ def longest_idle_strict(segs: DataFrame, max_idle: DataFrame | None = None) -> D
     if max_idle is None:
         max_idle = max_idle_per_day(segs)
     maxima = max_idle.select("cab_id", "year", "month", "day", F.col("max_idle_s").alias("duration_s"))
-    return (select_segments(segs, "idle")
-            .join(maxima, ["cab_id", "year", "month", "day", "duration_s"], "left_semi")
-            .select(*LONGEST_IDLE_COLUMNS))
+    return _matching(select_segments(segs, "idle"), maxima)

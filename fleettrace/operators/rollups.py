@@ -10,6 +10,7 @@ rules are kept on purpose; they define the published figures.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleettrace.functions import calendar_columns
 from fleettrace.operators.enrich import weight
 from fleettrace.operators.ordering import with_position
 
@@ -19,7 +20,21 @@ HOURS = tuple(range(24))
 
 def _mean_occ(facts: DataFrame):
     w = weight(facts)
-    return (F.sum(F.col("occ") * w) / F.sum(w)).alias("occupancy")
+    occupied = F.col("occupied") if "occupied" in facts.columns else F.col("occ") * w
+    return (F.sum(occupied) / F.sum(w)).alias("occupancy")
+
+
+def hourly_sums(facts: DataFrame) -> DataFrame:
+    """Facts summed per date and hour: all that the coarser rollups need.
+
+    ``copies`` counts the pings and ``occupied`` sums their occupancy, so the
+    rollups below give the same figures from these rows as from the facts.
+    """
+    w = weight(facts)
+    return facts.groupBy("year", "month", "day", "dow", "hour").agg(
+        F.sum(w).cast("bigint").alias("copies"), F.sum(F.col("occ") * w).cast("bigint").alias("occupied"),
+        F.sum("pickup").cast("bigint").alias("pickup"), F.sum("dropoff").cast("bigint").alias("dropoff"),
+        F.sum("distance_km").alias("distance_km"))
 
 
 def _activity(facts: DataFrame, keys: list[str]) -> DataFrame:
@@ -157,17 +172,19 @@ def approx_hourly_active_cabs(facts: DataFrame, lg_config_k: int = HLL_LG_CONFIG
         F.hll_sketch_estimate(F.hll_sketch_agg("cab_id", lg_config_k)).alias("active_cabs"))
 
 
-def cab_time_utilisation(facts_with_prev: DataFrame) -> DataFrame:
+def cab_time_utilisation(facts_with_prev: DataFrame, tz: str = "UTC") -> DataFrame:
     """Per cab and date: seconds observed, seconds occupied and their ratio.
 
-    Each step between two pings counts as the time the cab spent in the state
-    of the step's first ping, and belongs to the date of the ping that ends it,
-    as distances do. Unlike the ping-weighted occupancy, long gaps weigh by
+    Each step between two pings of one date counts as the time the cab spent in
+    the state of the step's first ping. Steps that cross midnight count for
+    neither date, so no date exceeds a day. Unlike the ping-weighted occupancy, long gaps weigh by
     their length. Needs the ``prev_ts`` and ``prev_occ`` helper columns of
     ``enrich_pings(keep_helpers=True)``.
     """
     step = F.col("ts") - F.col("prev_ts")
-    stepped = facts_with_prev.where(F.col("prev_ts").isNotNull())
+    before = calendar_columns(F.col("prev_ts"), tz)
+    stepped = facts_with_prev.where((before["year"] == F.col("year")) & (before["month"] == F.col("month"))
+                                    & (before["day"] == F.col("day")))
     return (stepped.groupBy("cab_id", "year", "month", "day")
             .agg(F.sum(step).cast("bigint").alias("observed_s"),
                  F.sum(F.when(F.col("prev_occ") > 0, step).otherwise(0)).cast("bigint").alias("occupied_s"))

@@ -30,7 +30,9 @@ def with_durations(enriched: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SEC
     """
     rows = enriched if BUCKET in enriched.columns else with_time_bucket(enriched, "ts", bucket_seconds)
     nxt = next_time(transitions(rows), ["cab_id"], ping_order(), "ts", "next_ts")
-    return (nxt.withColumn("duration_s", F.coalesce(F.col("next_ts"), F.lit(0)) - F.col("ts"))
+    # Times more than 2^63 seconds apart have no exact duration; they count as that long.
+    duration = F.try_subtract(F.coalesce(F.col("next_ts"), F.lit(0).cast("bigint")), F.col("ts"))
+    return (nxt.withColumn("duration_s", F.coalesce(duration, F.lit(2**63 - 1)))
             .drop("next_ts"))
 
 

@@ -61,25 +61,28 @@ def shift(df: DataFrame, key: Sequence[str], order: Sequence[Column], cols: Sequ
     key = list(key)
     df = _in_series(df, key, bucket)
     in_bucket = Window.partitionBy(*key, bucket).orderBy(*order)
-    x = df.select(
+    # The other columns travel as one, and both branches below look at it. So they
+    # need the same input whatever the caller uses, and it is read, aggregated and
+    # shuffled once.
+    rest = [c for c in df.columns if c not in (*key, bucket, *cols)]
+    packed = df.withColumn("__rest", F.struct(*rest, F.lit(True).alias("__row")))
+    x = packed.select(
         "*",
         *[step(c).over(in_bucket).alias(f"__in_{c}") for c in cols],
         # The row whose neighbour lies in another bucket ...
-        step(F.lit(1)).over(in_bucket).isNull().alias("__open"),
+        step("__rest").over(in_bucket).isNull().alias("__open"),
         # ... and the row that is such a neighbour for another bucket.
         back(F.lit(1)).over(in_bucket).isNull().alias("__edge"),
     )
     across = Window.partitionBy(*key).orderBy(bucket)
     carried = (x.where("__edge")
-               .select(*key, bucket,
-                       *[step(c).over(across).alias(f"__c_{c}") for c in cols],
-                       step(F.lit(True)).over(across).alias("__found"))
-               .where(F.col("__found").isNotNull())
-               .drop("__found"))
+               .select(*key, bucket, step(F.struct(*cols, "__rest")).over(across).alias("__row"))
+               .where(F.col("__row").isNotNull())
+               .select(*key, bucket, *[F.col("__row")[c].alias(f"__c_{c}") for c in cols]))
     joined = x.join(carried, on=[*key, bucket], how="left")
     out = [F.when(F.col("__open"), F.col(f"__c_{c}")).otherwise(F.col(f"__in_{c}")).alias(prefix + c)
            for c in cols]
-    return joined.select(*[F.col(c) for c in df.columns], *out)
+    return joined.select(*[F.col("__rest")[c].alias(c) if c in rest else F.col(c) for c in df.columns], *out)
 
 
 def next_time(df: DataFrame, key: Sequence[str], order: Sequence[Column], ts: str = "ts",

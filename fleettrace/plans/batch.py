@@ -20,7 +20,7 @@ from fleettrace.operators.enrich import enrich_pings, facts_of
 from fleettrace.operators.idle import longest_idle, max_idle_per_day
 from fleettrace.operators.parse import parse_pings, quarantine_trace_lines
 from fleettrace.operators.reports import DEFAULT_FLEET_SIZE, weekday_report
-from fleettrace.operators.rollups import (daily_activity, hourly_activity, monthly_activity,
+from fleettrace.operators.rollups import (daily_activity, hourly_activity, hourly_sums, monthly_activity,
                                           weekday_hour_profile, weekday_stats)
 from fleettrace.operators.segments import segments
 from fleettrace.operators.trips import avg_trip_duration
@@ -64,9 +64,11 @@ def build_master_table(store: TableStore, config: BatchConfig = BatchConfig()) -
     """Declare the enriched CSV as a table and write the facts, partitioned by date."""
     spark = store.spark
     csv_path = store.latest("enriched_csv")
-    enriched = (register_enriched_table(spark, "enriched", csv_path) if config.register
+    enriched = (register_enriched_table(spark, store.catalog_name("enriched"), csv_path) if config.register
                 else read_enriched_csv(spark, csv_path))
-    store.write("facts", facts_of(enriched, config.tz), partition_by=FACTS_PARTITIONS)
+    # Rows of an hour meet in one task, so a date has at most 24 files however many tasks there are.
+    facts = facts_of(enriched, config.tz).repartition(*FACTS_PARTITIONS, "hour")
+    store.write("facts", facts, partition_by=FACTS_PARTITIONS)
     return read_facts(store)
 
 
@@ -91,12 +93,17 @@ def build_trip_duration_table(store: TableStore) -> DataFrame:
     return store.read("trip_duration")
 
 
-def build_rollup_tables(store: TableStore) -> DataFrame:
-    """Write the hourly, daily, weekday-by-hour and monthly tables; return the hourly one."""
-    facts = read_facts(store)
-    store.write("hourly", hourly_activity(facts))
-    store.write("daily", daily_activity(facts))
-    store.write("monthly", monthly_activity(facts))
+def build_rollup_tables(store: TableStore, facts: DataFrame | None = None) -> DataFrame:
+    """Write the hourly, daily, weekday-by-hour and monthly tables; return the hourly one.
+
+    The facts (by default the stored ones) are read once, for sums per hour
+    that all four tables are made from.
+    """
+    store.write("hourly_sums", hourly_sums(read_facts(store) if facts is None else facts))
+    sums = store.read("hourly_sums")
+    store.write("hourly", hourly_activity(sums))
+    store.write("daily", daily_activity(sums))
+    store.write("monthly", monthly_activity(sums))
     store.write("profile", weekday_hour_profile(store.read("hourly")))
     return store.read("hourly")
 

@@ -425,12 +425,12 @@ FROM report GROUP BY dow
 """)
 
 PICKUP_HOTSPOTS = _trace("""
-SELECT year, month, hour, round(floor(lat / 0.01) * 0.01, 6) AS cell_lat, round(floor(lng / 0.01) * 0.01, 6) AS cell_lng,
+SELECT year, month, hour, round(floor(round(lat * 100.0, 6)) / 100.0, 6) AS cell_lat, round(floor(round(lng * 100.0, 6)) / 100.0, 6) AS cell_lng,
        count(*) AS pickups
 FROM facts WHERE pickup = 1 GROUP BY ALL
 """)
 DROPOFF_HOTSPOTS = _trace("""
-SELECT year, month, hour, round(floor(lat / 0.01) * 0.01, 6) AS cell_lat, round(floor(lng / 0.01) * 0.01, 6) AS cell_lng,
+SELECT year, month, hour, round(floor(round(lat * 100.0, 6)) / 100.0, 6) AS cell_lat, round(floor(round(lng * 100.0, 6)) / 100.0, 6) AS cell_lng,
        count(*) AS dropoffs
 FROM facts WHERE dropoff = 1 GROUP BY ALL
 """)
@@ -441,13 +441,13 @@ TRIP_OD_FLOWS = _trace("""
   WINDOW w AS (PARTITION BY cab_id ORDER BY ts, occ, lat, lng)
 )
 SELECT year(t)::INTEGER AS year, month(t)::INTEGER AS month, hour(t)::INTEGER AS hour,
-       round(floor(lat / 0.01) * 0.01, 6) AS from_lat, round(floor(lng / 0.01) * 0.01, 6) AS from_lng,
-       round(floor(end_lat / 0.01) * 0.01, 6) AS to_lat, round(floor(end_lng / 0.01) * 0.01, 6) AS to_lng,
+       round(floor(round(lat * 100.0, 6)) / 100.0, 6) AS from_lat, round(floor(round(lng * 100.0, 6)) / 100.0, 6) AS from_lng,
+       round(floor(round(end_lat * 100.0, 6)) / 100.0, 6) AS to_lat, round(floor(round(end_lng * 100.0, 6)) / 100.0, 6) AS to_lng,
        count(*) AS trips, avg(end_ts - ts) AS avg_duration_s
 FROM (SELECT *, make_timestamp(ts * 1000000) AS t FROM closed WHERE pickup = 1 AND end_ts > ts) GROUP BY ALL
 """)
 IDLE_HOTSPOTS = _trace("""
-SELECT year, month, round(floor(lat / 0.01) * 0.01, 6) AS cell_lat, round(floor(lng / 0.01) * 0.01, 6) AS cell_lng,
+SELECT year, month, round(floor(round(lat * 100.0, 6)) / 100.0, 6) AS cell_lat, round(floor(round(lng * 100.0, 6)) / 100.0, 6) AS cell_lng,
        count(*) AS idle_spells, sum(duration_s)::BIGINT AS idle_s, avg(duration_s) AS avg_idle_s
 FROM segments WHERE is_idle = 1 GROUP BY ALL
 """)
@@ -458,12 +458,12 @@ TRIP_SPEED_BY_HOUR = _trace(TRIP_CTES + """
 )
 SELECT year(t)::INTEGER AS year, month(t)::INTEGER AS month, strftime(t, '%a') AS dow, hour(t)::INTEGER AS hour,
        count(*) AS trips, sum(distance_km) AS distance_km, sum(duration_s) / 3600.0 AS hours,
-       sum(distance_km) / (sum(duration_s) / 3600.0) AS speed_kmh
+       quantile_disc(distance_km / (duration_s / 3600.0), 0.5) AS speed_kmh
 FROM (SELECT *, make_timestamp(ts * 1000000) AS t FROM trip_rows) GROUP BY ALL
 """)
 CAB_TIME_UTILISATION = _trace("""
 , stepped AS (
-  SELECT cab_id, ts - pts AS step, pocc, make_timestamp(ts * 1000000) AS t FROM lagged WHERE pts IS NOT NULL
+  SELECT cab_id, ts - pts AS step, pocc, make_timestamp(ts * 1000000) AS t FROM lagged WHERE floor(ts / 86400.0) = floor(pts / 86400.0)
 )
 SELECT cab_id, year(t)::INTEGER AS year, month(t)::INTEGER AS month, day(t)::INTEGER AS day,
        sum(step)::BIGINT AS observed_s, sum(CASE WHEN pocc > 0 THEN step ELSE 0 END)::BIGINT AS occupied_s,

@@ -170,7 +170,7 @@ def register_enriched_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The enriched CSV declared as a typed external table."""
     store = _store(spark, "register_enriched_table")
     path = batch.prepare_trace_data(store, _lines(spark, tables_dir))
-    return register_enriched(spark, "enriched", path)
+    return register_enriched(spark, store.catalog_name("enriched"), path)
 
 
 def build_master_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,7 +209,7 @@ def segments_text_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Segments stored as space-delimited text and read back through the declared table."""
     store = _store(spark, "segments_text_roundtrip")
     path = write_segments_text(store, _segments(spark, tables_dir))
-    return register_segments_text(spark, "segments_text", path)
+    return register_segments_text(spark, store.catalog_name("segments_text"), path)
 
 
 def max_idle_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -306,8 +306,7 @@ def ordered_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_rollup_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the hourly, daily, profile and monthly tables; return the hourly one."""
     store = _store(spark, "build_rollup_tables")
-    store.write("facts", facts_of(_every_enriched_ping(spark, tables_dir)), partition_by=batch.FACTS_PARTITIONS)
-    return batch.build_rollup_tables(store)
+    return batch.build_rollup_tables(store, _facts(spark, tables_dir))
 
 
 def build_weekday_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -358,7 +357,7 @@ def idle_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trip_speed_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean trip speed per month, weekday and hour of trip start."""
+    """Median trip speed per month, weekday and hour of trip start."""
     return trips.trip_speed_by_hour(_enriched(spark, tables_dir))
 
 

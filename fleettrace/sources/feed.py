@@ -8,12 +8,11 @@ when that connector is on the classpath.
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
-from fleettrace.sources.traces import spread
 
 # Columns of one stored topic message.
 FEED_SCHEMA = StructType([
@@ -28,7 +27,7 @@ FEED_SCHEMA = StructType([
 
 def read_feed_table(spark: SparkSession, path: str) -> DataFrame:
     """Stored topic messages as a batch DataFrame."""
-    return spread(spark.read.schema(FEED_SCHEMA).parquet(path))
+    return spark.read.schema(FEED_SCHEMA).parquet(path)
 
 
 def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -46,6 +45,11 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
+def utc_wall_clock(instant: Column) -> Column:
+    """A timestamp as UTC wall-clock time, whatever the session zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
 def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: str, **options) -> DataFrame:
     """Messages from a broker, subscribed to comma-separated ``topics`` from the earliest offset.
 
@@ -62,7 +66,7 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: str,
     return raw.select(F.col("key").cast("string").alias("key"),
                       F.col("value").cast("string").alias("value"),
                       "topic", "partition", "offset",
-                      F.col("timestamp").cast("timestamp_ntz").alias("timestamp"))
+                      utc_wall_clock(F.col("timestamp")).alias("timestamp"))
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:

@@ -10,8 +10,8 @@ Optionally each written version is also registered in Spark's catalog as an
 external table of the same name; dropping that table keeps the files.
 """
 
-import time
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,19 +25,23 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def committed_versions(spark: SparkSession, table_path: str) -> list[str]:
-    """Version folder names of ``table_path`` whose write finished, oldest first."""
-    p, fs = _fs(spark, table_path)
+def folder_names(spark: SparkSession, path: str, prefix: str = VERSION_PREFIX) -> list[str]:
+    """Names of the folders in ``path`` that start with ``prefix``, in order; none if it does not exist."""
+    p, fs = _fs(spark, path)
     if not fs.exists(p):
         return []
-    jvm = spark.sparkContext._jvm
-    names = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                names.append(name)
-    return sorted(names)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)
+                  if s.isDirectory() and s.getPath().getName().startswith(prefix))
+
+
+def _finished(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, f"{path}/_SUCCESS")
+    return fs.exists(p)
+
+
+def committed_versions(spark: SparkSession, table_path: str) -> list[str]:
+    """Version folder names of ``table_path`` whose write finished, oldest first."""
+    return [v for v in folder_names(spark, table_path) if _finished(spark, f"{table_path}/{v}")]
 
 
 def version_name(number: int) -> str:
@@ -65,23 +69,23 @@ class TableStore:
 
     def latest(self, name: str) -> str | None:
         """Path of the newest finished version of ``name``, or None."""
-        versions = committed_versions(self.spark, self.table_path(name))
-        return f"{self.table_path(name)}/{versions[-1]}" if versions else None
+        table = self.table_path(name)
+        newest_first = reversed(folder_names(self.spark, table))
+        return next((f"{table}/{v}" for v in newest_first if _finished(self.spark, f"{table}/{v}")), None)
 
-    def has_version(self, name: str, number: int) -> bool:
-        """True when a write of version ``number`` of ``name`` finished."""
-        prefix = version_prefix(number)
-        return any(v.startswith(prefix) for v in committed_versions(self.spark, self.table_path(name)))
+    def next_number(self, name: str) -> int:
+        """One more than the newest version, whatever the clocks of the writers say."""
+        versions = folder_names(self.spark, self.table_path(name))
+        return int(versions[-1].removeprefix(VERSION_PREFIX).split("-")[0]) + 1 if versions else 0
 
     def write(self, name: str, df: DataFrame, fmt: str = "parquet", partition_by=(),
               options: dict | None = None, number: int | None = None) -> str:
         """Write ``df`` as a new version of ``name``; return the version's path.
 
-        ``number`` fixes the version number (a stream passes its batch id, so a
-        replayed batch is recognised as already written); by default it is the time.
+        ``number`` fixes the version number; by default it follows the newest one.
         """
         if number is None:
-            number = time.time_ns() // 1000
+            number = self.next_number(name)
         path = f"{self.table_path(name)}/{version_name(number)}"
         writer = df.write.mode("errorifexists").format(fmt)
         for k, v in (options or {}).items():
@@ -120,17 +124,24 @@ class TableStore:
         path = self.latest(name)
         if path is None:
             raise FileNotFoundError(f"table {name} has no finished version under {self.root}")
-        return register_external_table(self.spark, catalog_name or name, path, fmt, schema, options)
+        return register_external_table(self.spark, catalog_name or self.catalog_name(name), path, fmt, schema, options)
+
+    def catalog_name(self, name: str) -> str:
+        """A catalog name for ``name`` that belongs to this store alone."""
+        return f"{name}_{zlib.crc32(self.root.encode()):08x}"
 
 
 def register_external_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
                             schema: StructType | None = None, options: dict | None = None) -> str:
     """Declare ``name`` as an external table over the files at ``path``.
 
-    An earlier declaration of the same name is dropped first; being external,
-    dropping it never touches files.
+    An earlier external table of the same name is replaced; being external, its
+    files stay. Any other table or view of that name is an error.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists and is not an external table")
+        spark.sql(f"DROP TABLE {name}")
     kwargs = dict(options or {})
     if schema is not None:
         spark.catalog.createTable(name, path=path, source=fmt, schema=schema, **kwargs)

@@ -35,7 +35,9 @@ def write_enriched_csv(store: TableStore, enriched: DataFrame, name: str = "enri
     The sort range-partitions the rows, so part files in name order hold the
     rows in time order. Returns the folder written.
     """
-    rows = enriched.select(*ENRICHED_COLUMNS).orderBy(*enriched_csv_order())
+    # A row id breaks ties, so even a huge group of equal pings is split across ranges.
+    rows = (enriched.select(*ENRICHED_COLUMNS).withColumn("__tie", F.monotonically_increasing_id())
+            .orderBy(*enriched_csv_order(), "__tie").drop("__tie"))
     return store.write(name, rows, fmt="csv", options=ENRICHED_CSV_OPTIONS)
 
 

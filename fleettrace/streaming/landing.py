@@ -4,34 +4,63 @@ Every micro-batch appends its decoded pings to the landed table and its
 undecodable messages to a quarantine table, each as one folder per batch id.
 A batch whose folders were already written is skipped when Spark replays it,
 and an attempt that died half way left no ``_SUCCESS`` marker and is never
-read, so every message lands exactly once.
+read, so every message lands exactly once. Only a batch's own folder is looked
+up, so batches cost the same however many came before.
+
+Batch ids mean something only together with the checkpoint that counts them.
+The tables therefore remember the stream that fills them, and refuse another.
 """
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fleettrace.operators.feed import DECODED_COLUMNS, decode_messages, quarantine_messages
-from fleettrace.sources.tables import TableStore, committed_versions
+from fleettrace.sources.tables import TableStore, folder_names
 
 LANDED_TABLE = "landed"
 QUARANTINE_TABLE = "quarantine"
+STREAM_TABLE = "landing_stream"
+BATCH_PREFIX = "batch="
 _DECODED_SCHEMA = ("cab_id string, lat double, lng double, occ int, ts bigint, topic string, "
                    "partition int, offset bigint, arrival timestamp_ntz")
 _QUARANTINE_SCHEMA = "topic string, partition int, offset bigint, key string, value string"
 
 
+def _batch_table(name: str, batch_id: int) -> str:
+    return f"{name}/{BATCH_PREFIX}{batch_id:020d}"
+
+
+def claim_tables(store: TableStore, checkpoint: str) -> None:
+    """Note the stream of ``checkpoint`` as the one that fills these tables; an error if it is another."""
+    spark = store.spark
+    stream = json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
+    if store.latest(STREAM_TABLE) is None:
+        store.write(STREAM_TABLE, spark.createDataFrame([(stream,)], "stream string"))
+    known = store.read(STREAM_TABLE).first()["stream"]
+    if known != stream:
+        raise ValueError(f"{store.root} was filled by stream {known}, not by {stream} of {checkpoint}: "
+                         "go on from its checkpoint, or land into a new folder")
+
+
 def land_batch(store: TableStore, messages: DataFrame, batch_id: int) -> None:
     """Write one micro-batch's decoded and rejected messages, once."""
-    if not store.has_version(QUARANTINE_TABLE, batch_id):
-        store.write(QUARANTINE_TABLE, quarantine_messages(messages), number=batch_id)
-    if not store.has_version(LANDED_TABLE, batch_id):
-        store.write(LANDED_TABLE, decode_messages(messages), number=batch_id)
+    for name, rows in ((QUARANTINE_TABLE, quarantine_messages), (LANDED_TABLE, decode_messages)):
+        table = _batch_table(name, batch_id)
+        if store.latest(table) is None:
+            store.write(table, rows(messages))
 
 
 def start_landing_stream(messages: DataFrame, store: TableStore, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
     """Start the landing stream; ``trigger`` defaults to every 2 seconds."""
+    claimed = []
+
     def each_batch(batch: DataFrame, batch_id: int) -> None:
+        if not claimed:
+            claim_tables(store, checkpoint)
+            claimed.append(True)
         land_batch(store, batch, batch_id)
 
     return (messages.writeStream.foreachBatch(each_batch)
@@ -41,11 +70,8 @@ def start_landing_stream(messages: DataFrame, store: TableStore, checkpoint: str
 
 
 def _read_batches(spark: SparkSession, store: TableStore, name: str, schema: str) -> DataFrame:
-    table = store.table_path(name)
-    newest_per_batch = {}
-    for version in committed_versions(spark, table):
-        newest_per_batch[version.split("-")[0]] = version
-    paths = [f"{table}/{v}" for v in sorted(newest_per_batch.values())]
+    batches = folder_names(spark, store.table_path(name), BATCH_PREFIX)
+    paths = [path for b in batches if (path := store.latest(f"{name}/{b}"))]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)

@@ -1,14 +1,16 @@
 """Keep each cab's latest position current from the position topic.
 
 Each micro-batch is decoded, reduced to one candidate per cab, and merged into
-the stored positions table, which is written as a new version numbered by the
-batch id. The stored table is the only state: no Spark state store is needed
-and cabs never expire. Recovery rests on two facts. Spark replays an
-unfinished batch with the same messages after a restart from the checkpoint,
-and a batch whose version was already written is skipped. And the merge is
-idempotent and order-free, so a replay can never change the result.
+the stored positions table, which is written as a new version. The stored
+table is the only state: no Spark state store is needed and cabs never expire.
+Every batch is merged, whatever its number: after a restart Spark replays an
+unfinished batch with the same messages, and merging them again changes
+nothing. A stream that starts over with a new checkpoint is safe for the same
+reason.
 """
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,8 +21,8 @@ from fleettrace.sources.tables import TableStore
 
 # Micro-batch interval of the live job.
 TRIGGER_INTERVAL = "2 seconds"
-# Versions a running stream keeps of the tables it writes; older ones it wrote itself are removed.
-KEEP_VERSIONS = 10
+# Seconds a running stream keeps a replaced version it wrote: well beyond the longest read of it.
+KEEP_SECONDS = 3600.0
 POSITIONS_TABLE = "positions"
 PAYLOADS_TABLE = "payloads"
 
@@ -34,60 +36,56 @@ def seed_positions(store: TableStore, stored: DataFrame | None, name: str = POSI
         store.write(name, stored_form(rows), number=0)
 
 
-def apply_batch(store: TableStore, messages: DataFrame, batch_id: int, order: str = "event",
+def apply_batch(store: TableStore, messages: DataFrame, order: str = "event",
                 name: str = POSITIONS_TABLE, payloads: str | None = None,
-                written: list[str] | None = None) -> None:
+                written: list[tuple[str, float]] | None = None) -> None:
     """Merge one micro-batch of raw messages into the stored positions.
 
-    Paths of the versions written are appended to ``written`` when given.
+    Paths of the versions written are appended to ``written`` when given, with the time.
     """
-    number = batch_id + 1
-    if not store.has_version(name, number):
-        candidates = decode_messages(messages)
-        merged = merge_positions(store.read(name).select(*STORED_COLUMNS), candidates, order)
-        path = store.write(name, merged, number=number)
-        if written is not None:
-            written.append(path)
-    if payloads and not store.has_version(payloads, number):
-        path = store.write(payloads, position_payloads(store.read(name)), number=number)
-        if written is not None:
-            written.append(path)
-
-
-def _retire(store: TableStore, written: list[str], keep: int) -> None:
-    """Remove versions this run wrote that are more than ``keep`` versions old.
+    merged = merge_positions(store.read(name).select(*STORED_COLUMNS), decode_messages(messages), order)
+    paths = [store.write(name, merged)]
+    if payloads:
+        paths.append(store.write(payloads, position_payloads(store.read(name))))
+    if written is not None:
+        written.extend((path, time.monotonic()) for path in paths)
+
+
+def _retire(store: TableStore, written: list[tuple[str, float]], keep_seconds: float) -> None:
+    """Remove versions this run wrote that were replaced more than ``keep_seconds`` ago.
 
     Only paths from ``written`` are touched: versions of earlier runs, and the
     positions known before the stream, are never removed.
     """
-    by_table: dict[str, list[str]] = {}
-    for path in written:
-        by_table.setdefault(path.rsplit("/", 1)[0], []).append(path)
-    for paths in by_table.values():
-        for path in sorted(paths)[:-keep]:
-            store.remove_version(path)
-            written.remove(path)
+    by_table: dict[str, list[tuple[str, float]]] = {}
+    for version in written:
+        by_table.setdefault(version[0].rsplit("/", 1)[0], []).append(version)
+    for versions in by_table.values():
+        for version, (_, replaced) in zip(versions, versions[1:]):
+            if time.monotonic() - replaced >= keep_seconds:
+                store.remove_version(version[0])
+                written.remove(version)
 
 
 def start_position_stream(messages: DataFrame, store: TableStore, checkpoint: str,
                           stored: DataFrame | None = None, order: str = "event",
                           trigger: dict | None = None, payloads: bool = False,
-                          name: str = POSITIONS_TABLE, keep_versions: int = KEEP_VERSIONS) -> StreamingQuery:
+                          name: str = POSITIONS_TABLE, keep_seconds: float = KEEP_SECONDS) -> StreamingQuery:
     """Start the stream that upserts ``store``'s positions table every micro-batch.
 
     ``messages`` is a streaming DataFrame of raw topic records. ``trigger``
     defaults to a 2-second processing-time trigger; pass
     ``{"availableNow": True}`` to process what is there and stop. The stream
-    keeps the newest ``keep_versions`` versions it wrote and removes its older
-    ones, so storage stays bounded however long it runs.
+    removes versions it wrote once they have been replaced for ``keep_seconds``,
+    so storage stays bounded however long it runs.
     """
     seed_positions(store, stored, name)
     payload_table = PAYLOADS_TABLE if payloads else None
-    written: list[str] = []
+    written: list[tuple[str, float]] = []
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(store, batch, batch_id, order, name, payload_table, written)
-        _retire(store, written, keep_versions)
+        apply_batch(store, batch, order, name, payload_table, written)
+        _retire(store, written, keep_seconds)
 
     writer = (messages.writeStream.foreachBatch(each_batch)
               .option("checkpointLocation", checkpoint)
@@ -102,9 +100,9 @@ def read_positions(store: TableStore, name: str = POSITIONS_TABLE) -> DataFrame:
 
 def run_until_caught_up(spark: SparkSession, messages: DataFrame, store: TableStore, checkpoint: str,
                         stored: DataFrame | None = None, order: str = "event",
-                        payloads: bool = False, keep_versions: int = KEEP_VERSIONS) -> DataFrame:
+                        payloads: bool = False, keep_seconds: float = KEEP_SECONDS) -> DataFrame:
     """Process every message available now, stop, and return the positions."""
     query = start_position_stream(messages, store, checkpoint, stored, order,
-                                  {"availableNow": True}, payloads, keep_versions=keep_versions)
+                                  {"availableNow": True}, payloads, keep_seconds=keep_seconds)
     query.awaitTermination()
     return read_positions(store)

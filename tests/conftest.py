@@ -10,10 +10,7 @@ sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
 
 
 def _data_root() -> Path:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR names the folder holding sf0.001, sf0.01 and sf0.1")
-    return Path(root)
+    return Path(os.environ["TEST_DATA_DIR"])  # the folder holding sf0.001, sf0.01 and sf0.1
 
 
 @pytest.fixture(scope="session")

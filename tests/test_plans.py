@@ -40,3 +40,11 @@ def test_segments_shuffle_the_pings_once(spark, data_root):
     # every other reading of it is a reused exchange.
     assert len(shuffles) == 1
     assert "ReusedExchange" in final
+
+
+@pytest.mark.parametrize("name", ["hourly_activity", "weekday_report", "trip_distances"])
+def test_the_archive_is_read_and_shuffled_once(spark, data_root, name):
+    df = getattr(queries, name)(spark, str(data_root / "sf0.001"))
+    df.collect()
+    final = _plan(df).split("Initial Plan")[0]
+    assert len(re.findall(r"FileScan parquet", final)) == 1

@@ -69,10 +69,10 @@ def test_replayed_batch_changes_nothing(spark, data_root, scratch):
     store = TableStore(spark, scratch)
     stream.seed_positions(store, None)
     msgs = read_feed_table(spark, source)
-    stream.apply_batch(store, msgs, 0)
+    stream.apply_batch(store, msgs)
     first = sorted(stream.read_positions(store).collect())
-    stream.apply_batch(store, msgs, 0)
-    stream.apply_batch(store, msgs, 1)
+    stream.apply_batch(store, msgs)
+    stream.apply_batch(store, msgs)
     assert sorted(stream.read_positions(store).collect()) == first
 
 
@@ -87,7 +87,7 @@ def test_late_message_in_each_order(spark, scratch, order, expected):
     base = datetime.datetime(2008, 5, 19, 8, 0, 0)
     for key, value, i in LATE:
         batch = spark.createDataFrame([(key, value, "t", 0, i, base + datetime.timedelta(seconds=i))], FEED_SCHEMA)
-        stream.apply_batch(store, batch, i, order)
+        stream.apply_batch(store, batch, order)
     row = stream.read_positions(store).first()
     assert (row.lat, row.occ, row.ts) == expected
 
@@ -125,8 +125,33 @@ def test_long_stream_keeps_a_bounded_number_of_versions(spark, data_root, scratc
     _publish(paths, watched)
     store = TableStore(spark, f"{scratch}/tables")
     got = stream.run_until_caught_up(spark, read_feed_stream(spark, watched, 1), store, f"{scratch}/ck",
-                                     spark.read.parquet(served), keep_versions=2)
+                                     spark.read.parquet(served), keep_seconds=0)
     versions = committed_versions(spark, store.table_path("positions"))
-    # The positions known before the stream, plus the two newest batches.
-    assert len(versions) == 3 and versions[0].startswith("v=00000000000000000000")
+    # The positions known before the stream, plus the newest batch.
+    assert len(versions) == 2 and versions[0].startswith("v=00000000000000000000")
     assert sorted(got.collect()) == _batch_answer(spark, source, served, "event")
+
+
+def test_a_new_checkpoint_applies_every_position(spark, scratch):
+    base = datetime.datetime(2008, 5, 19, 8, 0, 0)
+    store = TableStore(spark, f"{scratch}/tables")
+    for k in range(2):  # made-up messages, each run with a checkpoint of its own
+        row = ("cab", f"cab,{k}.0,1.0,0,{100 + k}", "t", 0, k, base)
+        spark.createDataFrame([row], FEED_SCHEMA).write.parquet(f"{scratch}/feed{k}")
+        got = stream.run_until_caught_up(spark, read_feed_stream(spark, f"{scratch}/feed{k}"), store, f"{scratch}/ck{k}")
+        assert got.first().ts == 100 + k
+
+
+def test_landing_refuses_the_checkpoint_of_another_stream(spark, scratch):
+    base = datetime.datetime(2008, 5, 19, 8, 0, 0)
+    spark.createDataFrame([("cab", "cab,1.0,1.0,0,100", "t", 0, 0, base)], FEED_SCHEMA).write.parquet(f"{scratch}/feed")
+    store = TableStore(spark, f"{scratch}/tables")
+    for checkpoint, fails in (("ck", False), ("ck", False), ("other", True)):
+        query = landing.start_landing_stream(read_feed_stream(spark, f"{scratch}/feed"), store, f"{scratch}/{checkpoint}",
+                                             {"availableNow": True})
+        if fails:
+            with pytest.raises(Exception, match="was filled by stream"):
+                query.awaitTermination()
+        else:
+            query.awaitTermination()
+        assert landing.read_landed(spark, store).count() == 1
