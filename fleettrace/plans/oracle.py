@@ -464,6 +464,7 @@ FROM (SELECT *, make_timestamp(ts * 1000000) AS t FROM trip_rows) GROUP BY ALL
 CAB_TIME_UTILISATION = _trace("""
 , stepped AS (
   SELECT cab_id, ts - pts AS step, pocc, make_timestamp(ts * 1000000) AS t FROM lagged WHERE floor(ts / 86400.0) = floor(pts / 86400.0)
+  AND NOT (ts = pts AND occ = pocc AND lat = plat AND lng = plng)  -- a repeated ping is no step
 )
 SELECT cab_id, year(t)::INTEGER AS year, month(t)::INTEGER AS month, day(t)::INTEGER AS day,
        sum(step)::BIGINT AS observed_s, sum(CASE WHEN pocc > 0 THEN step ELSE 0 END)::BIGINT AS occupied_s,
