@@ -25,7 +25,7 @@ from fleettrace.llm.crf import LIMIT, Adam, fit_sigmoid, label_pairs, marginals
 from fleettrace.llm.labels import labelled_sample
 from fleettrace.llm.tables import text_of
 
-SAMPLE_ROWS = 6000  # most labelled documents to fit on
+SAMPLE_ROWS = 4500  # most labelled documents to fit on
 MIN_DOCS = 3  # documents that a feature must occur in
 BEGINNINGS = (4, 5, 6)
 ROUNDS, RATE, RIDGE = 30, 0.3, 1e-6
@@ -150,7 +150,8 @@ def fit(texts: list[str], labels: np.ndarray) -> ToxicityModel:
     tokens, labels = [tokens[k] for k in chosen], labels[chosen]
     lengths, counts = [n for k in chosen for n in lines[k]], [len(t) for t in tokens]
     feature_ids: dict[str, int] = defaultdict(lambda: len(feature_ids))
-    pairs = np.array([(w, feature_ids[f]) for word, w in vocabulary.items() for f in word_features(word)]).reshape(-1, 2)
+    flat = (k for word, w in vocabulary.items() for f in word_features(word) for k in (w, feature_ids[f]))
+    pairs = np.fromiter(flat, np.int64).reshape(-1, 2)
     n_words, n_features = len(vocabulary), len(feature_ids)
 
     # Documents and toxic documents with each feature.
