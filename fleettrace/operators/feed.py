@@ -57,13 +57,18 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Typed pings of the messages that decode, with topic coordinates and arrival time."""
+def decode_messages(messages: DataFrame, keep_text: bool = False) -> DataFrame:
+    """Typed pings of the messages that decode, with topic coordinates and arrival time.
+
+    ``keep_text`` also keeps ``fields_text``, the four numbers as written.
+    """
     body = _body()
     typed = _typed(body)
+    pieces = F.split(body, ",", 6)
+    extra = [F.concat_ws(",", *[F.get(pieces, i) for i in range(1, 5)]).alias("fields_text")] if keep_text else []
     return (messages.where(_decoded(body, typed))
             .select(*[c.alias(n) for n, c in typed.items()], "topic", "partition", "offset",
-                    F.col("timestamp").alias("arrival")))
+                    F.col("timestamp").alias("arrival"), *extra))
 
 
 def quarantine_messages(messages: DataFrame) -> DataFrame:

@@ -472,6 +472,103 @@ SELECT cab_id, year(t)::INTEGER AS year, month(t)::INTEGER AS month, day(t)::INT
 FROM stepped GROUP BY ALL
 """)
 
+CAB_SHIFT_SUMMARY = _trace("""
+, days AS (
+  SELECT cab_id, year, month, day, min(ts) AS first_ts, max(ts) AS last_ts FROM facts GROUP BY ALL
+),
+spells AS (
+  SELECT cab_id, year, month, day, sum(is_trip) AS trips, sum(is_idle) AS idle_spells FROM segments GROUP BY ALL
+),
+breaks AS (
+  SELECT cab_id, year, month, day, ts AS break_ts, duration_s AS break_s FROM segments WHERE is_idle = 1
+  QUALIFY row_number() OVER (PARTITION BY cab_id, year, month, day ORDER BY duration_s DESC, ts) = 1
+),
+off_duty AS (
+  SELECT d.cab_id, d.year, d.month, d.day,
+         sum(greatest(0, least(d.last_ts, b.break_ts + b.break_s) - greatest(d.first_ts, b.break_ts))) AS s
+  FROM days d JOIN breaks b ON b.cab_id = d.cab_id GROUP BY ALL
+)
+SELECT d.cab_id, d.year, d.month, d.day, first_ts, last_ts, (last_ts - first_ts - coalesce(o.s, 0)) / 3600.0 AS on_duty_h,
+       coalesce(trips, 0)::BIGINT AS trips, coalesce(idle_spells, 0)::BIGINT AS idle_spells, break_ts, break_s
+FROM days d LEFT JOIN spells USING (cab_id, year, month, day) LEFT JOIN breaks USING (cab_id, year, month, day)
+LEFT JOIN off_duty o USING (cab_id, year, month, day)
+""")
+
+
+def _km(lat1: str, lng1: str, lat2: str, lng2: str) -> str:
+    return (f"2 * 6371.009 * asin(sqrt(least(1.0, pow(sin(radians({lat2} - {lat1}) / 2), 2) + cos(radians({lat1}))"
+            f" * cos(radians({lat2})) * pow(sin(radians({lng2} - {lng1}) / 2), 2))))")
+
+
+CLEAN_TRACE_DATA = _trace(f"""
+, sound AS (
+  SELECT DISTINCT cab_id, lat, lng, occ, ts FROM pings
+  WHERE ts >= epoch(TIMESTAMP '2008-05-01') AND ts < epoch(TIMESTAMP '2008-07-01') AND NOT (lat = 0 AND lng = 0)
+),
+stepped AS (
+  SELECT *, lag(ts) OVER w AS pt, {_km("lag(lat) OVER w", "lag(lng) OVER w", "lat", "lng")} AS km FROM sound
+  WINDOW w AS (PARTITION BY cab_id ORDER BY ts, occ, lat, lng)
+),
+judged AS (SELECT *, coalesce(pt IS NOT NULL AND km > 200.0 * (ts - pt) / 3600.0, false) AS fast FROM stepped),
+kept AS (
+  SELECT cab_id, lat, lng, occ, ts FROM judged
+  QUALIFY NOT (fast AND coalesce(lead(fast) OVER (PARTITION BY cab_id ORDER BY ts, occ, lat, lng), false))
+)
+SELECT cab_id, lat, lng, occ, ts, CASE WHEN lag(ts) OVER w IS NULL THEN 0.0 ELSE {_km("lag(lat) OVER w", "lag(lng) OVER w", "lat", "lng")} END AS distance_km,
+       coalesce(occ > lag(occ) OVER w, false)::INTEGER AS pickup, coalesce(occ < lag(occ) OVER w, false)::INTEGER AS dropoff
+FROM kept WINDOW w AS (PARTITION BY cab_id ORDER BY ts, occ, lat, lng)
+""")
+FREE_CABS_NEAR_PICKUPS = _trace(f"""
+, last_pings AS (
+  SELECT * FROM (SELECT DISTINCT cab_id, lat, lng, occ, ts FROM pings)
+  QUALIFY row_number() OVER (PARTITION BY cab_id, ts ORDER BY occ DESC, lat DESC, lng DESC) = 1
+),
+free AS (
+  SELECT * FROM (SELECT *, lead(ts) OVER (PARTITION BY cab_id ORDER BY ts) AS until FROM last_pings) WHERE occ = 0
+),
+pickups AS (SELECT row_number() OVER () AS id, * FROM enriched WHERE pickup = 1),
+near AS (
+  SELECT id, {_km("f.lat", "f.lng", "p.lat", "p.lng")} AS km FROM pickups p JOIN free f
+  ON f.ts BETWEEN p.ts - 600 AND p.ts AND f.cab_id <> p.cab_id AND (f.until IS NULL OR f.until > p.ts)
+)
+SELECT any_value(cab_id) AS cab_id, any_value(ts) AS ts, any_value(lat) AS lat, any_value(lng) AS lng,
+       count(km) AS free_cabs, min(km) AS nearest_km
+FROM pickups LEFT JOIN (SELECT * FROM near WHERE km <= 1) USING (id) GROUP BY id
+""")
+MERGE_FEED_INTO_ARCHIVE = "WITH " + TRACE_CTES.strip() + "," + FEED_CTES + """
+SELECT cab_id, lat, lng, occ, ts, bool_or(archive) AS in_archive, bool_or(NOT archive) AS in_feed
+FROM (SELECT cab_id, lat, lng, occ, ts, true AS archive FROM pings UNION ALL
+      SELECT cab_id, lat, lng, occ, ts, false FROM decoded WHERE NOT starts_with(cab_id, '_') AND NOT contains(cab_id, '/'))
+GROUP BY cab_id, lat, lng, occ, ts
+"""
+STREAM_MAP_TILES = _feed("""
+, placed AS (
+  SELECT *, radians(greatest(-85.05, least(85.05, lat))) AS a FROM stream_positions
+)
+SELECT (((floor(4096 * (lng + 180) / 360)::BIGINT % 4096) + 4096) % 4096)::INTEGER AS tile_x,
+       floor(2048 * (1 - ln(tan(a) + 1 / cos(a)) / pi()))::INTEGER AS tile_y,
+       list({name: cab_id, lat: lat, lng: lng, occ: occ} ORDER BY cab_id) AS cabs
+FROM placed GROUP BY tile_x, tile_y
+""")
+STREAM_TRIP_RECORDS = _feed(f"""
+, steps AS (
+  SELECT *, CASE WHEN lag(ts) OVER w IS NULL THEN 0.0 ELSE {_km("lag(lat) OVER w", "lag(lng) OVER w", "lat", "lng")} END AS km,
+         coalesce(sign(occ - lag(occ) OVER w), 0) AS change
+  FROM (SELECT DISTINCT cab_id, lat, lng, occ, ts FROM decoded) WINDOW w AS (PARTITION BY cab_id ORDER BY ts, occ, lat, lng)
+),
+summed AS (
+  SELECT *, row_number() OVER w AS n FROM steps WINDOW w AS (PARTITION BY cab_id ORDER BY ts, occ, lat, lng)
+),
+changes AS (
+  SELECT *, lead(n) OVER w AS end_n, lead(ts) OVER w AS end_ts, lead(lat) OVER w AS end_lat, lead(lng) OVER w AS end_lng
+  FROM summed WHERE change <> 0 WINDOW w AS (PARTITION BY cab_id ORDER BY n)
+)
+SELECT c.cab_id || '_' || c.ts AS trip_id, c.cab_id, c.ts AS start_ts, c.lat AS start_lat, c.lng AS start_lng,
+       c.end_ts, c.end_lat, c.end_lng, sum(s.km) AS distance_km
+FROM changes c JOIN summed s ON s.cab_id = c.cab_id AND s.n > c.n AND s.n <= c.end_n
+WHERE c.change > 0 AND c.end_ts > c.ts GROUP BY ALL
+""")
+
 
 def oracle_statements() -> dict[str, str]:
     """Query name to DuckDB SQL, for every query that has a statement."""

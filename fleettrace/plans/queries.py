@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from fleettrace.functions import WEEKDAYS
 from fleettrace.operators import feed as feed_ops
-from fleettrace.operators import hotspots, idle, positions, quality, reports, rollups, trips
+from fleettrace.operators import (cleaning, hotspots, idle, merging, nearby, positions, quality, reports, rollups, shifts,
+                                  tiles, trips)
 from fleettrace.operators.enrich import enrich_pings, facts_of, with_calendar
 from fleettrace.operators.ordering import with_position
 from fleettrace.operators.parse import parse_pings as parse_lines
@@ -31,12 +32,15 @@ from fleettrace.sources.traces import read_trace_lines as trace_lines_of
 from fleettrace.sources.traces import read_trace_table
 from fleettrace.streaming import landing
 from fleettrace.streaming import positions as position_stream
+from fleettrace.streaming import trips as trip_stream
 
 # The month the reports describe, and the fleet size per-cab figures divide by.
 REPORT_YEAR = 2008
 REPORT_MONTH = 5
 REPORT_FLEET_SIZE = reports.DEFAULT_FLEET_SIZE
 PACIFIC = "America/Los_Angeles"
+# Pings of the clean archive lie in May and June 2008 (UTC).
+CLEAN_FROM, CLEAN_TO = 1209600000, 1214870400
 
 
 # ---- inputs -------------------------------------------------------------------------
@@ -191,6 +195,38 @@ def implausible_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.implausible_steps(_enriched(spark, tables_dir))
 
 
+def clean_trace_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive without repeats, clock glitches, lost positions and GPS jumps, enriched.
+
+    The removed pings are written with their reason, and unparsable lines set aside.
+    """
+    store = _store(spark, "clean_trace_data")
+    store.write("judged", cleaning.judge_pings(_pings(spark, tables_dir), CLEAN_FROM, CLEAN_TO))
+    store.write("removed", cleaning.removed_pings(store.read("judged")))
+    store.write("quarantine_lines", bad_lines(_lines(spark, tables_dir)))
+    store.write("clean", cleaning.kept_pings(store.read("judged")))
+    return store.read("clean")
+
+
+def merge_feed_into_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ping of the archive and the feed once, with the sources that hold it.
+
+    The merged archive is written as trace lines with its index; what cannot be merged is set aside.
+    """
+    store = _store(spark, "merge_feed_into_archive")
+    lines, messages = _lines(spark, tables_dir), _feed(spark, tables_dir)
+    store.write("merged", merging.merge_feed(lines, messages))
+    store.write("trace_lines", merging.archive_lines(store.read("merged")))
+    store.write("quarantine_lines", bad_lines(lines))
+    store.write("quarantine_messages", merging.unmergeable_messages(messages))
+    return store.read("merged").select(*PING_COLUMNS, "in_archive", "in_feed")
+
+
+def free_cabs_near_pickups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pickup, the free cabs within 1 km seen in the last 10 minutes, and the nearest one's distance."""
+    return nearby.free_cabs_near_pickups(_enriched(spark, tables_dir))
+
+
 # ---- segments -----------------------------------------------------------------------
 
 def transition_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -234,6 +270,11 @@ def build_idle_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batch.build_idle_tables(store)
 
 
+def cab_shift_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cab and date: first and last ping, hours on duty, trips, idle spells and the shift break."""
+    return shifts.cab_shift_summary(_enriched(spark, tables_dir))
+
+
 def avg_trip_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean trip seconds per month and weekday of trip start."""
     return trips.avg_trip_duration(_segments(spark, tables_dir))
@@ -479,14 +520,14 @@ def position_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- streams ------------------------------------------------------------------------
 
 def _position_stream(spark: SparkSession, tables_dir: str, label: str, order: str,
-                     payloads: bool = False, restarts: int = 0) -> TableStore:
+                     derived: position_stream.Derived | None = None, restarts: int = 0) -> TableStore:
     run = new_run_dir(spark, label)
     store = TableStore(spark, f"{run}/tables")
     stored = spark.read.parquet(_path(tables_dir, "served_positions"))
     for _ in range(restarts + 1):
         messages = read_feed_stream(spark, _path(tables_dir, "feed_messages"))
         position_stream.run_until_caught_up(spark, messages, store, f"{run}/checkpoint", stored,
-                                            order, payloads)
+                                            order, derived)
     return store
 
 
@@ -509,8 +550,24 @@ def stream_latest_positions_arrival(spark: SparkSession, tables_dir: str) -> Dat
 
 def stream_position_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The served JSON payload per cab, maintained by the arrival-order stream."""
-    store = _position_stream(spark, tables_dir, "stream_position_payloads", "arrival", payloads=True)
-    return store.read(position_stream.PAYLOADS_TABLE)
+    store = _position_stream(spark, tables_dir, "stream_position_payloads", "arrival",
+                             {"payloads": positions.position_payloads})
+    return store.read("payloads")
+
+
+def stream_map_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One live map document per map tile that holds a cab, kept current from the feed stream."""
+    store = _position_stream(spark, tables_dir, "stream_map_tiles", "event", {"map_tiles": tiles.tile_documents})
+    return store.read("map_tiles")
+
+
+def stream_trip_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed trips with start, end and distance, kept current from the feed stream."""
+    run = new_run_dir(spark, "stream_trip_records")
+    store = TableStore(spark, f"{run}/tables")
+    messages = read_feed_stream(spark, _path(tables_dir, "feed_messages"))
+    trip_stream.start_trip_stream(messages, store, f"{run}/checkpoint", {"availableNow": True}).awaitTermination()
+    return trip_stream.read_trips(store)
 
 
 def available_cabs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,12 +10,13 @@ reason.
 """
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fleettrace.operators.feed import decode_messages
-from fleettrace.operators.positions import STORED_COLUMNS, merge_positions, position_payloads, stored_form
+from fleettrace.operators.positions import STORED_COLUMNS, merge_positions, stored_form
 from fleettrace.schemas import PING_COLUMNS
 from fleettrace.sources.tables import TableStore
 
@@ -24,7 +25,9 @@ TRIGGER_INTERVAL = "2 seconds"
 # Seconds a running stream keeps a replaced version it wrote: well beyond the longest read of it.
 KEEP_SECONDS = 3600.0
 POSITIONS_TABLE = "positions"
-PAYLOADS_TABLE = "payloads"
+
+# Tables worked out from the positions and written with them, by name.
+Derived = dict[str, Callable[[DataFrame], DataFrame]]
 
 
 def seed_positions(store: TableStore, stored: DataFrame | None, name: str = POSITIONS_TABLE) -> None:
@@ -37,26 +40,26 @@ def seed_positions(store: TableStore, stored: DataFrame | None, name: str = POSI
 
 
 def apply_batch(store: TableStore, messages: DataFrame, order: str = "event",
-                name: str = POSITIONS_TABLE, payloads: str | None = None,
-                written: list[tuple[str, float]] | None = None) -> None:
-    """Merge one micro-batch of raw messages into the stored positions.
+                name: str = POSITIONS_TABLE, derived: Derived | None = None) -> list[str]:
+    """Merge one micro-batch of raw messages into the stored positions; return the paths of the versions written.
 
-    Paths of the versions written are appended to ``written`` when given, with the time.
+    Each table of ``derived`` is then written anew from the positions, so it
+    drops what no longer holds.
     """
     merged = merge_positions(store.read(name).select(*STORED_COLUMNS), decode_messages(messages), order)
     paths = [store.write(name, merged)]
-    if payloads:
-        paths.append(store.write(payloads, position_payloads(store.read(name))))
-    if written is not None:
-        written.extend((path, time.monotonic()) for path in paths)
+    for table, rows_of in (derived or {}).items():
+        paths.append(store.write(table, rows_of(read_positions(store, name))))
+    return paths
 
 
-def _retire(store: TableStore, written: list[tuple[str, float]], keep_seconds: float) -> None:
-    """Remove versions this run wrote that were replaced more than ``keep_seconds`` ago.
+def retire_versions(store: TableStore, written: list[tuple[str, float]], new: list[str], keep_seconds: float) -> None:
+    """Note the versions ``new`` in ``written``, and remove those replaced more than ``keep_seconds`` ago.
 
     Only paths from ``written`` are touched: versions of earlier runs, and the
-    positions known before the stream, are never removed.
+    tables known before the stream, are never removed.
     """
+    written.extend((path, time.monotonic()) for path in new)
     by_table: dict[str, list[tuple[str, float]]] = {}
     for version in written:
         by_table.setdefault(version[0].rsplit("/", 1)[0], []).append(version)
@@ -69,7 +72,7 @@ def _retire(store: TableStore, written: list[tuple[str, float]], keep_seconds: f
 
 def start_position_stream(messages: DataFrame, store: TableStore, checkpoint: str,
                           stored: DataFrame | None = None, order: str = "event",
-                          trigger: dict | None = None, payloads: bool = False,
+                          trigger: dict | None = None, derived: Derived | None = None,
                           name: str = POSITIONS_TABLE, keep_seconds: float = KEEP_SECONDS) -> StreamingQuery:
     """Start the stream that upserts ``store``'s positions table every micro-batch.
 
@@ -80,12 +83,10 @@ def start_position_stream(messages: DataFrame, store: TableStore, checkpoint: st
     so storage stays bounded however long it runs.
     """
     seed_positions(store, stored, name)
-    payload_table = PAYLOADS_TABLE if payloads else None
     written: list[tuple[str, float]] = []
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(store, batch, order, name, payload_table, written)
-        _retire(store, written, keep_seconds)
+        retire_versions(store, written, apply_batch(store, batch, order, name, derived), keep_seconds)
 
     writer = (messages.writeStream.foreachBatch(each_batch)
               .option("checkpointLocation", checkpoint)
@@ -100,9 +101,9 @@ def read_positions(store: TableStore, name: str = POSITIONS_TABLE) -> DataFrame:
 
 def run_until_caught_up(spark: SparkSession, messages: DataFrame, store: TableStore, checkpoint: str,
                         stored: DataFrame | None = None, order: str = "event",
-                        payloads: bool = False, keep_seconds: float = KEEP_SECONDS) -> DataFrame:
+                        derived: Derived | None = None, keep_seconds: float = KEEP_SECONDS) -> DataFrame:
     """Process every message available now, stop, and return the positions."""
     query = start_position_stream(messages, store, checkpoint, stored, order,
-                                  {"availableNow": True}, payloads, keep_seconds=keep_seconds)
+                                  {"availableNow": True}, derived, keep_seconds=keep_seconds)
     query.awaitTermination()
     return read_positions(store)

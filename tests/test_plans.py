@@ -42,7 +42,8 @@ def test_segments_shuffle_the_pings_once(spark, data_root):
     assert "ReusedExchange" in final
 
 
-@pytest.mark.parametrize("name", ["hourly_activity", "weekday_report", "trip_distances"])
+@pytest.mark.parametrize("name", ["hourly_activity", "weekday_report", "trip_distances", "cab_shift_summary",
+                                  "free_cabs_near_pickups"])
 def test_the_archive_is_read_and_shuffled_once(spark, data_root, name):
     df = getattr(queries, name)(spark, str(data_root / "sf0.001"))
     df.collect()

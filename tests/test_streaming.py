@@ -7,13 +7,17 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fleettrace.operators.feed import decode_messages
+from fleettrace.operators.enrich import enrich_pings
+from fleettrace.operators.feed import decode_messages, quarantine_messages
 from fleettrace.operators.positions import latest_positions, merge_positions
+from fleettrace.operators.tiles import tile_documents
+from fleettrace.operators.trips import trip_records
 from fleettrace.schemas import PING_COLUMNS
 from fleettrace.sources.feed import FEED_SCHEMA, read_feed_stream, read_feed_table
 from fleettrace.sources.tables import TableStore
 from fleettrace.streaming import landing
 from fleettrace.streaming import positions as stream
+from fleettrace.streaming import trips as trip_stream
 
 
 def _split_feed(spark, source: str, folder: str, parts: int) -> list[str]:
@@ -155,3 +159,37 @@ def test_landing_refuses_the_checkpoint_of_another_stream(spark, scratch):
         else:
             query.awaitTermination()
         assert landing.read_landed(spark, store).count() == 1
+
+
+def test_trip_stream_corrects_trips_for_any_split_and_restart(spark, data_root, scratch):
+    source = str(data_root / "odd" / "feed_messages.parquet")
+    store, checkpoint, watched = TableStore(spark, f"{scratch}/tables"), f"{scratch}/checkpoint", f"{scratch}/feed"
+    paths = _split_feed(spark, source, scratch, 4)
+    # The newest messages come first, so most trips are corrected by pings that are late.
+    for k, part in enumerate((paths[3:], paths[:2], paths[2:3])):
+        _publish(part, watched, first=2 * k)
+        trip_stream.start_trip_stream(read_feed_stream(spark, watched, 1), store, checkpoint, {"availableNow": True}).awaitTermination()
+    pings = decode_messages(read_feed_table(spark, source)).select(*PING_COLUMNS)
+    want = {r.trip_id: r for r in trip_records(enrich_pings(pings, keep_helpers=True, compact=True)).collect()}
+    rows = trip_stream.read_trips(store).collect()
+    got = {r.trip_id: r for r in rows}
+    assert want and set(got) == set(want) and len(rows) == len(want)
+    for trip_id, r in got.items():
+        assert r[:-1] == want[trip_id][:-1]
+        assert r.distance_km == pytest.approx(want[trip_id].distance_km)
+    # A stream that starts over with a new checkpoint changes nothing.
+    trip_stream.start_trip_stream(read_feed_stream(spark, watched), store, f"{scratch}/new", {"availableNow": True}).awaitTermination()
+    assert {r.trip_id for r in trip_stream.read_trips(store).collect()} == set(want)
+    rejected = quarantine_messages(read_feed_table(spark, source)).distinct().count()
+    assert trip_stream.read_rejects(store).count() == rejected
+
+
+def test_map_tiles_drop_cabs_that_moved_on(spark, scratch):
+    store = TableStore(spark, scratch)
+    stream.seed_positions(store, None)
+    # Made-up messages: a cab leaves its tile, and the tile is empty then.
+    for offset, value in enumerate(["cab,37.0,-122.0,0,100", "cab,38.0,-121.0,1,200"]):
+        batch = spark.createDataFrame([("cab", value, "t", 0, offset, None)], FEED_SCHEMA)
+        stream.apply_batch(store, batch, derived={"map_tiles": tile_documents})
+    (tile,) = store.read("map_tiles").collect()
+    assert [tuple(c) for c in tile.cabs] == [("cab", 38.0, -121.0, 1)]
