@@ -20,8 +20,10 @@ from fleettrace.operators.feed import decode_messages, quarantine_messages
 from fleettrace.operators.trips import trip_records
 from fleettrace.schemas import PING_COLUMNS
 from fleettrace.sources.tables import TableStore
-from fleettrace.streaming.positions import KEEP_SECONDS, TRIGGER_INTERVAL, retire_versions
+from fleettrace.streaming.positions import KEEP_SECONDS, retire_versions
 
+# Micro-batch interval: trips last minutes, and a batch takes several seconds to work out.
+TRIGGER_INTERVAL = "10 seconds"
 PINGS_TABLE, REJECTS_TABLE, NAMED_TABLE, TRIPS_TABLE = "trip_pings", "trip_rejects", "trip_cabs", "trips"
 _PINGS_SCHEMA = "cab_id string, lat double, lng double, occ int, ts bigint, day bigint"
 _REJECTS_SCHEMA = "topic string, partition int, offset bigint, key string, value string"
@@ -72,7 +74,7 @@ def apply_batch(store: TableStore, messages: DataFrame) -> list[str]:
 
 def start_trip_stream(messages: DataFrame, store: TableStore, checkpoint: str, trigger: dict | None = None,
                       keep_seconds: float = KEEP_SECONDS) -> StreamingQuery:
-    """Start the stream that updates the trip table every micro-batch; ``trigger`` defaults to every 2 seconds.
+    """Start the stream that updates the trip table every micro-batch; ``trigger`` defaults to every 10 seconds.
 
     Versions that this stream wrote are removed once they have been replaced for ``keep_seconds``.
     """
