@@ -3,9 +3,10 @@
 A snapshot is a table with one row per distinct text, and a static binary fuse
 filter for each of its digest buckets. The filters, about nine bits a text,
 screen the digests of an arriving batch. A digest that a filter rejects is new
-for certain. The others are looked up in the snapshot's exact bucket and
-compared by all bytes of their SHA-256, which settles the filters' rare false
-positives. Repeats inside the batch are grouped first, on their own.
+for certain. The others are looked up in the snapshot's exact bucket by all of
+their SHA-256, which settles the filters' rare false positives, and the texts
+of both sides are then compared byte by byte. Repeats inside the batch are
+grouped first, on their own.
 """
 
 import numpy as np
@@ -136,10 +137,27 @@ def screened(texts: DataFrame, filters: DataFrame, buckets: int) -> DataFrame:
             .applyInPandas(look, f"sha string, {BEST}, copies long, seen boolean"))
 
 
-def merge_batch(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
-    """The next snapshot: the distinct texts of ``snapshot`` and ``batch`` together."""
+def check_bytes(found: DataFrame, texts: DataFrame) -> None:
+    """Raise ValueError unless the texts at ``rows`` are the same for each ``sha`` of ``found``.
+
+    ``texts`` has every row's text without white space. Only one row of the
+    batch and one of the snapshot are read for each text that both hold.
+    """
+    compared = (texts.join(found.select("sha", F.explode("rows").alias(ROW)), ROW)
+                .groupBy("sha").agg((F.min("text") != F.max("text")).alias("differ")))
+    if compared.where("differ").count():
+        raise ValueError("different texts share a SHA-256 digest, so digests cannot tell copies here")
+
+
+def merge_batch(snapshot: DataFrame, batch: DataFrame, texts: DataFrame) -> DataFrame:
+    """The next snapshot: the distinct texts of ``snapshot`` and ``batch`` together.
+
+    ``texts``: ``__row`` and ``text``, without white space, of the rows that both stand for.
+    """
     buckets = max(1, -(-snapshot.count() // BUCKET_KEYS))
     new = stored(screened(batch, snapshot_filters(snapshot, buckets), buckets), "dedup-screened")
+    found = new.where("seen").join(snapshot.select("sha", F.col("best.row").alias("old")), "sha")
+    check_bytes(stored(found.select("sha", F.array("best.row", "old").alias("rows")), "dedup-positives"), texts)
     maybe = new.where("seen").select("sha", F.col("best").alias("new_best"), F.col("copies").alias("new_copies"))
     held = snapshot.join(maybe, "sha", "left").select(
         "sha", F.least("best", F.coalesce("new_best", "best")).alias("best"),
@@ -160,10 +178,11 @@ def find_copies(docs: DataFrame, batches: int = 2, id_column: str = "doc_id", te
     ``docs`` must be a plain read of stored files; other columns are not read.
     """
     rows = stored(digests(docs, id_column, text_column), "dedup-digests")
+    texts = numbered(docs).select(ROW, without_white_space(text_of(text_column)).alias("text"))
     arrival = F.pmod(F.xxhash64(ROW), F.lit(batches))
     snapshot = stored(distinct_texts(rows.where(arrival == 0)), "dedup-snapshot")
     for k in range(1, batches):
-        snapshot = merge_batch(snapshot, distinct_texts(rows.where(arrival == k)))
+        snapshot = merge_batch(snapshot, distinct_texts(rows.where(arrival == k)), texts)
     return rows.join(snapshot, "sha").select(
         ROW, "doc_id", F.col("best.id").alias("keep_id"), F.col("copies").alias("group_size"),
         (F.col("best.row") == F.col(ROW)).alias("kept"), F.col("sha").alias("text_sha256"))

@@ -191,6 +191,14 @@ def test_copies_match_a_plain_grouping(crowded, batches):
     assert left.columns == crowded.columns and left.count() == len(groups)
 
 
+def test_texts_are_compared_beyond_their_digests(table):
+    texts = table([(0, "one"), (1, "one"), (2, "two")], "__row long, text string")
+    same, forged = (table([("a", [0, other])], "sha string, rows array<long>") for other in (1, 2))
+    exact_dedup.check_bytes(same, texts)
+    with pytest.raises(ValueError, match="SHA-256"):
+        exact_dedup.check_bytes(forged, texts)
+
+
 def test_no_documents_have_no_copies(no_documents):
     assert exact_dedup.find_copies(no_documents).count() == 0
     assert simhash.near_duplicates(no_documents).count() == 0
