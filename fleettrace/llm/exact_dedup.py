@@ -143,7 +143,8 @@ def check_bytes(found: DataFrame, texts: DataFrame) -> None:
     ``texts`` has every row's text without white space. Only one row of the
     batch and one of the snapshot are read for each text that both hold.
     """
-    compared = (texts.join(found.select("sha", F.explode("rows").alias(ROW)), ROW)
+    # Only the narrow side is hashed, so the texts are shuffled once and never sorted.
+    compared = (texts.join(found.select("sha", F.explode("rows").alias(ROW)).hint("shuffle_hash"), ROW)
                 .groupBy("sha").agg((F.min("text") != F.max("text")).alias("differ")))
     if compared.where("differ").count():
         raise ValueError("different texts share a SHA-256 digest, so digests cannot tell copies here")
