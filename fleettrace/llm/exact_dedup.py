@@ -92,11 +92,11 @@ def without_white_space(text: Column) -> Column:
     return text
 
 
-def digests(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per document: ``__row``, ``doc_id``, ``chars`` and the ``sha`` of its text without white space."""
+def digests(rows: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One row per numbered document: ``__row``, ``doc_id``, ``chars`` and the ``sha`` of its text without white space."""
     text = text_of(text_column)
-    return numbered(docs).select(ROW, F.col(id_column).cast("long").alias("doc_id"), F.length(text).cast("long").alias("chars"),
-                                 F.sha2(without_white_space(text).cast("binary"), 256).alias("sha"))
+    return rows.select(ROW, F.col(id_column).cast("long").alias("doc_id"), F.length(text).cast("long").alias("chars"),
+                       F.sha2(without_white_space(text).cast("binary"), 256).alias("sha"))
 
 
 def distinct_texts(rows: DataFrame) -> DataFrame:
@@ -176,10 +176,15 @@ def find_copies(docs: DataFrame, batches: int = 2, id_column: str = "doc_id", te
     ``__row``, ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and
     ``text_sha256``. Exactly one row of a group is kept, also among rows equal
     in every column. Null texts count as empty; empty texts are one group.
-    ``docs`` must be a plain read of stored files; other columns are not read.
+    Ids and texts are stored once with their row ids; other columns are not read.
     """
+    return copies_among(numbered(docs.select(id_column, text_column)), batches, id_column, text_column)
+
+
+def copies_among(docs: DataFrame, batches: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``find_copies`` over documents that are ``numbered`` already."""
     rows = stored(digests(docs, id_column, text_column), "dedup-digests")
-    texts = numbered(docs).select(ROW, without_white_space(text_of(text_column)).alias("text"))
+    texts = docs.select(ROW, without_white_space(text_of(text_column)).alias("text"))
     arrival = F.pmod(F.xxhash64(ROW), F.lit(batches))
     snapshot = stored(distinct_texts(rows.where(arrival == 0)), "dedup-snapshot")
     for k in range(1, batches):
@@ -191,4 +196,5 @@ def find_copies(docs: DataFrame, batches: int = 2, id_column: str = "doc_id", te
 
 def drop_copies(docs: DataFrame, batches: int = 2) -> DataFrame:
     """``docs`` without all but one document of each group of equal texts."""
-    return keep_rows(docs, find_copies(docs, batches).where("kept"))
+    rows = numbered(docs)
+    return keep_rows(rows, copies_among(rows, batches).where("kept"))

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleettrace.llm.tables import ROW, keep_rows, numbered, stored, text_of
+from fleettrace.llm.tables import ROW, keep_rows, numbered, stored, text_of, with_row_ids
 
 HASH_SEED = 42
 TILE = 2048  # fingerprints in a tile; at most twice as many
@@ -50,9 +50,9 @@ def fingerprint(text: str, shingle_words: int = 3) -> int:
     return int.from_bytes(np.packbits(2 * ones > len(hashes)).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3, id_column: str = "doc_id",
+def fingerprints(rows: DataFrame, shingle_words: int = 3, id_column: str = "doc_id",
                  text_column: str = "text") -> DataFrame:
-    """``__row``, ``doc_id`` and ``print``, the fingerprint as a signed long, of every document."""
+    """``__row``, ``doc_id`` and ``print``, the fingerprint as a signed long, of every document with a row id."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -60,8 +60,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3, id_column: str = "doc_
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(prints.view(np.int64))],
                                              [ROW, "doc_id", "print"])
 
-    return numbered(docs).select(ROW, F.col(id_column).cast("long").alias("doc_id"), text_of(text_column).alias("text")
-                                 ).mapInArrow(measure, f"{ROW} long, doc_id long, print long")
+    return rows.select(ROW, F.col(id_column).cast("long").alias("doc_id"), text_of(text_column).alias("text")
+                       ).mapInArrow(measure, f"{ROW} long, doc_id long, print long")
 
 
 def linked_groups(prints: np.ndarray, radius: int) -> np.ndarray:
@@ -174,10 +174,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3, id
     ``component_id`` (the smallest id in its group) and ``kept``, true for exactly
     one row of each group: its smallest id, then the first row. Null texts
     count as empty; texts without words share fingerprint zero and link like
-    any other. Null ids never name a group that has another id. ``docs`` must be
-    a plain read of stored files; other columns are not read.
+    any other. Null ids never name a group that has another id. The documents are
+    read once, and other columns are not read.
     """
-    rows = stored(fingerprints(docs, shingle_words, id_column, text_column), "simhash-fingerprints")
+    return grouped_by_links(fingerprints(with_row_ids(docs), shingle_words, id_column, text_column), radius)
+
+
+def grouped_by_links(prints_of_rows: DataFrame, radius: int) -> DataFrame:
+    """``near_duplicates`` from the ``fingerprints`` of all documents."""
+    rows = stored(prints_of_rows, "simhash-fingerprints")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.col(ROW).alias("row")))
     prints = stored(rows.groupBy("print").agg(first.alias("first")), "simhash-distinct")
     roots = stored(components(links(prints.select("print"), radius)), "simhash-roots")
@@ -192,4 +197,5 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3, id
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """``docs`` with one document of each near-duplicate group."""
-    return keep_rows(docs, near_duplicates(docs, shingle_words, radius).where("kept"))
+    rows = numbered(docs)
+    return keep_rows(rows, grouped_by_links(fingerprints(rows, shingle_words), radius).where("kept"))

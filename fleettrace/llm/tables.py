@@ -25,22 +25,28 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def numbered(df: DataFrame) -> DataFrame:
-    """``df`` plus ``__row``, a row id that is the same each time a stored table is scanned.
+def with_row_ids(df: DataFrame) -> DataFrame:
+    """``df`` plus ``__row``, a different number for each row.
 
-    The id is the scan's partition and the row's place in it. It tells apart
-    rows that are equal in every column, so exactly one of them can be kept.
-    ``df`` must be a plain read of stored files, not the result of a shuffle.
+    It tells apart rows that are equal in every column, so exactly one of them
+    can be kept. The numbers come from how the files are split for this scan,
+    and another scan may split them otherwise, as when an executor is lost or
+    joins. So write them once, and have later steps read what was written.
     """
     return df.withColumn(ROW, F.monotonically_increasing_id())
 
 
-def keep_rows(df: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``df`` whose ``numbered`` id is in ``kept``, with the columns of ``df``.
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` stored together with its row ids, which are then the same in every read."""
+    return stored(with_row_ids(df), "numbered-rows")
+
+
+def keep_rows(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The ``numbered`` rows whose id is in ``kept``, without the id.
 
     Only the narrow side is hashed, so the wide rows are shuffled once and never sorted.
     """
-    return numbered(df).join(kept.select(ROW).hint("shuffle_hash"), ROW, "left_semi").drop(ROW)
+    return rows.join(kept.select(ROW).hint("shuffle_hash"), ROW, "left_semi").drop(ROW)
 
 
 def text_of(column: str = "text") -> Column:

@@ -132,11 +132,12 @@ def search(vectors: DataFrame, is_query: Column, k: int, scale: int = 256, id_co
     null or non-finite components take no part. A shorter vector counts as
     padded with zeros. A null id is never a query by ``is_query`` on ids, and
     ranks last among equal scores. Fewer than k candidates give fewer rows.
-    ``vectors`` must be a plain read of stored files.
+    The vectors are stored once with row ids, by which a query knows its own row.
     """
-    usable = numbered(vectors).select(ROW, F.col(id_column).cast("long").alias("id"), is_query.alias("asks"),
-                                      whole_numbers(F.col(vector_column), scale).alias("values")
-                                      ).where(F.col("values").isNotNull())
+    rows = numbered(vectors.select(F.col(id_column).cast("long").alias("id"), is_query.alias("asks"),
+                                   F.col(vector_column).alias("vector")))
+    usable = rows.select(ROW, "id", "asks", whole_numbers(F.col("vector"), scale).alias("values")
+                         ).where(F.col("values").isNotNull())
     index = stored(_packed(usable.drop("asks"), RANGE), "vector-ranges")
     asked = stored(_packed(usable.where("asks").drop("asks"), QUERIES), "vector-queries")
 

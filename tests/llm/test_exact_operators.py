@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from fleettrace.llm import exact_dedup, packing, sharding, simhash, vector_search
+from fleettrace.llm import exact_dedup, packing, sharding, simhash, tables, vector_search
 from fleettrace.llm.packing import Limits, fill_sequences, pack_documents
 from fleettrace.llm.tables import numbered
 from fleettrace.llm.token_counts import PrefixCounter, count_tokens
@@ -270,3 +270,33 @@ def test_row_ids_are_stable_between_scans(crowded):
     assert one == two
     narrow = {r[0] for r in numbered(crowded).select("__row").collect()}
     assert narrow == {r[0] for r in one}
+
+
+@pytest.fixture()
+def splits_change(spark, monkeypatch):
+    """After the first table that is stored, every scan reads small files together instead of apart."""
+    setting, new_run_dir, runs = "spark.sql.files.minPartitionNum", tables.new_run_dir, []
+
+    def counted(*args):
+        runs.append(args)
+        spark.conf.set(setting, "64" if len(runs) == 1 else "1")
+        return new_run_dir(*args)
+
+    monkeypatch.setattr(tables, "new_run_dir", counted)
+    yield
+    spark.conf.unset(setting)
+
+
+@pytest.mark.parametrize("drop", [exact_dedup.drop_copies, simhash.drop_near_duplicates])
+def test_dropping_copies_outlives_a_change_of_splits(drop, splits_change, table):
+    draw = random.Random(8)
+    texts = [" ".join(str(draw.randrange(10 ** 6)) for _ in range(30)) for _ in range(60)]
+    docs = table(list(enumerate(texts * 2)), "doc_id long, text string")
+    assert sorted(r.text for r in drop(docs).collect()) == sorted(texts)
+
+
+def test_search_outlives_a_change_of_splits(splits_change, table):
+    draw = np.random.default_rng(6)
+    rows = [(k, draw.normal(0, 0.2, 6).astype(np.float32).tolist()) for k in range(400)]
+    got = vector_search.search(table(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 50 == 0, 5)
+    assert Counter(tuple(r) for r in got.collect()) == brute_nearest(rows, 5)
