@@ -4,8 +4,11 @@ The page is read once as parser events. Every block element starts a new line,
 and each line keeps how much text and how many tags it has. The ratios
 fall into two clusters, which sets a threshold. Lines above it, by their own
 ratio and by the ratios around them, smoothed with a Gaussian, mark the content
-region: the innermost section of the page that holds nearly all of their text.
-Every line of the region is returned, short ones too.
+core: the innermost section of the page that holds nearly all of their text.
+Every line of the core is returned, short ones too. If an article element
+encloses it, that is the whole text. Otherwise the text may go on in sections
+beside the core: the region then reaches as far as there are marked lines, or
+items of lists and tables that are more than links, and only menus are left out.
 
 Parts that are never the article (menus, footers, forms, scripts, comments and
 the like) are recognised by their element, role or class and left out, whatever
@@ -13,7 +16,7 @@ their ratio.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from html.parser import HTMLParser
 
 import numpy as np
@@ -43,28 +46,37 @@ OTHER_PART = re.compile(
     r"related|replies|reply|respond|search|share|sharing|sidebar|signup|site-header|page-header|social|sponsor(?:ed)?|subscribe|"
     r"toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
 WHOLE_PAGE = frozenset(["html", "body", "main", "article"])
+# Elements whose text is content unless it is a link, however short.
+ITEMS = frozenset("dd dt li td th".split())
 SPACES = re.compile(r"\s+")
 SMOOTHING = 2.0  # standard deviation of the Gaussian, in lines
-REGION_SHARE = 0.9  # of the marked text, what the content region must hold
+CORE_SHARE = 0.9  # of the marked text, what the core must hold
 
 
 class PageLines(HTMLParser):
-    """The lines of a page, each with its text, number of tags and enclosing sections."""
+    """The lines of a page, each with its text, number of tags and section, and whether it is a link or an item."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []  # element, whether it is skipped, its section
+        # Element, whether it is skipped, its section, whether it is in a link and in an item.
+        self.open: list[tuple[str, bool, int, bool, bool]] = []
         self.sections = [(-1, "")]  # the parent and element of each section
         self.lines: list[tuple[str, int, int]] = []
+        self.links: list[bool] = []  # for each line, whether most of it is links
+        self.items: list[bool] = []  # for each line, whether it stands in a list or table
         self.text: list[str] = []
+        self.linked = 0
         self.tags = 0
 
     def end_line(self) -> None:
         text = SPACES.sub(" ", "".join(self.text)).strip()
         if text:
             self.lines.append((text, self.tags, self.section))
+            self.links.append(2 * self.linked > len(text))
+            self.items.append(bool(self.open) and self.open[-1][4])
             self.tags = 0
         self.text.clear()
+        self.linked = 0
 
     @property
     def section(self) -> int:
@@ -83,7 +95,7 @@ class PageLines(HTMLParser):
         if tag in VOID:
             return
         # The page's own header is not the article's: a header inside an article holds its title.
-        skip = self.skipped or tag in SKIPPED or (tag == "header" and not any(t in ("article", "main") for t, _, _ in self.open))
+        skip = self.skipped or tag in SKIPPED or (tag == "header" and not any(o[0] in ("article", "main") for o in self.open))
         if not skip and tag not in WHOLE_PAGE:
             skip = any(name in ("class", "id", "role") and value and OTHER_PART.search(value) or name in ("hidden",)
                        for name, value in attrs)
@@ -91,7 +103,8 @@ class PageLines(HTMLParser):
         if tag in SECTIONS and not skip:
             self.sections.append((section, tag))
             section = len(self.sections) - 1
-        self.open.append((tag, skip, section))
+        linked, item = self.open[-1][3:] if self.open else (False, False)
+        self.open.append((tag, skip, section, linked or tag == "a", item or tag in ITEMS))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -107,6 +120,8 @@ class PageLines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.skipped:
             self.text.append(data)
+            if self.open and self.open[-1][3]:
+                self.linked += len(data.strip())
 
 
 def smoothed(values: np.ndarray, deviation: float = SMOOTHING) -> np.ndarray:
@@ -147,24 +162,65 @@ def main_text(html: str) -> str:
     marked = np.where((ratios >= content) & (smoothed(ratios) >= content), sizes, 0)
     if not marked.any():
         marked = sizes
-    # Text marked as content in each section, its inner sections included; these come after it.
+    held = held_by_section(page, marked)
+    core = max(k for k in range(len(held)) if held[k] >= CORE_SHARE * held[0])
+    # An article is one region, even if most of its text stands in one of its parts.
+    for up in enclosing(page, core)[1:]:
+        if page.sections[up][1] in ("article", "main"):
+            return text_within(page, up)
+    if any(element in ("article", "main") for _, element in page.sections):
+        return text_within(page, core)
+    links = np.array(page.links)
+    held = held_by_section(page, (marked > 0) | np.array(page.items) & ~links)
+    region = max(k for k in range(len(held)) if held[k] == held[0])
+    return text_within(page, region, menu_lines(page, core, np.where(links, sizes, 0), sizes))
+
+
+def held_by_section(page: PageLines, amounts: np.ndarray) -> np.ndarray:
+    """The sum of the lines' ``amounts`` in each section, its inner sections included."""
     held = np.zeros(len(page.sections))
-    np.add.at(held, [section for _, _, section in page.lines], marked)
-    for k in range(len(held) - 1, 0, -1):
+    np.add.at(held, [section for _, _, section in page.lines], amounts)
+    for k in range(len(held) - 1, 0, -1):  # inner sections come after the outer one
         held[page.sections[k][0]] += held[k]
-    region = max(k for k in range(len(held)) if held[k] >= REGION_SHARE * held[0])
-    # An article is one region, even if most of its text stands in one of its parts.
-    up = region
-    while up > 0:
-        up = page.sections[up][0]
-        if up > 0 and page.sections[up][1] in ("article", "main"):
-            region = up
-            break
+    return held
+
+
+def enclosing(page: PageLines, section: int) -> list[int]:
+    """The section and all that enclose it, from the inside."""
+    found = []
+    while section >= 0:
+        found.append(section)
+        section = page.sections[section][0]
+    return found
+
+
+def within(page: PageLines, region: int) -> set[int]:
+    """The section ``region`` and all inside it."""
     inside = {region}
     for k in range(region + 1, len(page.sections)):
         if page.sections[k][0] in inside:
             inside.add(k)
-    return " ".join(text for text, _, section in page.lines if section in inside)
+    return inside
+
+
+def menu_lines(page: PageLines, core: int, linked: np.ndarray, sizes: np.ndarray) -> set[int]:
+    """The lines outside the core that are links among links; cells are judged by their whole table."""
+    inside, around = within(page, core), set(enclosing(page, core))
+    linked, sizes_held = held_by_section(page, linked), held_by_section(page, sizes)
+    found = set()
+    for k, (_, _, section) in enumerate(page.lines):
+        if page.links[k] and section not in inside:
+            table = page.sections[section][0]
+            if page.sections[section][1] == "td" and table not in around:
+                section = table
+            if section in around or 2 * linked[section] > sizes_held[section]:
+                found.add(k)
+    return found
+
+
+def text_within(page: PageLines, region: int, without: Collection[int] = ()) -> str:
+    inside = within(page, region)
+    return " ".join(text for k, (text, _, section) in enumerate(page.lines) if section in inside and k not in without)
 
 
 def extract_text(pages: DataFrame, id_column: str = "page_id", html_column: str = "html") -> DataFrame:

@@ -132,6 +132,19 @@ def test_pages_without_an_article_element():
     assert text.startswith("Paragraph 0") and text.endswith("content of a page.") and "Paragraph 7" in text
 
 
+def test_text_in_sections_beside_the_longest_one():
+    body = "".join(f"<p>Paragraph {k} is long enough to be the content of a page.</p>" for k in range(30))
+    menu = "<div><ul>" + "".join(f"<li><a href=/{k}>Menu {k}</a></li>" for k in range(30)) + "</ul></div>"
+    items = "".join(f"<li>Item {k}</li>" for k in range(40))
+    cells = "".join(f"<tr><td><a href=/{k}>Mill {k}</a></td><td>built in {1700 + k}</td></tr>" for k in range(20))
+    text = html_text.main_text(
+        f"<body>{menu}<div><div><p>The introduction stands in a part of its own, before all others.</p></div>{menu}<div>{body}</div>"
+        f"<div><ul>{items}</ul></div><div><table>{cells}</table></div><div><p>The closing part ends the page with one more sentence.</p></div></div>{menu}</body>")
+    assert text.startswith("The introduction") and text.endswith("one more sentence.") and "Menu" not in text
+    assert all(f"Paragraph {k} " in text for k in range(30)) and all(f"Item {k} " in text for k in range(40))
+    assert all(f"Mill {k} built in {1700 + k}" in text for k in range(20))
+
+
 @pytest.mark.parametrize("html", ["", "<", "plain text", "<p>", "<p" * 500, "<div>" * 3000 + "deep", "</p></body>x", "<!-- open", "&#xffffff; &bad;"])
 def test_broken_pages_do_not_fail(html):
     assert isinstance(html_text.main_text(html), str)
