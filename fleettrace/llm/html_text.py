@@ -11,8 +11,9 @@ beside the core: the region then reaches as far as there are marked lines, or
 items of lists and tables that are more than links, and only menus are left out.
 
 Parts that are never the article (menus, footers, forms, scripts, comments and
-the like) are recognised by their element, role or class and left out, whatever
-their ratio.
+the like) are recognised by their element, role or class and left out. A name
+is weaker evidence than an element: a part that holds most of the page's marked
+text is kept, whatever it is called.
 """
 
 import re
@@ -39,12 +40,15 @@ style svg template textarea title video""".split())
 SECTIONS = frozenset("article body div main section table td".split())
 # Elements that an opening block closes, as browsers do, and the elements that keep them open.
 CLOSED_BY_BLOCK = frozenset(["p"])
-# Words in a class, id or role that mark a part as something other than the article.
-OTHER_PART = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|banner|breadcrumbs?|comments?|complementary|contentinfo|"
-    r"cookies?|disqus|footer|masthead|menu|nav|navbar|navigation|newsletter|notices?|notification|popup|promo|promotion|"
-    r"related|replies|reply|respond|search|share|sharing|sidebar|signup|site-header|page-header|social|sponsor(?:ed)?|subscribe|"
-    r"toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+# Words that name a part as something other than the article, in a class, id or role.
+COMMENTS = frozenset("comment comments disqus replies reply respond".split())
+OTHER_PARTS = COMMENTS | frozenset("""ad ads advert adverts advertisement advertisements advertising banner breadcrumb breadcrumbs
+complementary contentinfo cookie cookies footer masthead menu nav navbar navigation newsletter notice notices notification popup
+promo promotion related search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+# Words that such names have besides; with any other word, as in "has-sidebar", the name tells of something else.
+BESIDE = frozenset("""area articles bar block bottom box button buttons container entry form global header icons inner item items left
+link links list main mobile page post posts primary right secondary section site sticky title top widgets wp wrap wrapper""".split())
+PAGE_HEADERS = frozenset(["site-header", "page-header"])
 WHOLE_PAGE = frozenset(["html", "body", "main", "article"])
 # Elements whose text is content unless it is a link, however short.
 ITEMS = frozenset("dd dt li td th".split())
@@ -53,6 +57,18 @@ SMOOTHING = 2.0  # standard deviation of the Gaussian, in lines
 CORE_SHARE = 0.9  # of the marked text, what the core must hold
 
 
+def named_words(names: str) -> set[str]:
+    """The words of OTHER_PARTS in those of the space-separated ``names`` that name such a part as a whole."""
+    found = set()
+    for name in names.lower().split():
+        words = {w for w in re.split("[_-]+", name) if w and not w.isdigit()}
+        if name in PAGE_HEADERS:
+            found.add("banner")
+        elif words <= OTHER_PARTS | BESIDE:
+            found |= words & OTHER_PARTS
+    return found
+
+
 class PageLines(HTMLParser):
     """The lines of a page, each with its text, number of tags and section, and whether it is a link or an item."""
 
@@ -61,6 +77,7 @@ class PageLines(HTMLParser):
         # Element, whether it is skipped, its section, whether it is in a link and in an item.
         self.open: list[tuple[str, bool, int, bool, bool]] = []
         self.sections = [(-1, "")]  # the parent and element of each section
+        self.named: dict[int, set[str]] = {}  # sections named as other parts, with the words that say so
         self.lines: list[tuple[str, int, int]] = []
         self.links: list[bool] = []  # for each line, whether most of it is links
         self.items: list[bool] = []  # for each line, whether it stands in a list or table
@@ -96,13 +113,17 @@ class PageLines(HTMLParser):
             return
         # The page's own header is not the article's: a header inside an article holds its title.
         skip = self.skipped or tag in SKIPPED or (tag == "header" and not any(o[0] in ("article", "main") for o in self.open))
+        words: set[str] = set()
         if not skip and tag not in WHOLE_PAGE:
-            skip = any(name in ("class", "id", "role") and value and OTHER_PART.search(value) or name in ("hidden",)
-                       for name, value in attrs)
+            words = named_words(" ".join(value for name, value in attrs if name in ("class", "id", "role") and value))
+            # A name inside a line of text is not worth a section of its own.
+            skip = any(name == "hidden" for name, _ in attrs) or bool(words) and tag not in BLOCKS
         section = self.section
-        if tag in SECTIONS and not skip:
+        if (tag in SECTIONS or words) and not skip:
             self.sections.append((section, tag))
             section = len(self.sections) - 1
+            if words:
+                self.named[section] = words
         linked, item = self.open[-1][3:] if self.open else (False, False)
         self.open.append((tag, skip, section, linked or tag == "a", item or tag in ITEMS))
 
@@ -117,6 +138,18 @@ class PageLines(HTMLParser):
             if self.open[k][0] in SECTIONS and tag not in SECTIONS and tag not in SKIPPED:
                 return  # a stray end tag does not close what encloses it
 
+    def leave_out(self, sections: set[int]) -> None:
+        """Remove the lines of ``sections``; their tags count for the next line, as those of skipped elements do."""
+        lines, links, items, tags = [], [], [], 0
+        for (text, own, section), link, item in zip(self.lines, self.links, self.items):
+            tags += own
+            if section not in sections:
+                lines.append((text, tags, section))
+                links.append(link)
+                items.append(item)
+                tags = 0
+        self.lines, self.links, self.items = lines, links, items
+
     def handle_data(self, data: str) -> None:
         if not self.skipped:
             self.text.append(data)
@@ -153,15 +186,14 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     page.end_line()
+    if page.lines and page.named:
+        other = other_parts(page)
+        if any(section not in other for _, _, section in page.lines):
+            page.leave_out(other)
     if not page.lines:
         return ""
     sizes = np.array([len(text) for text, _, _ in page.lines], float)
-    ratios = sizes / np.array([max(1, tags) for _, tags, _ in page.lines])
-    content = threshold(ratios)
-    # A line marks the region if it is like text itself and stands among such lines.
-    marked = np.where((ratios >= content) & (smoothed(ratios) >= content), sizes, 0)
-    if not marked.any():
-        marked = sizes
+    marked = marked_text(page)
     held = held_by_section(page, marked)
     core = max(k for k in range(len(held)) if held[k] >= CORE_SHARE * held[0])
     # An article is one region, even if most of its text stands in one of its parts.
@@ -176,6 +208,35 @@ def main_text(html: str) -> str:
     return text_within(page, region, menu_lines(page, core, np.where(links, sizes, 0), sizes))
 
 
+def marked_text(page: PageLines) -> np.ndarray:
+    """The length of each line that reads as content, 0 for the others."""
+    sizes = np.array([len(text) for text, _, _ in page.lines], float)
+    ratios = sizes / np.array([max(1, tags) for _, tags, _ in page.lines])
+    content = threshold(ratios)
+    # A line marks the region if it is like text itself and stands among such lines.
+    marked = np.where((ratios >= content) & (smoothed(ratios) >= content), sizes, 0)
+    return marked if marked.any() else sizes
+
+
+def other_parts(page: PageLines) -> set[int]:
+    """The sections that are not the article by their name, unless most of the page's marked text is in them.
+
+    Readers' comments are prose too, and can be longer than the article, so
+    they must hold all of it. An article element elsewhere confirms the name.
+    """
+    held = held_by_section(page, marked_text(page))
+    articles = [k for k, (_, element) in enumerate(page.sections) if element in ("article", "main") and held[k]]
+    found: set[int] = set()
+    for k, words in page.named.items():
+        if k in found:
+            continue
+        inside = within(page, k)
+        most = held[k] == held[0] if words & COMMENTS else 2 * held[k] > held[0]
+        if not most or any(a not in inside and a not in enclosing(page, k) for a in articles):
+            found |= inside
+    return found
+
+
 def held_by_section(page: PageLines, amounts: np.ndarray) -> np.ndarray:
     """The sum of the lines' ``amounts`` in each section, its inner sections included."""
     held = np.zeros(len(page.sections))
@@ -195,11 +256,12 @@ def enclosing(page: PageLines, section: int) -> list[int]:
 
 
 def within(page: PageLines, region: int) -> set[int]:
-    """The section ``region`` and all inside it."""
+    """The section ``region`` and all inside it, which follow it without a gap."""
     inside = {region}
     for k in range(region + 1, len(page.sections)):
-        if page.sections[k][0] in inside:
-            inside.add(k)
+        if page.sections[k][0] not in inside:
+            break
+        inside.add(k)
     return inside
 
 

@@ -145,6 +145,22 @@ def test_text_in_sections_beside_the_longest_one():
     assert all(f"Mill {k} built in {1700 + k}" in text for k in range(20))
 
 
+@pytest.mark.parametrize("name", ["post has-sidebar", "content with-sidebar", "elementor-widget elementor-widget-text-editor", "widget"])
+def test_names_do_not_hide_the_article(name):
+    body = "".join(f"<p>Paragraph {k} is long enough to be the content of a page.</p>" for k in range(8))
+    aside = "<div class='sidebar'><p>No sidebar, however long its only sentence may be.</p></div><div class='cookie-notice'>No cookies</div>"
+    text = html_text.main_text(f"<body><div class='{name}'>{body}</div>{aside}</body>")
+    assert text.startswith("Paragraph 0") and text.endswith("Paragraph 7 is long enough to be the content of a page.")
+    parts = "".join(f"<div class='elementor-widget'><p>Part {k} of the article is in a box of its own.</p></div>" for k in range(6))
+    assert all(f"Part {k} " in html_text.main_text(f"<body><div>{parts}</div>{aside}</body>") for k in range(6))
+
+
+def test_long_comments_are_not_the_article():
+    comments = "<p>No reader comment, long as it may be, belongs to the article text.</p>" * 20
+    text = html_text.main_text(f"<body><div><p>A short article of one sentence, no more.</p></div><div class=comments>{comments}</div></body>")
+    assert text == "A short article of one sentence, no more."
+
+
 @pytest.mark.parametrize("html", ["", "<", "plain text", "<p>", "<p" * 500, "<div>" * 3000 + "deep", "</p></body>x", "<!-- open", "&#xffffff; &bad;"])
 def test_broken_pages_do_not_fail(html):
     assert isinstance(html_text.main_text(html), str)
