@@ -38,11 +38,9 @@ def crc32(column: str) -> Column:
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shard and slot of every document, in 24 shards of equal row counts."""
     text = text_of().cast("binary")
-    sized = read_table(spark, tables_dir, "documents").select(
-        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    return assign_shards(sized, SHARDS, ["doc_id"]).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"))
+    return assign_shards(read_table(spark, tables_dir, "documents"), SHARDS, ["doc_id"]).select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

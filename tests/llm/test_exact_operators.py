@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from fleettrace.llm import exact_dedup, packing, sharding, simhash, tables, vector_search
+from fleettrace.llm import exact_dedup, packing, queries, sharding, simhash, tables, vector_search
 from fleettrace.llm.packing import Limits, fill_sequences, pack_documents
 from fleettrace.llm.tables import numbered
 from fleettrace.llm.token_counts import PrefixCounter, count_tokens
@@ -44,6 +44,15 @@ def test_sharding_an_empty_table(no_documents):
     assert sharding.assign_shards(no_documents, 4, ["doc_id"]).count() == 0
 
 
+def test_whole_documents_are_sharded(spark, crowded, scratch, monkeypatch):
+    crowded.write.parquet(f"{scratch}/documents.parquet")
+    sharded = []
+    monkeypatch.setattr(queries, "assign_shards", lambda rows, *a: sharded.append(rows.columns) or sharding.assign_shards(rows, *a))
+    got = queries.shard_documents(spark, scratch).collect()
+    assert sharded == [crowded.columns]
+    assert Counter((r.doc_id, r.size) for r in got) == Counter((r.doc_id, len((r.text or "").encode()) + 8) for r in crowded.collect())
+
+
 # --- token counts
 
 def test_every_prefix_counts_as_the_tokenizer_does(tokenizers_dir):
