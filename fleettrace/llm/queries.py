@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from fleettrace.llm.exact_dedup import find_copies
 from fleettrace.llm.html_text import extract_text
+from fleettrace.llm.infilling import fill_in_middle, restore_texts
+from fleettrace.llm.manifest import build_manifest, folded, path_digest, row_digest
 from fleettrace.llm.mixing import mix_sources
 from fleettrace.llm.packing import pack_documents
 from fleettrace.llm.quality import fit_quality, score_quality
+from fleettrace.llm.reply_trees import format_replies, linked_turns, loss_text, parse_turns
 from fleettrace.llm.sharding import assign_shards
 from fleettrace.llm.simhash import near_duplicates
 from fleettrace.llm.tables import read_table, text_of
@@ -97,3 +100,31 @@ def find_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article text of every web page."""
     return extract_text(read_table(spark, tables_dir, "pages"))
+
+
+def format_conversations(turns: DataFrame) -> DataFrame:
+    """Every conversation formatted for training, with figures read back from the formatted text and its loss mask."""
+    linked = linked_turns(turns.select("conv_id", "turn", "role", text_of().alias("text")))
+    formatted, spans = F.col("formatted"), F.col("loss_spans")
+    lines = F.transform(parse_turns(formatted), lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return (format_replies(linked).withColumns({"turns": lines, "loss": loss_text(formatted, spans)})
+            .select(F.col("root.conversation").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"),
+                    F.sha2(F.array_join("turns", ""), 256).alias("turns_sha256"), F.length("loss").cast("long").alias("loss_chars"),
+                    F.sha2("loss", 256).alias("loss_sha256"), F.length(formatted).cast("long").alias("formatted_chars")))
+
+
+def verify_documents(docs: DataFrame, received: str) -> DataFrame:
+    """The manifest of ``docs``, and whether each row still leads to its root with the text of column ``received``."""
+    row = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    leaves = docs.select("doc_id", "source", row_digest(row).alias("leaf"), row_digest([*row[:-1], F.col(received)]).alias("received"))
+    proven = build_manifest(leaves, "leaf", "source", ["doc_id"])
+    return (proven.withColumn("folded_root", folded(F.col("received"), F.col("path")))
+            .select("doc_id", "leaf", "subroot", "root", path_digest(F.col("path")).alias("proof_sha256"), "folded_root",
+                    (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def infill_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document cut and reordered to train infilling, with digests of the result and of the text restored from it."""
+    restored = restore_texts(fill_in_middle(read_table(spark, tables_dir, "documents")))
+    return restored.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                           F.sha2("restored", 256).alias("restored_sha256"))
