@@ -55,6 +55,25 @@ def byte_bpe(vocabulary: str):
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+class Encoder:
+    """Token ids of whole texts by a byte-level BPE file in JSON."""
+
+    def __init__(self, vocabulary: str):
+        self.vocabulary = vocabulary
+        self.fast = byte_bpe(vocabulary)
+        self.thorough = None
+
+    def ids(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # its pattern search gives up on very long runs of white space
+            if self.thorough is None:
+                from tokenizers import Tokenizer
+
+                self.thorough = Tokenizer.from_str(self.vocabulary)
+            return np.array(self.thorough.encode(text, add_special_tokens=False).ids)
+
+
 def fill_sequences(sizes: np.ndarray, capacity: np.ndarray) -> list[list[int]]:
     """Groups of rows of ``sizes`` whose sums stay within ``capacity``, by the dot-product rule.
 
@@ -169,14 +188,14 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, limits: Limits = Limit
                  pa.array([p.ids.tobytes() for p, _, _ in part], pa.binary()), total, sequence, offset], names)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_bpe(vocabulary.value)
+        encoder = Encoder(vocabulary.value)
         packer = Packer(limits, TaskContext.get().partitionId() << 33)
         id_type = pa.int64()
         for batch in batches:
             id_type = batch.schema.field(0).type
             placed = []
             for doc, text, bears_loss in zip(*(batch.column(k).to_pylist() for k in range(3))):
-                ids = np.append(encoding.encode_to_numpy(text, allowed_special="all"), separator).astype("<u4")
+                ids = np.append(encoder.ids(text), separator).astype("<u4")
                 size = whole if bears_loss else limits.tokens
                 for start in range(0, len(ids), size):
                     part = ids[start:start + size]

@@ -125,6 +125,17 @@ def test_packed_ids_give_back_every_document(crowded, no_documents, tokenizers_d
     assert pack_documents(no_documents, path).count() == 0
 
 
+def test_endless_white_space_is_packed_as_the_tokenizer_splits_it(table, tokenizers_dir):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(tokenizers_dir, "byte_bpe_50k.json")
+    texts = [" " * 2_000_000, "\n" * 1_000_000 + "end", "short"]
+    rows = pack_documents(table([(k, t, None, None, None) for k, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long"), path).collect()
+    for k, text in enumerate(texts):
+        ids = np.frombuffer(b"".join(r.ids for r in sorted((r for r in rows if r.doc_id == k), key=lambda r: r.start)), "<u4")
+        assert ids.tolist() == [*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_context_rows_bear_no_loss(table, tokenizers_dir):
     path = os.path.join(tokenizers_dir, "byte_bpe_50k.json")
     turns = table([(k, "some words of a made-up turn " * 3, k % 4 == 0) for k in range(200)], "doc_id long, text string, answer boolean")
