@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleettrace.functions import WEEKDAYS
 from fleettrace.operators import feed as feed_ops
 from fleettrace.operators import (cleaning, hotspots, idle, merging, nearby, positions, quality, reports, rollups, shifts,
-                                  tiles, trips)
+                                  trips)
 from fleettrace.operators.enrich import enrich_pings, facts_of, with_calendar
 from fleettrace.operators.ordering import with_position
 from fleettrace.operators.parse import parse_pings as parse_lines
@@ -23,7 +23,7 @@ from fleettrace.plans import batch
 from fleettrace.schemas import ENRICHED_COLUMNS, PING_COLUMNS, SEGMENT_COLUMNS
 from fleettrace.session import new_run_dir
 from fleettrace.sources import serving
-from fleettrace.sources.feed import read_feed_stream, read_feed_table
+from fleettrace.sources.feed import export_feed_files, read_feed_stream, read_feed_table
 from fleettrace.sources.tables import TableStore
 from fleettrace.sources.text_tables import read_enriched_csv, register_segments_text, write_segments_text
 from fleettrace.sources.text_tables import register_enriched_table as register_enriched
@@ -32,6 +32,7 @@ from fleettrace.sources.traces import read_trace_lines as trace_lines_of
 from fleettrace.sources.traces import read_trace_table
 from fleettrace.streaming import landing
 from fleettrace.streaming import positions as position_stream
+from fleettrace.streaming import rollups as rollup_stream
 from fleettrace.streaming import trips as trip_stream
 
 # The month the reports describe, and the fleet size per-cab figures divide by.
@@ -39,6 +40,8 @@ REPORT_YEAR = 2008
 REPORT_MONTH = 5
 REPORT_FLEET_SIZE = reports.DEFAULT_FLEET_SIZE
 PACIFIC = "America/Los_Angeles"
+# Files that the feed is exported to where a stream has to be stopped between batches.
+RESUMED_FILES = 4
 # Pings of the clean archive lie in May and June 2008 (UTC).
 CLEAN_FROM, CLEAN_TO = 1209600000, 1214870400
 
@@ -520,14 +523,12 @@ def position_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- streams ------------------------------------------------------------------------
 
 def _position_stream(spark: SparkSession, tables_dir: str, label: str, order: str,
-                     derived: position_stream.Derived | None = None, restarts: int = 0) -> TableStore:
+                     derived: dict[str, position_stream.Derived] | None = None) -> TableStore:
     run = new_run_dir(spark, label)
     store = TableStore(spark, f"{run}/tables")
     stored = spark.read.parquet(_path(tables_dir, "served_positions"))
-    for _ in range(restarts + 1):
-        messages = read_feed_stream(spark, _path(tables_dir, "feed_messages"))
-        position_stream.run_until_caught_up(spark, messages, store, f"{run}/checkpoint", stored,
-                                            order, derived)
+    messages = read_feed_stream(spark, _path(tables_dir, "feed_messages"))
+    position_stream.run_until_caught_up(spark, messages, store, f"{run}/checkpoint", stored, order, derived)
     return store
 
 
@@ -537,9 +538,21 @@ def stream_latest_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resume_position_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The position stream stopped and restarted from its checkpoint."""
-    store = _position_stream(spark, tables_dir, "resume_position_stream", "event", restarts=1)
-    return position_stream.read_positions(store)
+    """The position stream stopped amid the feed and restarted from its checkpoint.
+
+    The feed is exported as files by arrival, which the stream takes one at a
+    time, so that there is a batch to stop after.
+    """
+    run = new_run_dir(spark, "resume_position_stream")
+    store = TableStore(spark, f"{run}/tables")
+    stored = spark.read.parquet(_path(tables_dir, "served_positions"))
+    export_feed_files(_feed(spark, tables_dir), f"{run}/feed", RESUMED_FILES)
+    query = position_stream.start_position_stream(
+        read_feed_stream(spark, f"{run}/feed", 1), store, f"{run}/checkpoint", stored, trigger={"availableNow": True})
+    while query.isActive and not query.recentProgress:
+        query.awaitTermination(0.1)
+    query.stop()
+    return position_stream.run_until_caught_up(spark, read_feed_stream(spark, f"{run}/feed", 1), store, f"{run}/checkpoint", stored)
 
 
 def stream_latest_positions_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -551,14 +564,14 @@ def stream_latest_positions_arrival(spark: SparkSession, tables_dir: str) -> Dat
 def stream_position_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The served JSON payload per cab, maintained by the arrival-order stream."""
     store = _position_stream(spark, tables_dir, "stream_position_payloads", "arrival",
-                             {"payloads": positions.position_payloads})
-    return store.read("payloads")
+                             {"payloads": position_stream.PAYLOADS})
+    return position_stream.read_derived(store, "payloads", position_stream.PAYLOADS)
 
 
 def stream_map_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One live map document per map tile that holds a cab, kept current from the feed stream."""
-    store = _position_stream(spark, tables_dir, "stream_map_tiles", "event", {"map_tiles": tiles.tile_documents})
-    return store.read("map_tiles")
+    store = _position_stream(spark, tables_dir, "stream_map_tiles", "event", {"map_tiles": position_stream.MAP_TILES})
+    return position_stream.read_derived(store, "map_tiles", position_stream.MAP_TILES)
 
 
 def stream_trip_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -570,6 +583,15 @@ def stream_trip_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trip_stream.read_trips(store)
 
 
+def stream_rollup_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly activity table, kept current while the feed arrives on top of the archive."""
+    run = new_run_dir(spark, "stream_rollup_tables")
+    tables = rollup_stream.RollupTables(TableStore(spark, f"{run}/tables"), _pings(spark, tables_dir))
+    messages = read_feed_stream(spark, _path(tables_dir, "feed_messages"))
+    rollup_stream.start_rollup_stream(messages, tables, f"{run}/checkpoint", {"availableNow": True}).awaitTermination()
+    return tables.read("hourly")
+
+
 def available_cabs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cabs free now, from the stream-maintained positions."""
     return positions.available_cabs(stream_latest_positions(spark, tables_dir))

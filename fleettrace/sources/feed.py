@@ -45,6 +45,11 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
+def export_feed_files(messages: DataFrame, path: str, files: int) -> None:
+    """Write stored messages as about ``files`` files by arrival time, so that a stream can take them in steps."""
+    messages.repartitionByRange(files, "timestamp").write.parquet(path)
+
+
 def utc_wall_clock(instant: Column) -> Column:
     """A timestamp as UTC wall-clock time, whatever the session zone."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))

@@ -34,11 +34,15 @@ def folder_names(spark: SparkSession, path: str, prefix: str = VERSION_PREFIX) -
                   if s.isDirectory() and s.getPath().getName().startswith(prefix))
 
 
-def _finished(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, f"{path}/_SUCCESS")
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
     return fs.exists(p)
 
 
+def _finished(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
 def committed_versions(spark: SparkSession, table_path: str) -> list[str]:
     """Version folder names of ``table_path`` whose write finished, oldest first."""
     return [v for v in folder_names(spark, table_path) if _finished(spark, f"{table_path}/{v}")]
