@@ -23,8 +23,8 @@ from fleettrace.schemas import ENRICHED_COLUMNS, FACT_COLUMNS, PING_COLUMNS
 
 PING_ORDER = ("ts", "occ", "lat", "lng")
 COPIES = "copies"
-# Most rows a single generated array holds when copies are expanded.
-EXPAND_CHUNK = 1 << 20
+# Most copies of one row that a task makes at a time.
+EXPAND_CHUNK = 1 << 16
 HELPERS = (BUCKET, "prev_ts", "prev_occ")
 
 
@@ -62,7 +62,8 @@ def enrich_pings(pings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     steps belong to its first copy); otherwise one row per ping.
     ``keep_helpers`` keeps ``ts_bucket``, ``prev_ts`` and ``prev_occ`` for later steps.
     """
-    lagged = with_previous(pings, bucket_seconds)
+    distinct = pings if COPIES in pings.columns else collapse_copies(pings, bucket_seconds)
+    lagged = with_previous(distinct, bucket_seconds)
     has_prev = F.col("prev_ts").isNotNull()
     step = haversine_km(F.col("prev_lat"), F.col("prev_lng"), F.col("lat"), F.col("lng"), radius_km)
     enriched = lagged.select(
@@ -73,38 +74,46 @@ def enrich_pings(pings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
         COPIES, *HELPERS,
     )
     if not compact:
-        enriched = expand_copies(enriched)
+        enriched = expand_copies(enriched, distinct)
     if keep_helpers:
         return enriched
     return enriched.select(*ENRICHED_COLUMNS, *([COPIES] if compact else []))
 
 
-def expand_copies(compact: DataFrame) -> DataFrame:
-    """One row per ping from distinct pings with ``copies``.
+def expand_rows(rows: DataFrame) -> DataFrame:
+    """Each row as often as its ``copies`` say, without that column.
 
-    The first copy keeps its step; every further copy follows an identical
-    ping, so its step is 0 and its previous ping is itself. The expansion is a
-    narrow generator: it keeps the input's partitioning and adds no shuffle.
-    It runs in two levels, chunks and then rows within a chunk, so no array
-    longer than ``EXPAND_CHUNK`` is ever built, however many copies there are.
+    Large groups are cut into chunks of ``EXPAND_CHUNK`` copies, and the chunks
+    are dealt to all tasks before the rows are made. So no task makes the whole
+    group, however many copies there are; other rows stay where they are.
+    """
+    names, copies = [c for c in rows.columns if c != COPIES], F.col(COPIES).cast("bigint")
+    few = rows.where(copies <= EXPAND_CHUNK).select(*names, F.explode(F.sequence(F.lit(1).cast("bigint"), copies)).alias("__copy"))
+    last = F.expr(f"(CAST({COPIES} AS BIGINT) - 1) div {EXPAND_CHUNK}")
+    # A stated number of partitions, as adaptive execution would join chunks again: they are small before they are expanded.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = (rows.where(copies > EXPAND_CHUNK).select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), last)).alias("__chunk"))
+              .repartition(tasks, "__chunk"))
+    size = F.least(F.lit(EXPAND_CHUNK).cast("bigint"), copies - F.col("__chunk") * EXPAND_CHUNK)
+    many = chunks.select(*names, F.explode(F.sequence(F.lit(1).cast("bigint"), size)).alias("__copy"))
+    return few.unionByName(many).select(*names)
+
+
+def _repeats(distinct: DataFrame, columns: list[str]) -> DataFrame:
+    """The further copies of distinct pings. Each follows an identical ping, so its step is 0 and its previous ping is itself."""
+    still = {"distance_km": F.lit(0.0), "pickup": F.lit(0), "dropoff": F.lit(0), "prev_ts": F.col("ts"), "prev_occ": F.col("occ")}
+    rest = distinct.where(F.col(COPIES) > 1).withColumn(COPIES, F.col(COPIES) - 1)
+    return expand_rows(rest.select(*[still.get(c, F.col(c)).alias(c) for c in columns], COPIES))
+
+
+def expand_copies(compact: DataFrame, distinct: DataFrame | None = None) -> DataFrame:
+    """One row per ping from distinct enriched pings with ``copies``.
+
+    The first copy keeps its step. The others need no step, so they can be made
+    from the ``distinct`` pings before enrichment, which saves working that out twice.
     """
-    copies = F.col(COPIES).cast("bigint")
-    chunks = F.sequence(F.lit(0).cast("bigint"), F.floor((copies - 1) / F.lit(EXPAND_CHUNK)).cast("bigint"))
-    in_chunk = F.least(F.lit(EXPAND_CHUNK).cast("bigint"), copies - F.col("__chunk") * EXPAND_CHUNK)
-    rows = (compact.select("*", F.explode(chunks).alias("__chunk"))
-            .select("*", F.explode(F.sequence(F.lit(1).cast("bigint"), in_chunk)).alias("__copy")))
-    repeat = (F.col("__chunk") > 0) | (F.col("__copy") > 1)
-    fixed = {
-        "distance_km": F.when(repeat, F.lit(0.0)).otherwise(F.col("distance_km")),
-        "pickup": F.when(repeat, F.lit(0)).otherwise(F.col("pickup")),
-        "dropoff": F.when(repeat, F.lit(0)).otherwise(F.col("dropoff")),
-    }
-    if "prev_ts" in compact.columns:
-        fixed["prev_ts"] = F.when(repeat, F.col("ts")).otherwise(F.col("prev_ts"))
-    if "prev_occ" in compact.columns:
-        fixed["prev_occ"] = F.when(repeat, F.col("occ")).otherwise(F.col("prev_occ"))
-    cols = [fixed.get(c, F.col(c)).alias(c) for c in compact.columns if c != COPIES]
-    return rows.select(*cols)
+    columns = [c for c in compact.columns if c != COPIES]
+    return compact.select(*columns).unionByName(_repeats(compact if distinct is None else distinct, columns))
 
 
 def with_calendar(enriched: DataFrame, tz: str = "UTC") -> DataFrame:

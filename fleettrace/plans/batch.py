@@ -16,18 +16,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleettrace.operators.enrich import enrich_pings, facts_of
+from fleettrace.operators.enrich import COPIES, PING_ORDER, enrich_pings, expand_rows, facts_of
 from fleettrace.operators.idle import longest_idle, max_idle_per_day
+from fleettrace.operators.ordering import with_position
 from fleettrace.operators.parse import parse_pings, quarantine_trace_lines
 from fleettrace.operators.reports import DEFAULT_FLEET_SIZE, weekday_report
-from fleettrace.operators.rollups import (daily_activity, hourly_activity, hourly_sums, monthly_activity,
+from fleettrace.operators.rollups import (ROLLUP_ORDERS, daily_activity, hourly_activity, hourly_sums, monthly_activity,
                                           weekday_hour_profile, weekday_stats)
 from fleettrace.operators.segments import segments
+from fleettrace.operators.series import BUCKET, with_time_bucket
 from fleettrace.operators.trips import avg_trip_duration
 from fleettrace.schemas import FACT_COLUMNS, SEGMENT_COLUMNS
 from fleettrace.sources import serving
 from fleettrace.sources.tables import TableStore
-from fleettrace.sources.text_tables import read_enriched_csv, register_enriched_table, write_enriched_csv
+from fleettrace.sources.text_tables import read_enriched_csv, register_enriched_table, write_enriched_csv, write_ordered_text
 
 FACTS_PARTITIONS = ("year", "month", "day")
 
@@ -66,18 +68,25 @@ def build_master_table(store: TableStore, config: BatchConfig = BatchConfig()) -
     csv_path = store.latest("enriched_csv")
     enriched = (register_enriched_table(spark, store.catalog_name("enriched"), csv_path) if config.register
                 else read_enriched_csv(spark, csv_path))
-    # Rows of an hour meet in one task, so a date has at most 24 files however many tasks there are.
-    facts = facts_of(enriched, config.tz).repartition(*FACTS_PARTITIONS, "hour")
-    store.write("facts", facts, partition_by=FACTS_PARTITIONS)
+    # Equal rows are kept once with their number, so that a ping with a huge number of copies fits a bucket.
+    facts = with_time_bucket(facts_of(enriched, config.tz))
+    distinct = facts.groupBy(*facts.columns).agg(F.count("*").alias(COPIES))
+    store.write_bucketed("facts", distinct, ["cab_id", BUCKET], list(PING_ORDER), FACTS_PARTITIONS)
     return read_facts(store)
 
 
+def stored_facts(store: TableStore) -> DataFrame:
+    """The distinct facts with their ``copies``, in buckets by cab and hour: steps along a cab's history need no shuffle."""
+    return store.read_bucketed("facts").select(*FACT_COLUMNS, BUCKET, COPIES)
+
+
 def read_facts(store: TableStore) -> DataFrame:
-    return store.read("facts").select(*FACT_COLUMNS)
+    """The facts, one row per ping."""
+    return expand_rows(store.read_bucketed("facts").select(*FACT_COLUMNS, COPIES))
 
 
 def build_segments_table(store: TableStore, config: BatchConfig = BatchConfig()) -> DataFrame:
-    store.write("segments", segments(read_facts(store), config.tz))
+    store.write("segments", segments(stored_facts(store), config.tz))
     return store.read("segments").select(*SEGMENT_COLUMNS)
 
 
@@ -99,7 +108,7 @@ def build_rollup_tables(store: TableStore, facts: DataFrame | None = None) -> Da
     The facts (by default the stored ones) are read once, for sums per hour
     that all four tables are made from.
     """
-    store.write("hourly_sums", hourly_sums(read_facts(store) if facts is None else facts))
+    store.write("hourly_sums", hourly_sums(stored_facts(store) if facts is None else facts))
     sums = store.read("hourly_sums")
     store.write("hourly", hourly_activity(sums))
     store.write("daily", daily_activity(sums))
@@ -108,6 +117,22 @@ def build_rollup_tables(store: TableStore, facts: DataFrame | None = None) -> Da
     return store.read("hourly")
 
 
+def export_rollup_tables(store: TableStore) -> DataFrame:
+    """Write the stored hourly, daily and monthly tables as text in their published row order.
+
+    Returns the rows of all three with their ``rollup`` and 1-based ``position``.
+    """
+    exported = []
+    for rollup in ("hourly", "daily", "monthly"):
+        table = store.read(rollup)
+        placed = with_position(table, [F.col(c).asc() for c in ROLLUP_ORDERS[rollup]])
+        write_ordered_text(store, placed.select(*table.columns), f"{rollup}_text")
+        exported.append(placed.withColumn("rollup", F.lit(rollup)))
+    hourly, daily, monthly = exported
+    return hourly.unionByName(daily, allowMissingColumns=True).unionByName(monthly, allowMissingColumns=True).select(
+        "rollup", "position", *store.read("hourly").columns)
+
+
 def publish_profile_serving(store: TableStore, served_profile: DataFrame | None = None) -> DataFrame:
     """Upsert the profile into the served profile table, keyed by row key."""
     new_rows = store.read("profile").select(

@@ -569,6 +569,54 @@ FROM changes c JOIN summed s ON s.cab_id = c.cab_id AND s.n > c.n AND s.n <= c.e
 WHERE c.change > 0 AND c.end_ts > c.ts GROUP BY ALL
 """)
 
+EXPORT_ROLLUP_TABLES = _trace("""
+, daily AS (
+  SELECT year, month, day, avg(occ) AS occupancy, sum(pickup)::BIGINT AS pickups, sum(dropoff)::BIGINT AS dropoffs,
+         sum(distance_km) AS distance_km
+  FROM facts GROUP BY year, month, day
+),
+monthly AS (
+  SELECT year, month, avg(occ) AS occupancy, sum(pickup)::BIGINT AS pickups, sum(dropoff)::BIGINT AS dropoffs,
+         sum(distance_km) AS distance_km
+  FROM facts GROUP BY year, month
+)
+SELECT 'hourly' AS rollup, row_number() OVER (ORDER BY hour, day, month, year) AS position, year, month, day, dow, hour,
+       occupancy, pickups, dropoffs, distance_km FROM hourly
+UNION ALL
+SELECT 'daily', row_number() OVER (ORDER BY day, month, year), year, month, day, NULL, NULL, occupancy, pickups, dropoffs, distance_km FROM daily
+UNION ALL
+SELECT 'monthly', row_number() OVER (ORDER BY year, month), year, month, NULL, NULL, NULL, occupancy, pickups, dropoffs, distance_km FROM monthly
+""")
+# The steps from pings to hourly rows, over the distinct pings of the archive and the feed.
+_TO_PINGS, _FROM_PINGS = TRACE_CTES.split("lagged AS (")
+STREAM_ROLLUP_TABLES = "WITH " + _TO_PINGS.strip() + FEED_CTES.rstrip() + """,
+merged_pings AS (
+  SELECT cab_id, lat, lng, occ, ts FROM pings
+  UNION
+  SELECT cab_id, lat, lng, occ, ts FROM decoded WHERE NOT starts_with(cab_id, '_') AND NOT contains(cab_id, '/')
+),
+lagged AS (""" + _FROM_PINGS.replace("FROM pings WINDOW", "FROM merged_pings WINDOW") + "SELECT * FROM hourly\n"
+SERVE_MAP_CLUSTERS = _feed("""
+, placed AS (
+  SELECT *, radians(greatest(-85.05, least(85.05, lat))) AS a FROM stream_positions
+),
+zoomed AS (
+  SELECT cab_id, lat, lng, occ, z::INTEGER AS zoom,
+         ((floor(pow(2, z) * (lng + 180) / 360)::BIGINT % pow(2, z)::BIGINT) + pow(2, z)::BIGINT) % pow(2, z)::BIGINT AS x,
+         floor(pow(2, z) / 2 * (1 - ln(tan(a) + 1 / cos(a)) / pi()))::BIGINT AS y
+  FROM placed, range(25) AS r(z)
+),
+counted AS (
+  SELECT zoom, x, y, count(*) AS cab_count, count(*) FILTER (WHERE occ = 0) AS free_cabs,
+         list({name: cab_id, lat: lat, lng: lng, occ: occ} ORDER BY cab_id) AS cabs
+  FROM zoomed GROUP BY zoom, x, y
+)
+SELECT zoom, x::INTEGER AS tile_x, y::INTEGER AS tile_y, cab_count, free_cabs,
+       CASE WHEN cab_count <= 10 OR zoom = 24 THEN cabs END AS cabs
+FROM counted c
+WHERE zoom = 0 OR EXISTS (SELECT 1 FROM counted p WHERE p.zoom = c.zoom - 1 AND p.x = c.x // 2 AND p.y = c.y // 2 AND p.cab_count > 10)
+""")
+
 
 def oracle_statements() -> dict[str, str]:
     """Query name to DuckDB SQL, for every query that has a statement."""

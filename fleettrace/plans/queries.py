@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleettrace.functions import WEEKDAYS
 from fleettrace.operators import feed as feed_ops
 from fleettrace.operators import (cleaning, hotspots, idle, merging, nearby, positions, quality, reports, rollups, shifts,
-                                  trips)
+                                  tiles, trips)
 from fleettrace.operators.enrich import enrich_pings, facts_of, with_calendar
 from fleettrace.operators.ordering import with_position
 from fleettrace.operators.parse import parse_pings as parse_lines
@@ -353,6 +353,13 @@ def build_rollup_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batch.build_rollup_tables(store, _facts(spark, tables_dir))
 
 
+def export_rollup_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly, daily and monthly tables with each row's place in the text files they are exported to."""
+    store = _store(spark, "export_rollup_tables")
+    batch.build_rollup_tables(store, _facts(spark, tables_dir))
+    return batch.export_rollup_tables(store)
+
+
 def build_weekday_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the weekday stats serving table."""
     store = _store(spark, "build_weekday_stats")
@@ -574,6 +581,15 @@ def stream_map_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return position_stream.read_derived(store, "map_tiles", position_stream.MAP_TILES)
 
 
+def serve_map_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live map documents for every zoom level: crowded tiles give counts, the others list their cabs."""
+    store = _position_stream(spark, tables_dir, "serve_map_clusters", "event")
+    documents = tiles.cluster_documents(position_stream.read_positions(store))
+    # A document is found by the folder of its zoom, and within it by the sorted tile numbers.
+    store.write("map_clusters", documents.hint("rebalance", "zoom").sortWithinPartitions("zoom", "tile_x", "tile_y"), partition_by=["zoom"])
+    return store.read("map_clusters").select(*documents.columns)
+
+
 def stream_trip_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completed trips with start, end and distance, kept current from the feed stream."""
     run = new_run_dir(spark, "stream_trip_records")

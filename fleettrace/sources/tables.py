@@ -99,6 +99,26 @@ class TableStore:
         writer.save(path)
         return path
 
+    def write_bucketed(self, name: str, df: DataFrame, bucket_by: list[str], sort_by: list[str], partition_by=()) -> str:
+        """Write ``df`` as a new version whose files are dealt by ``bucket_by``, and declare it in Spark's catalog.
+
+        Joins, windows and aggregates of ``read_bucketed`` rows on these columns
+        need no shuffle. There are as many buckets as the session has shuffle
+        partitions.
+        """
+        path = f"{self.table_path(name)}/{version_name(self.next_number(name))}"
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        table = self.catalog_name(name)
+        _drop_external_table(self.spark, table)
+        (df.repartition(buckets, *bucket_by).write.format("parquet").option("path", path).partitionBy(*partition_by)
+         .bucketBy(buckets, *bucket_by).sortBy(*bucket_by, *sort_by).saveAsTable(table))
+        return path
+
+    def read_bucketed(self, name: str) -> DataFrame:
+        """The newest version of ``name``, with its buckets where this catalog knows them."""
+        table = self.catalog_name(name)
+        return self.spark.table(table) if self.spark.catalog.tableExists(table) else self.read(name)
+
     def remove_version(self, path: str) -> None:
         """Delete one version folder. Callers pass only versions they wrote in this run."""
         p, fs = _fs(self.spark, path)
@@ -135,6 +155,14 @@ class TableStore:
         return f"{name}_{zlib.crc32(self.root.encode()):08x}"
 
 
+def _drop_external_table(spark: SparkSession, name: str) -> None:
+    """Forget the external table ``name`` if there is one; its files stay."""
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists and is not an external table")
+        spark.sql(f"DROP TABLE {name}")
+
+
 def register_external_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
                             schema: StructType | None = None, options: dict | None = None) -> str:
     """Declare ``name`` as an external table over the files at ``path``.
@@ -142,10 +170,7 @@ def register_external_table(spark: SparkSession, name: str, path: str, fmt: str
     An earlier external table of the same name is replaced; being external, its
     files stay. Any other table or view of that name is an error.
     """
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table")
-        spark.sql(f"DROP TABLE {name}")
+    _drop_external_table(spark, name)
     kwargs = dict(options or {})
     if schema is not None:
         spark.catalog.createTable(name, path=path, source=fmt, schema=schema, **kwargs)

@@ -9,6 +9,7 @@ holding the separator are quoted, doubles are written in full precision.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleettrace.schemas import ENRICHED, ENRICHED_COLUMNS, SEGMENTS
 from fleettrace.sources.tables import TableStore, register_external_table
@@ -81,3 +82,13 @@ def write_text_feed(store: TableStore, lines: DataFrame, name: str = "ordered_fe
     """
     out = lines.coalesce(1) if single_file else lines
     return store.write(name, out, fmt="text")
+
+
+def write_ordered_text(store: TableStore, rows: DataFrame, name: str) -> str:
+    """Write rows that are already in order as comma-separated text, keeping it over all part files in name order."""
+    return store.write(name, rows, fmt="csv", options=ENRICHED_CSV_OPTIONS)
+
+
+def read_ordered_text(store: TableStore, name: str, schema: StructType) -> DataFrame:
+    """Rows of ``write_ordered_text`` with their columns taken by position."""
+    return store.read(name, fmt="csv", schema=schema, options=ENRICHED_CSV_OPTIONS)

@@ -1,5 +1,7 @@
 """The batch chain: restarts, repeated runs, strict mode, tables written alongside, far-off times."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from fleettrace.operators.parse import parse_pings
 from fleettrace.operators.segments import segments
 from fleettrace.plans import batch, queries
 from fleettrace.sources.tables import TableStore
+from fleettrace.sources.text_tables import read_ordered_text
+from fleettrace.sources.traces import read_trace_table
 from tests.compare import diff, rows_of_spark
 
 STEPS = ["prepare_trace_data", "build_master_table", "build_segments_table", "build_idle_tables", "build_trip_duration_table",
@@ -104,3 +108,24 @@ def test_a_managed_table_survives_registration(spark, data_root):
             register_external_table(spark, "enriched", "/nowhere")
     finally:
         spark.sql("DROP TABLE enriched")  # made by this test
+
+
+def test_exported_rollups_read_back_in_published_order(spark, data_root, scratch):
+    store = TableStore(spark, scratch)
+    facts = facts_of(enrich_pings(parse_pings(read_trace_table(spark, str(data_root / "odd" / "trace_lines.parquet"))), compact=True))
+    for _ in range(2):  # a second run replaces the texts of the first
+        batch.build_rollup_tables(store, facts)
+        exported = batch.export_rollup_tables(store)
+    for rollup, order in rollups.ROLLUP_ORDERS.items():
+        if rollup == "profile":
+            continue
+        table = store.read(rollup)
+        path = store.latest(f"{rollup}_text")
+        lines = [line for name in sorted(os.listdir(path)) if name.startswith("part-") for line in open(f"{path}/{name}", encoding="utf-8").read().splitlines()]
+        years = [line.split(",")[0] for line in lines]
+        rows = exported.where(F.col("rollup") == rollup).orderBy("position").collect()
+        assert [r.position for r in rows] == list(range(1, table.count() + 1)) and [str(r.year) for r in rows] == years
+        keys = [[r[c] for c in order] for r in rows]
+        assert keys == sorted(keys)
+        back = read_ordered_text(store, f"{rollup}_text", table.schema)
+        assert sorted(map(str, back.collect())) == sorted(map(str, table.collect()))

@@ -61,6 +61,13 @@ def test_expansion_in_chunks(spark, monkeypatch):
     assert sorted((r.distance_km, r.pickup) for r in a) == [(0.0, 0)] * 9 + [(0.5, 1)]
 
 
+def test_many_tasks_make_the_copies_of_one_ping(spark):
+    row = ("a", 1.0, 2.0, 1, 5, 40 * enrich.EXPAND_CHUNK + 3)
+    rows = enrich.expand_rows(spark.createDataFrame([row], "cab_id string, lat double, lng double, occ int, ts bigint, copies bigint"))
+    made = [r["count"] for r in rows.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    assert sum(made) == row[-1] and len(made) > 4 and max(made) < row[-1] / 3
+
+
 def _brute_trips(lines):
     by_cab = {}
     for path, line in lines:

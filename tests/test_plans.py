@@ -4,11 +4,13 @@ import re
 
 import pytest
 
-from fleettrace.plans import queries
+from fleettrace.operators.segments import segments
+from fleettrace.plans import batch, queries
+from fleettrace.sources.tables import TableStore
 
 BATCH_QUERIES = [n for n in dir(queries) if not n.startswith("_") and callable(getattr(queries, n))
                  and n not in {"profile_keys"} and getattr(getattr(queries, n), "__module__", "") == queries.__name__
-                 and not n.startswith(("stream_", "resume_", "available_cabs", "serve_position_report",
+                 and not n.startswith(("stream_", "resume_", "available_cabs", "export_rollup", "serve_map", "serve_position_report",
                                        "build_", "prepare_", "register_", "publish_", "run_", "quarantine_",
                                        "segments_text", "order_pings", "ordered_profile"))]
 
@@ -49,3 +51,16 @@ def test_the_archive_is_read_and_shuffled_once(spark, data_root, name):
     df.collect()
     final = _plan(df).split("Initial Plan")[0]
     assert len(re.findall(r"FileScan parquet", final)) == 1
+
+
+def test_segments_of_the_stored_facts_do_not_shuffle_pings(spark, data_root, scratch):
+    store = TableStore(spark, scratch)
+    batch.prepare_trace_data(store, queries._lines(spark, str(data_root / "sf0.001")))
+    batch.build_master_table(store)
+    df = segments(batch.stored_facts(store))
+    df.collect()
+    final = _plan(df).split("Initial Plan")[0]
+    assert "Bucketed: true" in final
+    # All that moves is the first time of each cab and hour.
+    moved = re.findall(r"Exchange hashpartitioning.*\n.*", final)
+    assert len(moved) == 1 and re.search(r"HashAggregate\(keys=\[cab_id#\d+, ts_bucket#\d+L\], functions=\[min\(ts", moved[0])
