@@ -8,7 +8,7 @@ core: the innermost section of the page that holds nearly all of their text.
 Every line of the core is returned, short ones too. If an article element
 encloses it, that is the whole text. Otherwise the text may go on in sections
 beside the core: the region then reaches as far as there are marked lines, or
-items of lists and tables that are more than links, and only menus are left out.
+paragraphs or items of lists and tables that are more than links, and only menus are left out.
 
 Parts that are never the article (menus, footers, forms, scripts, comments and
 the like) are recognised by their element, role or class and left out. A name
@@ -17,6 +17,7 @@ text is kept, whatever it is called.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Collection, Iterator
 from html.parser import HTMLParser
 
@@ -49,16 +50,19 @@ promo promotion related search share sharing sidebar signup social sponsor spons
 BESIDE = frozenset("""area articles bar block bottom box button buttons container entry form global header icons inner item items left
 link links list main mobile page post posts primary right secondary section site sticky title top widgets wp wrap wrapper""".split())
 PAGE_HEADERS = frozenset(["site-header", "page-header"])
+# Words of which a name like "header" or "top-header-wrap" consists. Such a part heads the page, or else the article.
+HEADER_WORDS = frozenset("area bar container global header inner main page site top wrap wrapper".split())
+INCOMPLETE = re.compile("<[a-zA-Z/!?]")
 WHOLE_PAGE = frozenset(["html", "body", "main", "article"])
 # Elements whose text is content unless it is a link, however short.
-ITEMS = frozenset("dd dt li td th".split())
+ITEMS = frozenset("dd dt li p td th".split())
 SPACES = re.compile(r"\s+")
 SMOOTHING = 2.0  # standard deviation of the Gaussian, in lines
 CORE_SHARE = 0.9  # of the marked text, what the core must hold
 
 
 def named_words(names: str) -> set[str]:
-    """The words of OTHER_PARTS in those of the space-separated ``names`` that name such a part as a whole."""
+    """The words of OTHER_PARTS in those of the space-separated ``names`` that name such a part as a whole, or "header"."""
     found = set()
     for name in names.lower().split():
         words = {w for w in re.split("[_-]+", name) if w and not w.isdigit()}
@@ -66,6 +70,8 @@ def named_words(names: str) -> set[str]:
             found.add("banner")
         elif words <= OTHER_PARTS | BESIDE:
             found |= words & OTHER_PARTS
+            if "header" in words and words <= HEADER_WORDS:
+                found.add("header")
     return found
 
 
@@ -78,9 +84,13 @@ class PageLines(HTMLParser):
         self.open: list[tuple[str, bool, int, bool, bool]] = []
         self.sections = [(-1, "")]  # the parent and element of each section
         self.named: dict[int, set[str]] = {}  # sections named as other parts, with the words that say so
+        self.headers: list[int] = []  # sections named as headers
+        self.places: dict[str, list[int]] = defaultdict(list)  # where each element stands in ``open``
+        self.enclosures: list[int] = []  # where the elements of SECTIONS do
+        self.endless = False  # whether a comment was found that never ends
         self.lines: list[tuple[str, int, int]] = []
         self.links: list[bool] = []  # for each line, whether most of it is links
-        self.items: list[bool] = []  # for each line, whether it stands in a list or table
+        self.items: list[bool] = []  # for each line, whether it stands in a paragraph, list or table
         self.text: list[str] = []
         self.linked = 0
         self.tags = 0
@@ -103,40 +113,56 @@ class PageLines(HTMLParser):
     def skipped(self) -> bool:
         return bool(self.open) and self.open[-1][1]
 
+    def close_from(self, place: int) -> None:
+        """Close the open elements from ``place`` on."""
+        for tag, *_ in self.open[place:]:
+            self.places[tag].pop()
+            if tag in SECTIONS:
+                self.enclosures.pop()
+        del self.open[place:]
+
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        end = -1 if self.endless else super().parse_comment(i, report)
+        self.endless = end < 0  # nor does any later one end then, so none is searched for it
+        return end
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.end_line()
             if tag != "br" and self.open and self.open[-1][0] in CLOSED_BY_BLOCK:
-                self.open.pop()
+                self.close_from(len(self.open) - 1)
         self.tags += 1
         if tag in VOID:
             return
         # The page's own header is not the article's: a header inside an article holds its title.
-        skip = self.skipped or tag in SKIPPED or (tag == "header" and not any(o[0] in ("article", "main") for o in self.open))
+        skip = self.skipped or tag in SKIPPED or (tag == "header" and not (self.places["article"] or self.places["main"]))
         words: set[str] = set()
         if not skip and tag not in WHOLE_PAGE:
             words = named_words(" ".join(value for name, value in attrs if name in ("class", "id", "role") and value))
             # A name inside a line of text is not worth a section of its own.
-            skip = any(name == "hidden" for name, _ in attrs) or bool(words) and tag not in BLOCKS
+            skip = any(name == "hidden" for name, _ in attrs) or bool(words - {"header"}) and tag not in BLOCKS
         section = self.section
         if (tag in SECTIONS or words) and not skip:
             self.sections.append((section, tag))
             section = len(self.sections) - 1
-            if words:
+            if words - {"header"}:
                 self.named[section] = words
+            elif words:
+                self.headers.append(section)
         linked, item = self.open[-1][3:] if self.open else (False, False)
+        self.places[tag].append(len(self.open))
+        if tag in SECTIONS:
+            self.enclosures.append(len(self.open))
         self.open.append((tag, skip, section, linked or tag == "a", item or tag in ITEMS))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_line()
         self.tags += 1
-        for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] == tag:
-                del self.open[k:]
-                return
-            if self.open[k][0] in SECTIONS and tag not in SECTIONS and tag not in SKIPPED:
-                return  # a stray end tag does not close what encloses it
+        place = self.places[tag][-1] if self.places[tag] else -1
+        # A stray end tag does not close what encloses it.
+        if place >= 0 and (tag in SECTIONS or tag in SKIPPED or not self.enclosures or place > self.enclosures[-1]):
+            self.close_from(place)
 
     def leave_out(self, sections: set[int]) -> None:
         """Remove the lines of ``sections``; their tags count for the next line, as those of skipped elements do."""
@@ -183,7 +209,9 @@ def threshold(ratios: np.ndarray) -> float:
 def main_text(html: str) -> str:
     """The text of the content region, lines joined by one space; empty when the page has none."""
     page = PageLines()
-    page.feed(html)
+    # After the last ">" no tag can end any more. What starts one there is not text either.
+    cut = INCOMPLETE.search(html, html.rfind(">") + 1)
+    page.feed(html[:cut.start()] if cut else html)
     page.close()
     page.end_line()
     if page.lines and page.named:
@@ -200,12 +228,14 @@ def main_text(html: str) -> str:
     for up in enclosing(page, core)[1:]:
         if page.sections[up][1] in ("article", "main"):
             return text_within(page, up)
-    if any(element in ("article", "main") for _, element in page.sections):
+    # Articles that are left out, such as readers' comments, say nothing about the rest.
+    if any(element in ("article", "main") and size for (_, element), size in zip(page.sections, held_by_section(page, sizes))):
         return text_within(page, core)
     links = np.array(page.links)
     held = held_by_section(page, (marked > 0) | np.array(page.items) & ~links)
     region = max(k for k in range(len(held)) if held[k] == held[0])
-    return text_within(page, region, menu_lines(page, core, np.where(links, sizes, 0), sizes))
+    without = menu_lines(page, core, np.where(links, sizes, 0), sizes) | header_lines(page, core)
+    return text_within(page, region, without) or text_within(page, region)
 
 
 def marked_text(page: PageLines) -> np.ndarray:
@@ -224,19 +254,33 @@ def other_parts(page: PageLines) -> set[int]:
     Readers' comments are prose too, and can be longer than the article, so
     they must hold all of it. An article element elsewhere confirms the name.
     """
-    held = held_by_section(page, marked_text(page))
-    articles = [k for k, (_, element) in enumerate(page.sections) if element in ("article", "main") and held[k]]
+    held, last = held_by_section(page, marked_text(page)), last_inside(page)
+    articles = np.array([element in ("article", "main") for _, element in page.sections]) & (held > 0)
+    before = np.concatenate([[0], np.cumsum(articles)])  # articles among the sections before each one
+    around = np.zeros(len(held), int)  # articles that enclose each section
+    for k in range(1, len(held)):
+        parent = page.sections[k][0]
+        around[k] = around[parent] + articles[parent]
     found: set[int] = set()
     for k, words in page.named.items():
         if k in found:
             continue
-        inside = within(page, k)
         most = held[k] == held[0] if words & COMMENTS else 2 * held[k] > held[0]
-        if not most or any(a not in inside and a not in enclosing(page, k) for a in articles):
-            found |= inside
+        elsewhere = before[-1] - (before[last[k] + 1] - before[k]) - around[k]
+        if not most or elsewhere:
+            found.update(range(k, last[k] + 1))
     return found
 
 
+def last_inside(page: PageLines) -> list[int]:
+    """For each section the last one inside it: those inside follow it without a gap."""
+    last = list(range(len(page.sections)))
+    for k in range(len(last) - 1, 0, -1):
+        parent = page.sections[k][0]
+        last[parent] = max(last[parent], last[k])
+    return last
+
+
 def held_by_section(page: PageLines, amounts: np.ndarray) -> np.ndarray:
     """The sum of the lines' ``amounts`` in each section, its inner sections included."""
     held = np.zeros(len(page.sections))
@@ -280,6 +324,16 @@ def menu_lines(page: PageLines, core: int, linked: np.ndarray, sizes: np.ndarray
     return found
 
 
+def header_lines(page: PageLines, core: int) -> set[int]:
+    """The lines of parts named as headers that head the page: outside the core, or directly in the body."""
+    inside, around, last = within(page, core), set(enclosing(page, core)), last_inside(page)
+    found: set[int] = set()
+    for k in page.headers:
+        if k not in found and k not in around and (k not in inside or page.sections[page.sections[k][0]][1] in ("", "body")):
+            found.update(range(k, last[k] + 1))
+    return {k for k, (_, _, section) in enumerate(page.lines) if section in found}
+
+
 def text_within(page: PageLines, region: int, without: Collection[int] = ()) -> str:
     inside = within(page, region)
     return " ".join(text for k, (text, _, section) in enumerate(page.lines) if section in inside and k not in without)

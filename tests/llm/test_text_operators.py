@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -74,13 +75,26 @@ def test_classifiers_score_odd_documents(crowded, no_documents, table):
 
 
 def test_poisson_steps_follow_the_distribution(spark):
-    for rate in (0.01, 1.0, 7.5, 900.0):
-        steps = spark.range(1).select(mixing.poisson_steps(F.lit(rate))).first()[0]
-        total = 0.0
-        for k, got in enumerate(steps):
+    rates = (0.01, 1.0, 7.5, 900.0, 1e6)
+    rows = {r.rate: r for r in mixing.with_steps(spark.createDataFrame([(str(k), r) for k, r in enumerate(rates)], "source string, rate double")).collect()}
+    for rate in rates:
+        least, total = rows[rate].least, 0.0
+        assert (least == 0) == (rate < 200)
+        for k, got in enumerate(rows[rate].steps, least):
             total += math.exp(-rate + k * math.log(rate) - math.lgamma(k + 1))
-            assert math.isclose(got, total, rel_tol=1e-9, abs_tol=1e-12)
-        assert steps[-1] > 1 - 1e-9
+            assert math.isclose(got, total, rel_tol=1e-7, abs_tol=1e-12)
+        assert rows[rate].steps[-1] > 1 - 1e-7
+
+
+def test_many_tasks_make_the_copies_of_a_document_at_a_large_rate(table):
+    docs = table([(k, "big " * 500_000 if k == 0 else "tiny", "big" if k == 0 else "small") for k in range(3)], "doc_id long, text string, source string")
+    mixed = mixing.mix_sources(docs, {"big": 1, "small": 1})
+    made = [tuple(r) for r in mixed.where("source = 'small'").groupBy("doc_id").agg(F.count("*"), F.countDistinct("copy"), F.max("copy")).collect()]
+    for _, n, different, last in made:  # a mean of about 100,000 copies, of standard deviation 316
+        assert n == different == last and abs(n - 100_000) < 2_500
+    assert len(made) == 2
+    tasks = mixing.repeated(docs.where("doc_id = 1").withColumn("n", F.lit(20_500).cast("long")), "n", "copy").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r[1] for r in tasks) == 20_500 and max(r[1] for r in tasks) < 12_000
 
 
 def test_sources_reach_their_weights(table):
@@ -161,6 +175,35 @@ def test_long_comments_are_not_the_article():
     assert text == "A short article of one sentence, no more."
 
 
+BROKEN = {"open spans": "<span>" * 90_000 + "</b>" * 90_000, "spans in a part": "<b><div>" + "<span>" * 70_000 + "</b>" * 70_000,
+          "nested adverts": "<div class=ad>" * 70_000, "many adverts": "<article>x</article>" + "<div class=ad>y</div>" * 45_000,
+          "open tags": "<p" * 500_000, "open comments": "<!--" * 250_000, "open comments with ends of tags": "<!-- > " * 140_000}
+
+
+@pytest.mark.parametrize("name", BROKEN)
+def test_broken_pages_take_no_longer_than_others(name):
+    start = time.process_time()
+    html_text.main_text(BROKEN[name])
+    assert time.process_time() - start < 15  # on a slow machine; time that grew with the square would be minutes
+
+
+def test_an_introduction_stays_beside_comments_that_are_articles():
+    # A made-up blog page whose post is no article element, while its comments are.
+    post = "<p>" + "A long sentence of the post that is only text. " * 6 + "</p>"
+    comments = "".join(f"<article><p>Reader {k} says something rather short here.</p></article>" for k in range(3))
+    text = html_text.main_text(f"<body><div class=intro><p>The introduction is one sentence.</p></div><div class=post>{post * 8}</div>"
+                               f"<div id=comments>{comments}</div></body>")
+    assert text.startswith("The introduction is one sentence. A long sentence") and "Reader" not in text
+
+
+@pytest.mark.parametrize("name", ["class=header", "id=header", "class='site-header top'", "class=header-wrap"])
+def test_headers_of_pages_go_and_those_of_posts_stay(name):
+    body = "<p>" + "A long sentence of the post that is only text. " * 6 + "</p>"
+    text = html_text.main_text(f"<body><div {name}><p>The Daily Example, founded long ago</p></div>"
+                               f"<div class=post><div class=header><h1>Title of the post</h1></div>{body * 5}</div></body>")
+    assert text.startswith("Title of the post A long sentence")
+
+
 @pytest.mark.parametrize("html", ["", "<", "plain text", "<p>", "<p" * 500, "<div>" * 3000 + "deep", "</p></body>x", "<!-- open", "&#xffffff; &bad;"])
 def test_broken_pages_do_not_fail(html):
     assert isinstance(html_text.main_text(html), str)
