@@ -37,7 +37,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat documents so that sources have their target weights, in random order."""
-    return mix_sources(docs).select(*docs.columns)
+    return mix_sources(docs, copy_column="__copy").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
