@@ -6,8 +6,10 @@ the sum of its best possible terms bounds every score in a block. The blocks
 of a range are visited from the highest bound down, scored from the vectors
 stored in the block, and skipped once the bound is below the query's kth score.
 
-Queries are cut into groups. Each meets each range once, as one row of packed
-numbers, so a pair of them is a unit of work of fixed size.
+Queries are packed in groups and sent to all tasks in rounds of bounded size, so
+what is broadcast at a time does not grow with the data. A task keeps the kth
+score of each query of the round from one range to the next, and skips the
+blocks of later ranges that cannot reach it.
 """
 
 from collections.abc import Iterator
@@ -20,6 +22,9 @@ from pyspark.sql import functions as F
 from fleettrace.llm.tables import ROW, numbered, stored
 
 BLOCK, RANGE, QUERIES = 512, 32_768, 1024
+# Bytes of packed queries that a round broadcasts. One group more may come in, as groups stay whole.
+ROUND_BYTES = 32 << 20
+LOWEST = np.iinfo(np.int64).min
 NO_ID = np.iinfo(np.int64).max
 PACKED = "part long, ids binary, rows binary, values binary, width int"
 
@@ -74,9 +79,14 @@ class Range:
         self.blocks = [slice(k, k + BLOCK) for k in range(0, len(order), BLOCK)]
         self.most = np.stack([self.values[b].max(0) for b in self.blocks])
         self.least = np.stack([self.values[b].min(0) for b in self.blocks])
+        self.scored = 0  # pairs of a query and a block that were scored
 
-    def top(self, queries: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The k best (query, vector, score) of each query, leaving out its own row."""
+    def top(self, queries: np.ndarray, own: np.ndarray, k: int, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The best (query, vector, score) of each query, up to k, leaving out its own row.
+
+        ``known`` is each query's kth score so far. Vectors below it may be left
+        out, and it is raised to the kth score found here.
+        """
         # Floats multiply fast and are exact as long as no sum can pass 2^53.
         largest = float(np.abs(queries).max(initial=0)) * float(np.abs(self.values).max(initial=0))
         kind = np.float64 if largest * max(1, queries.shape[1]) < 2 ** 53 else np.int64
@@ -84,22 +94,24 @@ class Range:
         up, down = np.maximum(q, 0), np.minimum(q, 0)
         bounds = up @ self.most.T.astype(kind) + down @ self.least.T.astype(kind)
         order = np.argsort(-bounds, axis=1)
-        best = np.full((len(q), k), np.iinfo(np.int64).min)
+        best = np.full((len(q), k), LOWEST)
         found = np.full((len(q), k), -1)
         every = np.arange(len(q))
         for visit in range(len(self.blocks)):
             block_of = order[:, visit]
-            open_ = (bounds[every, block_of] >= best[:, -1]) | (found[:, -1] < 0)
+            bound = bounds[every, block_of]
+            open_ = (bound >= known) & ((bound >= best[:, -1]) | (found[:, -1] < 0))
             if not open_.any():
                 break
             for b in np.unique(block_of[open_]):
                 who = np.flatnonzero(open_ & (block_of == b))
                 block = self.blocks[b]
+                self.scored += len(who)
                 scores = (q[who] @ values[block].T).astype(np.int64)
                 at = np.broadcast_to(np.arange(block.start, block.start + scores.shape[1]), scores.shape)
                 at = np.where(self.rows[at] == own[who, None], -1, at)
                 scores, at = np.concatenate([best[who], scores], 1), np.concatenate([found[who], at], 1)
-                scores = np.where(at < 0, np.iinfo(np.int64).min, scores)
+                scores = np.where(at < 0, LOWEST, scores)
                 # Only what reaches the kth score can stay; ties at that score go by id.
                 kth = np.partition(scores, -k, axis=1)[:, -k]
                 row, column = np.nonzero((scores >= kth[:, None]) & (at >= 0))
@@ -108,9 +120,10 @@ class Range:
                 row, s, a = row[rank_order], s[rank_order], a[rank_order]
                 place = np.arange(len(row)) - np.searchsorted(row, row)
                 keep = place < k
-                best[who], found[who] = np.iinfo(np.int64).min, -1
+                best[who], found[who] = LOWEST, -1
                 best[who[row[keep]], place[keep]] = s[keep]
                 found[who[row[keep]], place[keep]] = a[keep]
+        np.maximum(known, np.where(found[:, -1] >= 0, best[:, -1], LOWEST), out=known)
         row, column = np.nonzero(found >= 0)
         return row, found[row, column], best[row, column]
 
@@ -141,31 +154,39 @@ def search(vectors: DataFrame, is_query: Column, k: int, scale: int = 256, id_co
     index = stored(_packed(usable.drop("asks"), RANGE), "vector-ranges")
     asked = stored(_packed(usable.where("asks").drop("asks"), QUERIES), "vector-queries")
 
-    # Every group of queries is sent to every share of the ranges.
-    shares = max(1, min(index.count(), usable.sparkSession.sparkContext.defaultParallelism * 4))
-    sent = asked.select(*[F.col(c).alias(f"query_{c}") for c in asked.columns],
-                        F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"))
-    ranges = index.withColumn("share", F.pmod(F.xxhash64("part"), F.lit(shares)).cast("int"))
-
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: tuple[int | None, Range | None] = (None, None)
+        known: dict[int, np.ndarray] = {}
         for batch in batches:
             for r in batch.to_pylist():
-                if held[0] != r["part"]:
-                    ids, rows = (np.frombuffer(r[c], np.int64) for c in ("ids", "rows"))
-                    held = r["part"], Range(ids, rows, np.frombuffer(r["values"], np.int64).reshape(len(ids), r["width"]))
-                ids, rows = (np.frombuffer(r[c], np.int64) for c in ("query_ids", "query_rows"))
-                queries = np.frombuffer(r["query_values"], np.int64).reshape(len(ids), r["query_width"])
-                width = held[1].values.shape[1]
-                queries = np.pad(queries, ((0, 0), (0, max(0, width - queries.shape[1]))))[:, :width]
-                query, at, scores = held[1].top(queries, rows, k)
-                found = held[1].ids[at]
-                yield pa.RecordBatch.from_pydict({
-                    "query_row": rows[query], "query_id": ids[query], "found_row": held[1].rows[at],
-                    "found_id": pa.array(found, mask=found == NO_ID), "score": scores})
-
-    pairs = ranges.join(sent, "share").drop("share")
-    scored = pairs.mapInArrow(score, "query_row long, query_id long, found_row long, found_id long, score long")
+                ids, rows = (np.frombuffer(r[c], np.int64) for c in ("ids", "rows"))
+                held = Range(ids, rows, np.frombuffer(r["values"], np.int64).reshape(len(ids), r["width"]))
+                for group in r["queries"]:
+                    ids, rows = (np.frombuffer(group[c], np.int64) for c in ("ids", "rows"))
+                    queries = np.frombuffer(group["values"], np.int64).reshape(len(ids), group["width"])
+                    width = held.values.shape[1]
+                    queries = np.pad(queries, ((0, 0), (0, max(0, width - queries.shape[1]))))[:, :width]
+                    query, at, scores = held.top(queries, rows, k, known.setdefault(group["part"], np.full(len(ids), LOWEST)))
+                    found = held.ids[at]
+                    yield pa.RecordBatch.from_pydict({
+                        "query_row": rows[query], "query_id": ids[query], "found_row": held.rows[at],
+                        "found_id": pa.array(found, mask=found == NO_ID), "score": scores})
+
+    # The groups' sizes, one row for each group, decide in which round it goes.
+    before = F.sum("bytes").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    rounds = stored(asked.select("part", F.length("values").cast("long").alias("bytes")).select(
+        "part", F.floor(F.coalesce(before, F.lit(0)) / ROUND_BYTES).alias("round")), "vector-rounds")
+    results = []
+    for r in range((rounds.agg(F.max("round")).first()[0] or 0) + 1):
+        sent = asked.join(rounds.where(F.col("round") == r), "part").agg(F.collect_list(F.struct(*asked.columns)).alias("queries"))
+        results.append(stored(_best(index.crossJoin(F.broadcast(sent)).mapInArrow(
+            score, "query_row long, query_id long, found_row long, found_id long, score long"), k), "vector-matches"))
+    found = results[0]
+    for more in results[1:]:
+        found = found.unionByName(more)
+    return found.select("query_id", "rank", F.col("found_id").alias(id_column), "score")
+
+
+def _best(scored: DataFrame, k: int) -> DataFrame:
+    """The k best matches of each query row, with their ``rank``."""
     order = Window.partitionBy("query_row").orderBy(F.desc("score"), F.asc_nulls_last("found_id"), "found_row")
-    return (scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", F.col("found_id").alias(id_column), "score"))
+    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -172,6 +172,34 @@ def test_search_finds_the_exact_top(table, monkeypatch):
     assert Counter(tuple(r) for r in got.collect()) == brute_nearest(rows, 5)
 
 
+def test_later_ranges_skip_what_cannot_reach_the_kth_score(monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK", 16)
+    draw = np.random.default_rng(4)
+    queries, own = draw.integers(0, 9, (20, 8)), np.full(20, -1)
+    values = np.concatenate([draw.integers(0, 9, (300, 8)) * 9, draw.integers(0, 9, (300, 8))])  # the second half scores lower
+    ids = np.arange(600)
+    first, alone, later = (vector_search.Range(ids[s], ids[s], values[s]) for s in (slice(0, 300), slice(300, 600), slice(300, 600)))
+    known = np.full(20, vector_search.LOWEST)
+    query, at, scores = first.top(queries, own, 5, known)
+    alone.top(queries, own, 5, np.full(20, vector_search.LOWEST))
+    later.top(queries, own, 5, known)
+    assert later.scored < alone.scored / 4
+    best = -np.sort(-(queries @ values.T), axis=1)[:, :5]
+    assert (known == best[:, -1]).all() and all(sorted(scores[query == k], reverse=True) == best[k].tolist() for k in range(20))
+
+
+def test_queries_go_in_rounds_of_bounded_size(table, monkeypatch):
+    draw = random.Random(5)
+    rows = [(k, [draw.choice([-1.0, 0.5, 2.0]) for _ in range(4)]) for k in range(600)]
+    vectors = table(rows, "vec_id long, embedding array<double>")
+    search = lambda: sorted(map(tuple, vector_search.search(vectors, F.col("vec_id") % 5 == 0, 3).collect()))
+    whole, labels, store = search(), [], vector_search.stored
+    monkeypatch.setattr(vector_search, "QUERIES", 16)
+    monkeypatch.setattr(vector_search, "ROUND_BYTES", 1024)
+    monkeypatch.setattr(vector_search, "stored", lambda df, label: labels.append(label) or store(df, label))
+    assert search() == whole and labels.count("vector-matches") >= 3
+
+
 def test_search_over_few_or_no_vectors(table):
     is_query = F.col("vec_id") % 50 == 0
     kind = "vec_id long, embedding array<float>"
