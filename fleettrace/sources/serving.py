@@ -5,6 +5,10 @@ rows of their keys and keeps every other key, as puts into a key-value store
 do. Each publish writes the merged table as a new version (see
 ``TableStore``), so readers never see half a publish and publishing the same
 rows again yields the same table.
+
+The rows are written in key order, and with a Parquet bloom filter on each key
+column. A lookup therefore reads only the row groups whose range holds a wanted
+key, and none of those for a key that the table lacks.
 """
 
 from collections.abc import Sequence
@@ -21,6 +25,12 @@ def upsert(current: DataFrame, new_rows: DataFrame, key: Sequence[str]) -> DataF
     return kept.unionByName(new_rows.select(*current.columns))
 
 
+def write_indexed(store: TableStore, name: str, rows: DataFrame, key: Sequence[str], options: dict | None = None) -> str:
+    """Write ``rows`` as a new version of ``name`` that is quick to search by ``key``."""
+    filters = {f"parquet.bloom.filter.enabled#{k}": "true" for k in key}
+    return store.write(name, rows.orderBy(*key), options=filters | (options or {}))
+
+
 def publish(store: TableStore, name: str, new_rows: DataFrame, key: Sequence[str],
             initial: DataFrame | None = None) -> DataFrame:
     """Upsert ``new_rows`` into serving table ``name`` and return the new version.
@@ -35,7 +45,7 @@ def publish(store: TableStore, name: str, new_rows: DataFrame, key: Sequence[str
         current = initial
     else:
         current = new_rows.limit(0)
-    store.write(name, upsert(current, new_rows, key))
+    write_indexed(store, name, upsert(current, new_rows, key), key)
     return store.read(name)
 
 

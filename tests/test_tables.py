@@ -1,9 +1,12 @@
 """Versioned tables, text round trips, external tables and keyed serving upserts."""
 
 import csv
+import hashlib
 import io
 import os
 
+from pyspark.sql import functions as F
+
 from fleettrace.operators.enrich import enrich_pings
 from fleettrace.operators.parse import parse_pings
 from fleettrace.operators.segments import segments
@@ -83,3 +86,22 @@ def test_lookup_is_exact(spark, scratch):
     assert [r.v for r in got] == [1]
     plan = serving.lookup(spark, f"{scratch}/served", "row_key", ["a", "b"])._jdf.queryExecution().executedPlan().toString()
     assert "In(row_key" in plan
+
+
+def _rows_scanned(df) -> int:
+    """Rows that the scan of a collected query gave out, before its filter."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan()
+    if plan.getClass().getSimpleName() == "AdaptiveSparkPlanExec":
+        plan = plan.executedPlan()
+    return plan.collectLeaves().apply(0).metrics().apply("numOutputRows").value()
+
+
+def test_a_lookup_reads_few_row_groups(spark, scratch):
+    store = TableStore(spark, scratch)
+    rows = spark.range(200_000).select(F.sha2(F.col("id").cast("string"), 256).alias("row_key"), "id")
+    path = serving.write_indexed(store, "served", rows, ["row_key"], {"parquet.block.size": "262144"})
+    wanted, absent = (hashlib.sha256(text).hexdigest() for text in (b"77", b"no such key"))
+    found = serving.lookup(spark, path, "row_key", [wanted])
+    assert _rows_scanned(found) < 20_000 and [r.id for r in found.collect()] == [77]
+    assert _rows_scanned(serving.lookup(spark, path, "row_key", [absent])) == 0
