@@ -19,8 +19,8 @@ from fleettrace.llm.quality import fit_quality, score_quality
 from fleettrace.llm.reply_trees import format_replies, linked_turns, loss_text, parse_turns
 from fleettrace.llm.sharding import assign_shards
 from fleettrace.llm.simhash import near_duplicates
-from fleettrace.llm.tables import read_table, text_of
-from fleettrace.llm.token_counts import count_tokens
+from fleettrace.llm.tables import read_table, stored, text_of
+from fleettrace.llm.token_counts import count_prefixes, fit_tokens
 from fleettrace.llm.toxicity import fit_toxicity, score_toxicity
 from fleettrace.llm.vector_search import search
 
@@ -54,7 +54,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact token counts of every document, and how much of it fits in 4096 tokens."""
-    return count_tokens(read_table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"), TOKEN_LIMIT)
+    counted = count_prefixes(read_table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    return fit_tokens(stored(counted, "prefix-counts"), TOKEN_LIMIT)
 
 
 def pack_training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

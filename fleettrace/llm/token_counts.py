@@ -7,15 +7,18 @@ the piece that ends there and may follow the last token of the prefix before
 it. Two tokens may follow each other when encoding their joined text gives
 back the same two tokens.
 
-No piece continues across a word start, so the table of a text is the running
-sum of its words' tables, and a word's table is computed once and reused.
+No piece continues across a word start, so a word's counts are found once and
+reused. They are kept as steps, the change of the count with each character,
+so the steps of a text are those of its words in a row. ``count_prefixes``
+stores them; ``fit_tokens`` answers questions about limits from them alone.
 """
 
 import re
-from bisect import bisect_left
+from array import array
 from collections.abc import Iterator
-from itertools import accumulate
+from operator import sub
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +27,8 @@ from fleettrace.llm.tables import text_of
 
 SPACE = "▁"  # how SentencePiece writes a space
 UNKNOWN = -1
-# Words kept per task, and the longest word worth keeping.
-MAX_WORDS, MAX_WORD_CHARS = 500_000, 100
+# Words and pairs of pieces kept per task, and the longest word worth keeping.
+MAX_WORDS, MAX_PAIRS, MAX_WORD_CHARS = 500_000, 1_000_000, 100
 
 
 class PrefixCounter:
@@ -42,41 +45,74 @@ class PrefixCounter:
         if any(SPACE in p.lstrip(SPACE) for p in self.pieces.values()):
             raise ValueError("the vocabulary has pieces that run on into the next word")
         self.rank = {p: (-self.model.get_score(i), i) for i, p in self.pieces.items()}
+        self.follows: dict[int, dict[int, bool]] = {i: {} for i in self.pieces}  # by piece and the token before it
+        self.pairs = 0
         self.ending = ahocorasick.Automaton()
         for i, p in self.pieces.items():
-            self.ending.add_word(p, (len(p), i))
+            self.ending.add_word(p, (len(p), i, self.follows[i]))
         self.ending.make_automaton()
-        self.follows: dict[tuple[int, int], bool] = {}
+        self.halves: dict[str, list[str]] = {}
         self.words: dict[str, bytes | list[int]] = {}
 
-    def _merged(self, text: str) -> list[str]:
-        """The pieces of a short text, merging the best-ranked neighbours first."""
+    def _merged(self, text: str, enough: int = 1) -> list[str]:
+        """The pieces of a short text, merging the best-ranked neighbours first, until ``enough`` are left."""
         parts = list(text)
         while True:
             best = min(((self.rank[a + b][0], k) for k, (a, b) in enumerate(zip(parts, parts[1:]))
                         if a + b in self.rank), default=None)
-            if best is None:
+            if best is None or len(parts) <= enough:
                 return parts
             k = best[1]
             parts[k:k + 2] = [parts[k] + parts[k + 1]]
 
+    def _halves(self, piece: str) -> list[str]:
+        """What the last merge that makes ``piece`` joins; more or fewer than two parts if no merge does."""
+        known = self.halves.get(piece)
+        if known is None:
+            known = self.halves[piece] = self._merged(piece, 2)
+        return known
+
+    def _stay_apart(self, left: str, right: str) -> bool:
+        """Whether two pieces, written one after the other, are encoded as these two.
+
+        Merges go from the best score to the worst, and from left to right among
+        equals. So the merges next to the border are undone from last to first,
+        and none of the parts that meet there may join before they are used up.
+        """
+        rank, end, tie = self.rank, None, False
+        while True:
+            joined = rank.get(left + right)
+            if joined and (end is None or joined[0] < end or tie and joined[0] == end):
+                return False
+            if len(left) == len(right) == 1:
+                return True
+            tie = len(left) == 1 or len(right) > 1 and rank[right][0] >= rank[left][0]
+            whole = right if tie else left
+            parts = self._halves(whole)
+            if len(parts) != 2:
+                return False
+            end = rank[whole][0]
+            left, right = (left, parts[0]) if tie else (parts[1], right)
+
     def _may_follow(self, before: int, piece: int) -> bool:
         """Whether ``piece`` stays whole after the token ``before`` (UNKNOWN: a character without a piece)."""
-        key = (before, piece)
-        known = self.follows.get(key)
-        if known is None:
-            left = [] if before == UNKNOWN else [self.pieces[before]]
-            known = self._merged("".join(left) + self.pieces[piece]) == [*left, self.pieces[piece]]
-            if len(self.follows) >= MAX_WORDS:
-                self.follows.clear()
-            self.follows[key] = known
+        right = self.pieces[piece]
+        if before == UNKNOWN:
+            known = len(right) == 1 or len(self._halves(right)) == 2
+        else:
+            known = self._stay_apart(self.pieces[before], right)
+        if self.pairs >= MAX_PAIRS:
+            for pairs in self.follows.values():
+                pairs.clear()
+            self.pairs = 0
+        self.follows[piece][before] = known
+        self.pairs += 1
         return known
 
     def _word_table(self, word: str) -> list[int]:
         """Counts after each character of a word, which starts with its space mark."""
         counts, last, done = [0], [UNKNOWN], 0
-        follows = self.follows
-        for end, (size, piece) in self.ending.iter(word):
+        for end, (size, piece, follows) in self.ending.iter(word):
             if end < done:  # the last token at this position is known
                 continue
             while done < end:  # characters that no piece ends with are written as bytes
@@ -84,7 +120,7 @@ class PrefixCounter:
                 last.append(UNKNOWN)
                 done += 1
             before = last[end + 1 - size]
-            fits = follows.get((before, piece))
+            fits = follows.get(before)
             if fits if fits is not None else self._may_follow(before, piece):
                 counts.append(counts[end + 1 - size] + 1)
                 last.append(piece)
@@ -94,59 +130,64 @@ class PrefixCounter:
         return counts[1:]
 
     def word(self, rest: str) -> bytes | list[int]:
-        """The table of the word whose text after its first space mark is ``rest``."""
-        table = self._word_table(SPACE + rest)
-        if len(rest) <= MAX_WORD_CHARS and table[-1] < 256:
+        """The steps of the word whose text after its first space mark is ``rest``."""
+        counts = self._word_table(SPACE + rest)
+        changes = [counts[0], *map(sub, counts[1:], counts)]
+        try:
+            steps = array("b", changes).tobytes()
+        except OverflowError:
+            steps = changes
+        if len(rest) <= MAX_WORD_CHARS:
             if len(self.words) >= MAX_WORDS:
                 self.words.clear()
-            table = self.words[rest] = bytes(table)
-        return table
+            self.words[rest] = steps
+        return steps
 
-    def tables(self, text: str) -> list[bytes | list[int]]:
-        """The tables of the words of ``text``, in order; none for the empty text."""
+    def steps(self, text: str) -> bytes:
+        """How the token count changes with each character of the text.
+
+        One signed byte a character, or four in a text where a change does not fit in one.
+        """
         marked = self.model.normalize(text)
         if not marked:
-            return []
+            return b""
         if SPACE + SPACE in marked:
             rests = [w[1:] for w in re.findall(f"{SPACE}+[^{SPACE}]*", marked)]
         else:
             rests = marked[1:].split(SPACE)
         known, word = self.words.get, self.word
-        return [known(rest) or word(rest) for rest in rests]
-
-    def prefix_counts(self, text: str) -> list[int]:
-        """Token counts of every prefix of the text, from the empty one to the whole."""
-        counts, total = [0], 0
-        for k, table in enumerate(self.tables(text)):
-            counts += [total + c for c in (table if k else table[1:])]
-            total += table[-1]
-        return counts
-
-    def measure(self, text: str, limit: int) -> tuple[int, int]:
-        """Token count of the text, and the characters of its longest prefix of at most ``limit`` tokens."""
-        tables = self.tables(text)
-        ends = list(accumulate(t[-1] for t in tables))
-        total = ends[-1] if ends else 0
-        if total <= limit:
-            return total, len(text)
-        k = bisect_left(ends, limit)  # every word before this one fits with a token to spare
-        before = ends[k - 1] if k else 0
-        inside = max((i + 1 for i, c in enumerate(tables[k]) if before + c <= limit), default=0)
-        if before + tables[k][-1] == limit:  # the word fits whole, and nothing after it does
-            inside = len(tables[k])
-        return total, max(0, sum(map(len, tables[:k])) + inside - 1)
-
-
-def count_tokens(docs: DataFrame, model_path: str, limit: int, id_column: str = "doc_id",
-                 text_column: str = "text", keep_counts: bool = False) -> DataFrame:
-    """Exact token counts of whole texts, with the answer to "how much fits in ``limit`` tokens?".
-
-    Returns the id, ``n_bytes`` (UTF-8), ``n_tokens``, ``over_limit`` and
-    ``fits_chars``: the characters of the longest prefix of at most ``limit``
-    tokens. With ``keep_counts`` it also returns ``prefix_tokens``, the count
-    at every prefix, so later questions need no tokenizer. Null texts count as
-    empty and have 0 tokens; repeated rows are each counted; other columns of
-    ``docs`` are not read. ``model_path`` is read where the job is started.
+        words = [known(rest) or word(rest) for rest in rests]
+        # The first space mark is not a character of the text, so its step joins the next one.
+        try:
+            joined = b"".join(words)
+            return bytes([joined[0] + joined[1] & 255]) + joined[2:]
+        except TypeError:  # a word has a wide step
+            wide = np.concatenate([np.frombuffer(w, np.int8) if type(w) is bytes else w for w in words]).astype(np.int32)
+            wide[1] += wide[0]
+            return wide[1:].tobytes()
+
+
+def counts_from(steps: bytes, n_chars: int) -> np.ndarray:
+    """The token count of every prefix, from the first character to the whole text."""
+    return np.cumsum(np.frombuffer(steps, np.int8 if len(steps) == n_chars else np.int32), dtype=np.int64)
+
+
+def longest_within(counts: np.ndarray, limit: int) -> int:
+    """Characters of the longest prefix of at most ``limit`` tokens."""
+    if not len(counts) or counts[-1] <= limit:
+        return len(counts)
+    # A further character can lower the count, so the last prefix that fits is sought, not the first that does not.
+    return len(counts) - int(np.argmax(counts[::-1] <= limit)) if counts.min() <= limit else 0
+
+
+def count_prefixes(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The exact token count at every prefix of every whole text.
+
+    Returns the id, ``n_bytes`` (UTF-8), ``n_chars`` and ``prefix_steps``, the
+    change of the count with each character (see ``counts_from``). Store it, and
+    later questions need no tokenizer. Null texts count as empty and have no
+    steps; repeated rows are each counted; other columns of ``docs`` are not
+    read. ``model_path`` is read where the job is started.
     """
     with open(model_path, "rb") as f:
         model = docs.sparkSession.sparkContext.broadcast(f.read())
@@ -154,21 +195,31 @@ def count_tokens(docs: DataFrame, model_path: str, limit: int, id_column: str =
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = PrefixCounter(model.value)
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            measured = [counter.measure(t, limit) for t in texts]
-            columns = [batch.column(0), pa.array([m[0] for m in measured], pa.int64()),
-                       pa.array([m[1] for m in measured], pa.int64())]
-            if keep_counts:
-                columns.append(pa.array([counter.prefix_counts(t) for t in texts], pa.list_(pa.int32())))
-            columns.append(batch.column(2))
-            yield pa.RecordBatch.from_arrays(columns, names)
+            steps = pa.array(map(counter.steps, batch.column(3).to_pylist()), pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], steps], ["id", "n_bytes", "n_chars", "prefix_steps"])
 
     kind = docs.schema[id_column].dataType.simpleString()
-    names = ["id", "n_tokens", "fits_chars", *(["prefix_tokens"] if keep_counts else []), "n_bytes"]
-    schema = f"id {kind}, n_tokens long, fits_chars long, {'prefix_tokens array<int>, ' if keep_counts else ''}n_bytes long"
     text = text_of(text_column)
-    counted = docs.select(F.col(id_column).alias("id"), text.alias("text"),
-                          F.octet_length(text).cast("long").alias("n_bytes")).mapInArrow(count, schema)
-    return counted.select(F.col("id").alias(id_column), "n_bytes", "n_tokens",
-                          (F.col("n_tokens") > limit).alias("over_limit"), "fits_chars",
-                          *(["prefix_tokens"] if keep_counts else []))
+    return docs.select(F.col(id_column).alias("id"), F.octet_length(text).cast("long").alias("n_bytes"),
+                       F.length(text).cast("long").alias("n_chars"), text.alias("text")).mapInArrow(
+        count, f"id {kind}, n_bytes long, n_chars long, prefix_steps binary").withColumnRenamed("id", id_column)
+
+
+def fit_tokens(counted: DataFrame, limit: int, id_column: str = "doc_id") -> DataFrame:
+    """Whether each text of a ``count_prefixes`` table fits in ``limit`` tokens, and how much of it does.
+
+    Returns the id, ``n_bytes``, ``n_tokens``, ``over_limit`` and ``fits_chars``,
+    the characters of the longest prefix of at most ``limit`` tokens.
+    """
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = [counts_from(s.as_buffer(), n.as_py()) for s, n in zip(batch.column(3), batch.column(2))]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], pa.array([int(c[-1]) if len(c) else 0 for c in counts], pa.int64()),
+                 pa.array([longest_within(c, limit) for c in counts], pa.int64())], ["id", "n_bytes", "n_tokens", "fits_chars"])
+
+    kind = counted.schema[id_column].dataType.simpleString()
+    fitted = counted.select(F.col(id_column).alias("id"), "n_bytes", "n_chars", "prefix_steps").mapInArrow(
+        fit, f"id {kind}, n_bytes long, n_tokens long, fits_chars long")
+    return fitted.select(F.col("id").alias(id_column), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"), "fits_chars")

@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleettrace.llm.crf import LIMIT, Adam, fit_sigmoid, label_pairs, marginals
-from fleettrace.llm.labels import labelled_sample
+from fleettrace.llm.labels import sample_by_label
 from fleettrace.llm.tables import text_of
 
-SAMPLE_ROWS = 4500  # most labelled documents to fit on
+SAMPLE_ROWS = 6000  # most labelled documents to fit on, half of them for each label
 MIN_DOCS = 3  # documents that a feature must occur in
 BEGINNINGS = (4, 5, 6)
 ROUNDS, RATE, RIDGE = 30, 0.3, 1e-6
@@ -136,8 +136,11 @@ def without_versions(tokens: list[np.ndarray], labels: np.ndarray) -> np.ndarray
     return np.unique(np.stack([np.array(smallest), labels]), axis=1, return_index=True)[1]
 
 
-def fit(texts: list[str], labels: np.ndarray) -> ToxicityModel:
-    """Fit to documents labelled 1 (toxic) or 0. With one class only, every score is the same."""
+def fit(texts: list[str], labels: np.ndarray, stands_for: np.ndarray | None = None) -> ToxicityModel:
+    """Fit to documents labelled 1 (toxic) or 0. With one class only, every score is the same.
+
+    ``stands_for`` the documents say how many each stands for, if not one; scores follow from these.
+    """
     if not 0 < labels.sum() < len(labels):
         return ToxicityModel(bias=-LIMIT, slope=0.0, offset=LIMIT if labels.sum() else -LIMIT)
     vocabulary: dict[str, int] = defaultdict(lambda: len(vocabulary))
@@ -187,15 +190,20 @@ def fit(texts: list[str], labels: np.ndarray) -> ToxicityModel:
         steps[2].step((observed - expected) / total - RIDGE * transitions)
     emission = bias[0] + np.bincount(pairs[:, 0], weights[pairs[:, 1]], minlength=n_words)
     toxic, _ = marginals(emission[token], lengths, transitions)
-    slope, offset = fit_sigmoid(document_odds(toxic, doc_of, len(tokens)), labels)
+    slope, offset = fit_sigmoid(document_odds(toxic, doc_of, len(tokens)), labels,
+                                None if stands_for is None else stands_for[chosen])
     kept = {f: float(weights[i]) for f, i in feature_ids.items() if common[i] and abs(weights[i]) > 1e-3}
     return ToxicityModel(kept, float(bias[0]), transitions, slope, offset)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
-    """Fit to up to ``sample_rows`` documents that ``labels`` (doc_id, toxic) marks as toxic (1) or not (0)."""
-    sample = labelled_sample(docs, labels, "toxic", sample_rows).orderBy("id").collect()
-    return fit([r["text"] for r in sample], np.array([r["label"] for r in sample], int))
+    """Fit to up to ``sample_rows`` documents that ``labels`` (doc_id, toxic) marks as toxic (1) or not (0).
+
+    Toxic documents are rare, so half of the sample is kept for them.
+    """
+    sample = sample_by_label(docs, labels, "toxic", sample_rows).orderBy("id").collect()
+    return fit([r["text"] for r in sample], np.array([r["label"] for r in sample], int),
+               np.array([r["weight"] for r in sample], float))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id",

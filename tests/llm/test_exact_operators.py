@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fleettrace.llm import exact_dedup, packing, queries, sharding, simhash, tables, vector_search
 from fleettrace.llm.packing import Limits, fill_sequences, pack_documents
 from fleettrace.llm.tables import numbered
-from fleettrace.llm.token_counts import PrefixCounter, count_tokens
+from fleettrace.llm.token_counts import PrefixCounter, count_prefixes, counts_from, fit_tokens, longest_within
 
 
 # --- sharding
@@ -63,10 +63,24 @@ def test_every_prefix_counts_as_the_tokenizer_does(tokenizers_dir):
     texts += ["".join(draw.choice("aeinrst  \n.,é漢") for _ in range(80)) for _ in range(60)]
     for text in texts:
         want = [len(counter.model.encode(text[:k])) for k in range(len(text) + 1)]
-        assert counter.prefix_counts(text) == want, text
+        counts = counts_from(counter.steps(text), len(text))
+        assert [0, *counts] == want, text
         for limit in (0, 1, 3, 10):
             longest = max(k for k, n in enumerate(want) if n <= limit)
-            assert counter.measure(text, limit) == (want[-1], longest), (text, limit)
+            assert longest_within(counts, limit) == longest, (text, limit)
+    # No vocabulary at hand has such a step, so a word is made up that does.
+    counter.words["odd"] = [1, 0, 300, -299]
+    assert counts_from(counter.steps("the odd"), 7).tolist() == [*counts_from(counter.steps("the"), 3), 2, 2, 302, 3]
+
+
+def test_pieces_follow_each_other_as_their_merges_say(tokenizers_dir):
+    with open(os.path.join(tokenizers_dir, "piece_bpe_32k.model"), "rb") as f:
+        counter = PrefixCounter(f.read())
+    draw, ids = random.Random(6), list(counter.pieces)
+    for k in range(5000):
+        a, b = (draw.choice(ids[:300 if k % 2 else None]) for _ in range(2))
+        both = [counter.pieces[a], counter.pieces[b]]
+        assert counter._may_follow(a, b) == (counter._merged("".join(both)) == both), both
 
 
 def test_token_counts_of_odd_documents(crowded, no_documents, tokenizers_dir):
@@ -74,13 +88,12 @@ def test_token_counts_of_odd_documents(crowded, no_documents, tokenizers_dir):
 
     path = os.path.join(tokenizers_dir, "piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)
-    got = Counter((r.doc_id, r.n_bytes, r.n_tokens, r.over_limit) for r in count_tokens(crowded, path, 100).collect())
-    want = Counter((r.doc_id, len((r.text or "").encode()), n := len(model.encode(r.text or "")), n > 100)
-                   for r in crowded.collect())
-    assert got == want
-    kept = count_tokens(crowded.where("doc_id = 5"), path, 100, keep_counts=True).first()
-    assert kept.prefix_tokens[-1] == kept.n_tokens and kept.fits_chars == len(kept.prefix_tokens) - 1
-    assert count_tokens(no_documents, path, 100).count() == 0
+    counted = count_prefixes(crowded, path)
+    texts = [(r.doc_id, r.text or "") for r in crowded.collect()]
+    for limit in (3, 100):  # both answered from the same counts
+        got = Counter((r.doc_id, r.n_bytes, r.n_tokens, r.over_limit) for r in fit_tokens(counted, limit).collect())
+        assert got == Counter((k, len(t.encode()), n := len(model.encode(t)), n > limit) for k, t in texts)
+    assert fit_tokens(count_prefixes(no_documents, path), 100).count() == 0
 
 
 # --- packing

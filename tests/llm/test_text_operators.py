@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fleettrace.llm import crf, html_text, mixing, quality, toxicity
+from fleettrace.llm.labels import sample_by_label
 
 WORDS = "the river runs past old mills and quiet fields where people walk in summer rain then go home".split()
 
@@ -51,6 +52,36 @@ def test_marginals_match_enumeration():
     assert np.allclose(got, want) and np.allclose(pairs, want_pairs)
 
 
+def test_one_endless_line_takes_no_longer_than_many_lines():
+    scores = np.random.default_rng(1).normal(0, 3, 1_000_000)
+    moves = np.array([[0.5, -1.0], [-1.0, 0.5]])
+    start = time.process_time()
+    whole, _ = crf.marginals(scores, np.array([len(scores)]), moves)
+    assert time.process_time() - start < 5
+    # Far from the cut, a part on its own gives the same.
+    part, _ = crf.marginals(scores[500_000:500_400], np.array([400]), moves)
+    assert np.allclose(whole[500_100:500_300], part[100:300])
+
+
+def test_chains_are_alike_in_parts_of_any_size(monkeypatch):
+    draw = np.random.default_rng(2)
+    lengths = draw.integers(0, 30, 50)
+    scores, moves = draw.normal(0, 3, lengths.sum()), draw.normal(0, 1, (2, 2))
+    want, want_pairs = crf.marginals(scores, lengths, moves, with_pairs=True)
+    monkeypatch.setattr(crf, "ITEMS_AT_ONCE", 17)
+    got, pairs = crf.marginals(scores, lengths, moves, with_pairs=True)
+    assert np.allclose(got, want) and np.allclose(pairs, want_pairs)
+
+
+def test_a_rare_label_is_sampled_first(table):
+    docs = table([(k, f"text {k}") for k in range(100)], "doc_id long, text string")
+    labels = table([(k, int(k < 12)) for k in range(100)] + [(5, 0), (None, 1), (7, None)], "doc_id long, toxic int")
+    for rows, ones, zeros in ((20, 10, 10), (40, 12, 28), (500, 12, 88)):
+        found = sample_by_label(docs, labels, "toxic", rows).collect()
+        assert Counter(r.label for r in found) == {1: ones, 0: zeros}
+        assert math.isclose(sum(r.weight for r in found), 100) and all(r.text == f"text {r.id}" for r in found)
+
+
 def test_quality_and_toxicity_hold_on_unseen_texts(table):
     rows = [(k, *r) for k, r in enumerate(made_up_texts(1, 900))]
     docs = table([(k, text) for k, text, _, _ in rows], "doc_id long, text string")
