@@ -20,7 +20,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, i
 
 def sample_by_label(docs: DataFrame, labels: DataFrame, label: str, rows: int, id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
-    """As ``labelled_sample``, for a label that is rare: up to half of ``rows`` are kept for each of 1 and 0.
+    """As ``labelled_sample``, for a label that is rare: a quarter of ``rows`` is kept for 1, the rest for 0.
 
     What one label leaves free goes to the other. ``weight`` is the number of
     labelled documents that a row stands for.
@@ -28,7 +28,7 @@ def sample_by_label(docs: DataFrame, labels: DataFrame, label: str, rows: int, i
     known = _known(labels, label, id_column).withColumn("label", (F.col("label") > 0).cast("int"))
     found = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     ones, zeros = found.get(1, 0), found.get(0, 0)
-    taken = {1: min(ones, max(rows // 2, rows - zeros)), 0: min(zeros, max(rows - rows // 2, rows - ones))}
+    taken = {1: min(ones, max(rows // 4, rows - zeros)), 0: min(zeros, max(rows - rows // 4, rows - ones))}
     one, zero = (known.where(F.col("label") == k).orderBy(F.xxhash64("id"), "id").limit(n)
                  .withColumn("weight", F.lit(found.get(k, 0) / max(1, n))) for k, n in taken.items())
     return _texts(docs, one.union(zero), id_column, text_column)

@@ -25,7 +25,7 @@ from fleettrace.llm.crf import LIMIT, Adam, fit_sigmoid, label_pairs, marginals
 from fleettrace.llm.labels import sample_by_label
 from fleettrace.llm.tables import text_of
 
-SAMPLE_ROWS = 6000  # most labelled documents to fit on, half of them for each label
+SAMPLE_ROWS = 6000  # most labelled documents to fit on, a quarter of them toxic
 MIN_DOCS = 3  # documents that a feature must occur in
 BEGINNINGS = (4, 5, 6)
 ROUNDS, RATE, RIDGE = 30, 0.3, 1e-6
@@ -199,7 +199,7 @@ def fit(texts: list[str], labels: np.ndarray, stands_for: np.ndarray | None = No
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """Fit to up to ``sample_rows`` documents that ``labels`` (doc_id, toxic) marks as toxic (1) or not (0).
 
-    Toxic documents are rare, so half of the sample is kept for them.
+    Toxic documents are rare, so a quarter of the sample is kept for them.
     """
     sample = sample_by_label(docs, labels, "toxic", sample_rows).orderBy("id").collect()
     return fit([r["text"] for r in sample], np.array([r["label"] for r in sample], int),

@@ -76,7 +76,7 @@ def test_chains_are_alike_in_parts_of_any_size(monkeypatch):
 def test_a_rare_label_is_sampled_first(table):
     docs = table([(k, f"text {k}") for k in range(100)], "doc_id long, text string")
     labels = table([(k, int(k < 12)) for k in range(100)] + [(5, 0), (None, 1), (7, None)], "doc_id long, toxic int")
-    for rows, ones, zeros in ((20, 10, 10), (40, 12, 28), (500, 12, 88)):
+    for rows, ones, zeros in ((20, 5, 15), (40, 10, 30), (500, 12, 88)):
         found = sample_by_label(docs, labels, "toxic", rows).collect()
         assert Counter(r.label for r in found) == {1: ones, 0: zeros}
         assert math.isclose(sum(r.weight for r in found), 100) and all(r.text == f"text {r.id}" for r in found)
