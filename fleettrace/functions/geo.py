@@ -22,3 +22,9 @@ def haversine_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column,
     h = F.pow(F.sin(half_dlat), 2) + F.cos(phi1) * F.cos(phi2) * F.pow(F.sin(half_dlng), 2)
     capped = F.when(h > 1, F.lit(1.0)).otherwise(h)
     return F.lit(2 * radius_km) * F.asin(F.sqrt(capped))
+
+
+def globe_km(lat: Column, lng: Column) -> dict[str, Column]:
+    """A point's kilometres from the earth's centre along three axes, which need no care at the poles or the date line."""
+    a, b, km = F.radians(lat), F.radians(lng), F.lit(EARTH_RADIUS_KM)
+    return {"x": km * F.cos(a) * F.cos(b), "y": km * F.cos(a) * F.sin(b), "z": km * F.sin(a)}

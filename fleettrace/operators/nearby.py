@@ -7,10 +7,10 @@ coordinates on the globe need no care at the poles or the date line, and slices
 of time. Only pickups, the fewer rows by far, are copied to neighbouring cells.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleettrace.functions import EARTH_RADIUS_KM, haversine_km
+from fleettrace.functions import globe_km, haversine_km
 from fleettrace.operators.enrich import ping_order
 from fleettrace.operators.series import shift
 
@@ -19,13 +19,6 @@ PICKUP = ("cab_id", "ts", "occ", "lat", "lng")
 CELL_RADII = 2.0
 
 
-def _on_globe() -> dict[str, Column]:
-    """Kilometres from the earth's centre along three axes."""
-    lat, lng = F.radians("lat"), F.radians("lng")
-    km = F.lit(EARTH_RADIUS_KM)
-    return {"x": km * F.cos(lat) * F.cos(lng), "y": km * F.cos(lat) * F.sin(lng), "z": km * F.sin(lat)}
-
-
 def free_cabs_near_pickups(enriched: DataFrame, radius_km: float = 1.0, max_age_s: int = 600) -> DataFrame:
     """Per pickup, the other cabs that were free within ``radius_km``, and the distance of the nearest.
 
@@ -40,12 +33,12 @@ def free_cabs_near_pickups(enriched: DataFrame, radius_km: float = 1.0, max_age_
     following = shift(enriched, ["cab_id"], ping_order(), ["ts"], "next", "next_")
     last_of_second = F.col("next_ts").isNull() | (F.col("next_ts") > F.col("ts"))
     free = following.where((F.col("occ") == 0) & last_of_second).select(
-        slice_of.alias("slice"), *[F.floor(v / F.lit(cell)).alias(a) for a, v in _on_globe().items()],
+        slice_of.alias("slice"), *[F.floor(v / F.lit(cell)).alias(a) for a, v in globe_km(F.col("lat"), F.col("lng")).items()],
         F.col("cab_id").alias("free_cab"), F.col("ts").alias("free_ts"), F.col("next_ts").alias("free_until"),
         F.col("lat").alias("free_lat"), F.col("lng").alias("free_lng"))
 
     probes = enriched.where(F.col("pickup") == 1).select(*PICKUP, F.explode(F.array(slice_of - 1, slice_of)).alias("slice"))
-    for axis, value in _on_globe().items():
+    for axis, value in globe_km(F.col("lat"), F.col("lng")).items():
         cells = F.sequence(F.floor((value - reach) / F.lit(cell)), F.floor((value + reach) / F.lit(cell)))
         probes = probes.select("*", F.explode(cells).alias(axis))
     km = haversine_km(F.col("free_lat"), F.col("free_lng"), F.col("lat"), F.col("lng"))

@@ -618,6 +618,36 @@ WHERE zoom = 0 OR EXISTS (SELECT 1 FROM counted p WHERE p.zoom = c.zoom - 1 AND
 """)
 
 
+def _open_side(side: str) -> str:
+    """Trips with the decimals that ``side`` is published with, then its published columns."""
+    at = {d: f"{side}_hour, floor({10**d} * {side}_lat), floor({10**d} * {side}_lng)" for d in (2, 1, 0)}
+    shown = {c: " ".join(f"WHEN {d} THEN floor({10**d} * {side}_{c}) / {10**d}" for d in (2, 1, 0)) for c in ("lat", "lng")}
+    return f"""
+{side}_2 AS (SELECT id, {side}_hour, {side}_lat, {side}_lng, count(*) OVER (PARTITION BY {at[2]}) >= 5 AS enough FROM trips),
+{side}_1 AS (SELECT * EXCLUDE (enough), count(*) OVER (PARTITION BY {at[1]}) >= 5 AS enough FROM {side}_2 WHERE NOT enough),
+{side}_0 AS (SELECT * EXCLUDE (enough), count(*) OVER (PARTITION BY {at[0]}) >= 5 AS enough FROM {side}_1 WHERE NOT enough),
+{side}_shown AS (
+  SELECT id, {side}_hour, CASE d {shown["lat"]} END AS {side}_lat, CASE d {shown["lng"]} END AS {side}_lng, d AS {side}_decimals
+  FROM (SELECT *, 2 AS d FROM {side}_2 UNION ALL SELECT *, 1 FROM {side}_1 UNION ALL SELECT *, 0 FROM {side}_0) WHERE enough
+)"""
+
+
+PUBLISH_OPEN_TRIPS = f"""
+WITH clean AS ({CLEAN_TRACE_DATA}),
+changes AS (
+  SELECT *, lead(ts) OVER w AS end_ts, lead(lat) OVER w AS end_lat, lead(lng) OVER w AS end_lng FROM clean WHERE pickup + dropoff > 0
+  WINDOW w AS (PARTITION BY cab_id ORDER BY ts, occ, lat, lng)
+),
+trips AS (
+  SELECT row_number() OVER () AS id, ts - ts % 3600 AS start_hour, lat AS start_lat, lng AS start_lng,
+         end_ts - end_ts % 3600 AS end_hour, end_lat, end_lng, (end_ts - ts) // 60 AS minutes
+  FROM changes WHERE pickup = 1 AND end_ts > ts
+),{_open_side("start")},{_open_side("end")}
+SELECT s.start_hour, s.start_lat, s.start_lng, start_decimals, e.end_hour, e.end_lat, e.end_lng, end_decimals, minutes
+FROM trips LEFT JOIN start_shown s USING (id) LEFT JOIN end_shown e USING (id)
+"""
+
+
 def oracle_statements() -> dict[str, str]:
     """Query name to DuckDB SQL, for every query that has a statement."""
     return {name.lower(): sql for name, sql in globals().items()

@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from fleettrace.functions import WEEKDAYS
 from fleettrace.operators import feed as feed_ops
-from fleettrace.operators import (cleaning, hotspots, idle, merging, nearby, positions, quality, reports, rollups, shifts,
-                                  tiles, trips)
+from fleettrace.operators import (cleaning, forecast, hotspots, idle, merging, nearby, open_data, positions, quality, reports,
+                                  rollups, sharing, shifts, tiles, trips)
 from fleettrace.operators.enrich import enrich_pings, facts_of, with_calendar
 from fleettrace.operators.ordering import with_position
 from fleettrace.operators.parse import parse_pings as parse_lines
 from fleettrace.operators.parse import quarantine_trace_lines as bad_lines
 from fleettrace.operators.segments import segments as segments_of
 from fleettrace.operators.segments import transition_durations as durations_of
+from fleettrace.operators.series import with_time_bucket
 from fleettrace.plans import batch
 from fleettrace.schemas import ENRICHED_COLUMNS, PING_COLUMNS, SEGMENT_COLUMNS
 from fleettrace.session import new_run_dir
@@ -44,6 +45,8 @@ PACIFIC = "America/Los_Angeles"
 RESUMED_FILES = 4
 # Pings of the clean archive lie in May and June 2008 (UTC).
 CLEAN_FROM, CLEAN_TO = 1209600000, 1214870400
+# Pickups from 2008-05-10 on forecast the week from 2008-06-03 (UTC).
+HISTORY_FROM, FORECAST_FROM = 1210377600, 1212451200
 
 
 # ---- inputs -------------------------------------------------------------------------
@@ -211,6 +214,33 @@ def clean_trace_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read("clean")
 
 
+def _clean_trips(spark: SparkSession, tables_dir: str, store: TableStore) -> DataFrame:
+    """Trip records of the cleaned archive, written to ``store``."""
+    kept = cleaning.kept_pings(cleaning.judge_pings(_pings(spark, tables_dir), CLEAN_FROM, CLEAN_TO))
+    store.write("clean", kept)
+    store.write("trips", trips.trip_records(with_time_bucket(store.read("clean")).withColumn("copies", F.lit(1))))
+    return store.read("trips")
+
+
+def publish_open_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All trips as open data, with hours and places coarse enough that no start or end stands alone."""
+    store = _store(spark, "publish_open_trips")
+    store.write("open_trips", open_data.open_trips(_clean_trips(spark, tables_dir, store)))
+    return store.read("open_trips")
+
+
+def match_shared_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of trips that could have shared one cab, least detour first, each trip at most once."""
+    return sharing.shared_rides(_clean_trips(spark, tables_dir, _store(spark, "match_shared_rides")))
+
+
+def forecast_pickups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pickups expected per map cell and hour of the week after the history, beside those that came."""
+    store = _store(spark, "forecast_pickups")
+    store.write("pickup_counts", forecast.pickup_counts(_enriched(spark, tables_dir)))
+    return forecast.forecast_pickups(store.read("pickup_counts"), HISTORY_FROM, FORECAST_FROM)
+
+
 def merge_feed_into_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every ping of the archive and the feed once, with the sources that hold it.
 
