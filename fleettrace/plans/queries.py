@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleettrace.functions import WEEKDAYS
 from fleettrace.operators import feed as feed_ops
 from fleettrace.operators import (cleaning, forecast, hotspots, idle, merging, nearby, open_data, positions, quality, reports,
-                                  rollups, sharing, shifts, tiles, trips)
+                                  rollups, sharing, shifts, stands, tiles, trips)
 from fleettrace.operators.enrich import enrich_pings, facts_of, with_calendar
 from fleettrace.operators.ordering import with_position
 from fleettrace.operators.parse import parse_pings as parse_lines
@@ -214,14 +214,25 @@ def clean_trace_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read("clean")
 
 
+def _clean_pings(spark: SparkSession, tables_dir: str, store: TableStore) -> DataFrame:
+    """Pings of the cleaned archive with their time bucket, written to ``store``."""
+    store.write("clean", cleaning.kept_pings(cleaning.judge_pings(_pings(spark, tables_dir), CLEAN_FROM, CLEAN_TO)))
+    return with_time_bucket(store.read("clean"))
+
+
 def _clean_trips(spark: SparkSession, tables_dir: str, store: TableStore) -> DataFrame:
     """Trip records of the cleaned archive, written to ``store``."""
-    kept = cleaning.kept_pings(cleaning.judge_pings(_pings(spark, tables_dir), CLEAN_FROM, CLEAN_TO))
-    store.write("clean", kept)
-    store.write("trips", trips.trip_records(with_time_bucket(store.read("clean")).withColumn("copies", F.lit(1))))
+    store.write("trips", trips.trip_records(_clean_pings(spark, tables_dir, store)))
     return store.read("trips")
 
 
+def find_taxi_stands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places where free cabs stand and wait time and again, whatever their shape."""
+    store = _store(spark, "find_taxi_stands")
+    store.write("stops", stands.find_stops(_clean_pings(spark, tables_dir, store)))
+    return stands.taxi_stands(store.read("stops"))
+
+
 def publish_open_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All trips as open data, with hours and places coarse enough that no start or end stands alone."""
     store = _store(spark, "publish_open_trips")
