@@ -39,7 +39,8 @@ def with_time_bucket(df: DataFrame, ts: str = "ts", seconds: int = DEFAULT_BUCKE
     return df.withColumn(name, time_bucket(F.col(ts), seconds))
 
 
-def _in_series(df: DataFrame, key: list[str], bucket: str) -> DataFrame:
+def in_series(df: DataFrame, key: Sequence[str], bucket: str = BUCKET) -> DataFrame:
+    """The rows that belong to a series."""
     condition = F.col(bucket).isNotNull()
     for k in key:
         condition = condition & F.col(k).isNotNull()
@@ -59,7 +60,7 @@ def shift(df: DataFrame, key: Sequence[str], order: Sequence[Column], cols: Sequ
     prefix = prefix if prefix is not None else ("prev_" if direction == "previous" else "next_")
     step, back = (F.lag, F.lead) if direction == "previous" else (F.lead, F.lag)
     key = list(key)
-    df = _in_series(df, key, bucket)
+    df = in_series(df, key, bucket)
     in_bucket = Window.partitionBy(*key, bucket).orderBy(*order)
     # The other columns travel as one, and both branches below look at it. So they
     # need the same input whatever the caller uses, and it is read, aggregated and
@@ -94,7 +95,7 @@ def next_time(df: DataFrame, key: Sequence[str], order: Sequence[Column], ts: st
     table is a hash aggregate rather than a second sorted window.
     """
     key = list(key)
-    df = _in_series(df, key, bucket)
+    df = in_series(df, key, bucket)
     in_bucket = Window.partitionBy(*key, bucket).orderBy(*order)
     x = df.withColumn("__in", F.lead(ts).over(in_bucket))
     across = Window.partitionBy(*key).orderBy(bucket)
@@ -117,7 +118,7 @@ def running(df: DataFrame, key: Sequence[str], order: Sequence[Column], value: C
         raise ValueError("how is 'sum' or 'max'")
     agg = F.sum if how == "sum" else F.max
     key = list(key)
-    df = _in_series(df, key, bucket)
+    df = in_series(df, key, bucket)
     upto = 0 if include_current else -1
     in_bucket = (Window.partitionBy(*key, bucket).orderBy(*order)
                  .rowsBetween(Window.unboundedPreceding, upto))

@@ -69,9 +69,10 @@ def build_master_table(store: TableStore, config: BatchConfig = BatchConfig()) -
     enriched = (register_enriched_table(spark, store.catalog_name("enriched"), csv_path) if config.register
                 else read_enriched_csv(spark, csv_path))
     # Equal rows are kept once with their number, so that a ping with a huge number of copies fits a bucket.
-    facts = with_time_bucket(facts_of(enriched, config.tz))
-    distinct = facts.groupBy(*facts.columns).agg(F.count("*").alias(COPIES))
-    store.write_bucketed("facts", distinct, ["cab_id", BUCKET], list(PING_ORDER), FACTS_PARTITIONS)
+    # They are counted where their bucket is written, and get their calendar there: the pings move once, as narrow rows.
+    dealt = store.deal(with_time_bucket(enriched), ["cab_id", BUCKET])
+    distinct = dealt.groupBy(*dealt.columns).agg(F.count("*").alias(COPIES))
+    store.write_bucketed("facts", facts_of(distinct, config.tz), ["cab_id", BUCKET], list(PING_ORDER), FACTS_PARTITIONS)
     return read_facts(store)
 
 

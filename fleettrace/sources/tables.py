@@ -99,19 +99,26 @@ class TableStore:
         writer.save(path)
         return path
 
+    def _buckets(self) -> int:
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def deal(self, df: DataFrame, bucket_by: list[str]) -> DataFrame:
+        """``df`` with one task for each bucket of a table that ``write_bucketed`` writes by the same columns."""
+        return df.repartition(self._buckets(), *bucket_by)
+
     def write_bucketed(self, name: str, df: DataFrame, bucket_by: list[str], sort_by: list[str], partition_by=()) -> str:
         """Write ``df`` as a new version whose files are dealt by ``bucket_by``, and declare it in Spark's catalog.
 
         Joins, windows and aggregates of ``read_bucketed`` rows on these columns
         need no shuffle. There are as many buckets as the session has shuffle
-        partitions.
+        partitions. Rows should come from ``deal``, maybe by way of steps that
+        leave them in their task; otherwise each task writes a file for every bucket.
         """
         path = f"{self.table_path(name)}/{version_name(self.next_number(name))}"
-        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         table = self.catalog_name(name)
         _drop_external_table(self.spark, table)
-        (df.repartition(buckets, *bucket_by).write.format("parquet").option("path", path).partitionBy(*partition_by)
-         .bucketBy(buckets, *bucket_by).sortBy(*bucket_by, *sort_by).saveAsTable(table))
+        (df.write.format("parquet").option("path", path).partitionBy(*partition_by)
+         .bucketBy(self._buckets(), *bucket_by).sortBy(*bucket_by, *sort_by).saveAsTable(table))
         return path
 
     def read_bucketed(self, name: str) -> DataFrame:

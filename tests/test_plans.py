@@ -64,3 +64,11 @@ def test_segments_of_the_stored_facts_do_not_shuffle_pings(spark, data_root, scr
     # All that moves is the first time of each cab and hour.
     moved = re.findall(r"Exchange hashpartitioning.*\n.*", final)
     assert len(moved) == 1 and re.search(r"HashAggregate\(keys=\[cab_id#\d+, ts_bucket#\d+L\], functions=\[min\(ts", moved[0])
+
+
+def test_listing_every_ping_reads_and_shuffles_the_archive_once(spark, data_root):
+    df = queries.calendar_facts_pacific(spark, str(data_root / "sf0.001"))
+    df.collect()
+    final = _plan(df).split("Initial Plan")[0]
+    assert len(re.findall(r"FileScan parquet", final)) == 1
+    assert not re.search(r"Exchange hashpartitioning\(cab_id#\d+, lat#", final)
