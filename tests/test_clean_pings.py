@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from fleettrace.operators.cleaning import clean_pings, judge_pings, kept_pings
 from fleettrace.operators.enrich import collapse_copies, ping_order
 from fleettrace.operators.series import neighbours, shift
+from fleettrace.operators.trips import trip_records
+from fleettrace.plans import queries
 from fleettrace.schemas import ENRICHED_COLUMNS
 
 
@@ -29,3 +31,11 @@ def test_clean_pings_are_those_that_stay(spark):
     want = kept_pings(judge_pings(_pings(spark), 900, 35000))
     assert sorted(got.select(*ENRICHED_COLUMNS).collect()) == sorted(want.collect())
     assert got.where(F.col("ts_bucket") != F.floor(F.col("ts") / 3600)).isEmpty()
+
+
+def test_trips_of_the_clean_archive_do_not_shuffle_its_pings_again(spark, data_root):
+    clean = queries._clean_pings(spark, str(data_root / "sf0.001"), queries._store(spark, "test_clean_pings"))
+    trips = trip_records(clean)
+    trips.collect()
+    reading = trips._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "Bucketed: true" in reading
