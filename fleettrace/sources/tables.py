@@ -117,7 +117,7 @@ class TableStore:
         path = f"{self.table_path(name)}/{version_name(self.next_number(name))}"
         table = self.catalog_name(name)
         _drop_external_table(self.spark, table)
-        (df.write.format("parquet").option("path", path).partitionBy(*partition_by)
+        (df.write.format("parquet").option("compression", "zstd").option("path", path).partitionBy(*partition_by)
          .bucketBy(self._buckets(), *bucket_by).sortBy(*bucket_by, *sort_by).saveAsTable(table))
         return path
 
