@@ -15,6 +15,8 @@ weight by ``copies`` (see ``weight``); ``expand_copies`` restores one row per
 ping where every ping must be listed.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,12 +40,12 @@ def weight(df: DataFrame) -> Column:
     return F.col(COPIES) if COPIES in df.columns else F.lit(1)
 
 
-def collapse_copies(pings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Distinct pings with their number of ``copies`` and the ``ts_bucket`` column."""
+def collapse_copies(pings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, also: Sequence[Column] = ()) -> DataFrame:
+    """Distinct pings with their number of ``copies`` and the ``ts_bucket`` column; ``also`` holds further aggregates over the copies."""
     bucketed = pings if BUCKET in pings.columns else with_time_bucket(pings, "ts", bucket_seconds)
     # Stating here what every series leaves out keeps the shuffle the same for all that read it.
     dealt = in_series(bucketed, ["cab_id"]).repartition("cab_id", BUCKET)
-    return dealt.groupBy(*PING_COLUMNS, BUCKET).agg(F.count(F.lit(1)).alias(COPIES))
+    return dealt.groupBy(*PING_COLUMNS, BUCKET).agg(F.count(F.lit(1)).alias(COPIES), *also)
 
 
 def with_previous(pings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
@@ -63,10 +65,12 @@ def enrich_pings(pings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 
     ``compact=True`` returns one row per distinct ping with ``copies`` (the
     steps belong to its first copy); otherwise one row per ping.
-    ``keep_helpers`` keeps ``ts_bucket``, ``prev_ts`` and ``prev_occ`` for later steps.
+    ``keep_helpers`` keeps ``ts_bucket``, ``prev_ts`` and ``prev_occ`` for later steps,
+    and with ``compact`` whatever else distinct ``pings`` came with.
     """
     distinct = pings if COPIES in pings.columns else collapse_copies(pings, bucket_seconds)
     lagged = with_previous(distinct, bucket_seconds)
+    others = [c for c in distinct.columns if c not in (*PING_COLUMNS, COPIES, BUCKET)] if compact and keep_helpers else []
     has_prev = F.col("prev_ts").isNotNull()
     step = haversine_km(F.col("prev_lat"), F.col("prev_lng"), F.col("lat"), F.col("lng"), radius_km)
     enriched = lagged.select(
@@ -74,7 +78,7 @@ def enrich_pings(pings: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
         F.when(has_prev, step).otherwise(F.lit(0.0)).alias("distance_km"),
         F.when(has_prev & (F.col("occ") > F.col("prev_occ")), 1).otherwise(0).alias("pickup"),
         F.when(has_prev & (F.col("occ") < F.col("prev_occ")), 1).otherwise(0).alias("dropoff"),
-        COPIES, *HELPERS,
+        COPIES, *HELPERS, *others,
     )
     if not compact:
         enriched = expand_copies(enriched, distinct)

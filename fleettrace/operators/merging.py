@@ -8,7 +8,7 @@ so that reading the merged archive gives back exactly these pings.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleettrace.operators.feed import decode_messages, quarantine_messages
+from fleettrace.operators.feed import classify_messages, decode_messages
 from fleettrace.operators.parse import parse_pings
 from fleettrace.schemas import PING_COLUMNS
 from fleettrace.sources.traces import INDEX_FILE, INDEX_PREFIX, TRACE_SUFFIX
@@ -40,7 +40,5 @@ def archive_lines(merged: DataFrame) -> DataFrame:
 
 def unmergeable_messages(messages: DataFrame) -> DataFrame:
     """Messages that do not decode, or name a cab that no trace file can."""
-    nameless = decode_messages(messages).where(~has_file_name(F.col("cab_id"))).select("topic", "partition", "offset")
-    named = messages.join(nameless.distinct(), ["topic", "partition", "offset"], "left_semi")
-    bad = quarantine_messages(messages)
-    return bad.unionByName(named.select(*bad.columns))
+    nameless = ~has_file_name(F.col("cab_id"))
+    return classify_messages(messages).where(~F.col("decoded") | nameless).select("topic", "partition", "offset", "key", "value")

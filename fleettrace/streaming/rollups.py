@@ -4,11 +4,13 @@ A new ping changes the figures of its own hour and of the cab's next ping,
 which may lie on a later date. The unit of work is therefore a cab's date. For
 each one that a batch touches, the pings of that date and the last one before it
 are enriched again. ``cab_hours`` holds the sums of every cab and hour, and the
-last ping of each, so the dates that follow, and the pings to carry over, are
-found without reading history. ``activity`` holds the hourly, daily and monthly
+last ping of each date, so the dates that follow, and the pings to carry over,
+are found without reading history. ``activity`` holds the hourly, daily and monthly
 rows, and is rewritten month by month.
 
-Each distinct ping counts once. Pings are stored after the tables that depend on
+Each distinct ping counts once. New pings are dealt to tasks together with the
+stored ones of the dates they may change, by cab and date. That one shuffle tells
+which pings are new, and serves the steps and sums after it. Pings are stored after the tables that depend on
 them, so a batch that is interrupted is worked out again, and one whose pings
 are all known changes nothing. A day of archive traces is added in the same way
 as a micro-batch of the feed.
@@ -18,11 +20,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleettrace.operators.enrich import PING_ORDER, enrich_pings, facts_of
+from fleettrace.operators.enrich import PING_ORDER, collapse_copies, enrich_pings, facts_of, ping_order
 from fleettrace.operators.feed import decode_messages
 from fleettrace.operators.merging import has_file_name, unmergeable_messages
+from fleettrace.operators.series import BUCKET
 from fleettrace.schemas import PING_COLUMNS
-from fleettrace.sources.buckets import BucketedTable
+from fleettrace.sources.buckets import BucketedTable, hash_bucket
 from fleettrace.sources.tables import TableStore, path_exists
 
 TRIGGER_INTERVAL = "10 seconds"
@@ -31,6 +34,12 @@ CALENDAR = ("year", "month", "day", "dow", "hour")
 # The columns that a row of each grain has; the others are null.
 GRAINS = {"hourly": CALENDAR, "daily": ("year", "month", "day"), "monthly": ("year", "month")}
 MEASURES = ("occupancy", "pickups", "dropoffs", "distance_km")
+DAY_SECONDS = 86400
+CAB_DATE = ["cab_id", "date"]
+# Most files that a batch adds to a date.
+DATE_FILES = 8
+# Groups of cabs by which stored pings are left out before they are dealt.
+CAB_GROUPS = 1024
 _CALENDAR_SCHEMA = "year int, month int, day int, dow string, hour int"
 _SUMS_SCHEMA = "pings bigint, occupied bigint, pickups bigint, dropoffs bigint, distance_km double"
 _PINGS_SCHEMA = "cab_id string, lat double, lng double, occ int, ts bigint, date bigint"
@@ -38,7 +47,7 @@ _PINGS_SCHEMA = "cab_id string, lat double, lng double, occ int, ts bigint, date
 
 def _date(ts: str = "ts") -> Column:
     """A number that grows with the date."""
-    return F.expr(f"{ts} div 86400")
+    return F.expr(f"{ts} div {DAY_SECONDS}")
 
 
 def _month() -> Column:
@@ -53,10 +62,29 @@ def _sums(pings: Column, occupied: str, pickups: str, dropoffs: str) -> list[Col
 
 
 def cab_hours(pings: DataFrame) -> DataFrame:
-    """Sums of each cab and hour over distinct ``pings``, and the ``last`` ping of each."""
-    facts = facts_of(enrich_pings(pings, compact=True)).withColumn("date", _date())
-    return facts.groupBy("cab_id", "date", *CALENDAR).agg(
-        *_sums(F.lit(1), "occ", "pickup", "dropoff"), F.max(F.struct(*PING_ORDER)).alias("last"))
+    """Sums of each cab and hour over distinct ``pings``, of which some are ``stored``.
+
+    The last hour of a date has the date's ``last`` ping. ``added`` tells whether
+    an hour has pings that are not stored, and ``moved`` whether ``last`` is one.
+    """
+    distinct = collapse_copies(pings, DAY_SECONDS, [F.max("stored").alias("stored")])
+    in_date = Window.partitionBy("cab_id", BUCKET).orderBy(*ping_order())
+    marked = distinct.withColumn("is_last", F.lead("ts").over(in_date).isNull())
+    facts = facts_of(enrich_pings(marked, DAY_SECONDS, keep_helpers=True, compact=True)).withColumn("date", _date())
+    # One row has the last ping, so its fields are taken one by one: plain numbers are summed up without a sort.
+    hours = facts.groupBy(*CAB_DATE, BUCKET, *CALENDAR).agg(
+        *_sums(F.lit(1), "occ", "pickup", "dropoff"), *[F.max(F.when(F.col("is_last"), F.col(c))).alias(f"last_{c}") for c in PING_ORDER],
+        F.max(~F.col("stored")).alias("added"), F.max(~F.col("stored") & F.col("is_last")).alias("moved"))
+    last = F.when(F.col("last_ts").isNotNull(), F.struct(*[F.col(f"last_{c}").alias(c) for c in PING_ORDER]))
+    return hours.withColumn("last", last).drop(BUCKET, *[f"last_{c}" for c in PING_ORDER])
+
+
+def changed_dates(hours: DataFrame) -> DataFrame:
+    """``cab_id, date`` of the ``cab_hours`` that have new pings or follow a date whose last ping is new."""
+    dates = hours.groupBy(*CAB_DATE).agg(F.max("added").alias("added"), F.max("moved").alias("moved"))
+    history = Window.partitionBy("cab_id").orderBy("date")
+    follows = F.lag("moved", 1, False).over(history)
+    return dates.withColumn("follows", follows).where("added OR follows").select(*CAB_DATE)
 
 
 def activity_rows(hours: DataFrame) -> DataFrame:
@@ -86,56 +114,63 @@ class RollupTables:
             self.add(archive)
 
     def add(self, pings: DataFrame) -> list[int]:
-        """Add pings from any source; return the dates, as days since 1970, whose figures were worked out again."""
+        """Add pings from any source; return the dates, as days since 1970, whose figures were worked out again.
+
+        ``pings`` is read several times, which moves less than a copy of it would.
+        """
         store = self.store
-        scratch = [store.write("new_pings", self._unknown(pings))]
-        new = store.read("new_pings")
-        scratch.append(store.write("touched_dates", self._touched(new)))
-        touched = store.read("touched_dates")
-        dates = self.hours.buckets_of(touched)
+        pings = pings.select(*PING_COLUMNS).withColumn("date", _date())
+        scratch = [store.write("near_dates", self._near(pings))]
+        near = store.read("near_dates")
+        carried = near.where("carry IS NOT NULL").select("cab_id", "carry.*")
+        # Whether a carried ping is stored is told by the pings of its own date.
+        rows = [self._stored(near).withColumn("stored", F.lit(True)), pings.withColumn("stored", F.lit(False)), carried.withColumn("stored", F.lit(False))]
+        known, new, before = (r.select(*PING_COLUMNS, "stored") for r in rows)
+        sums = cab_hours(known.unionByName(new).unionByName(before))
+        scratch.append(store.write("new_hours", sums.join(near.select(*CAB_DATE), CAB_DATE, "left_semi")))
+        hours = store.read("new_hours")
+        scratch.append(store.write("changed_dates", changed_dates(hours)))
+        days = store.read("changed_dates")
+        dates = self.hours.buckets_of(days)
         if dates:
-            days = touched.select("cab_id", "date")
-            carried = touched.where("carry IS NOT NULL").select("cab_id", "carry.*").select(*PING_COLUMNS)
-            known = self._pings(dates).join(days, ["cab_id", "date"], "left_semi").select(*PING_COLUMNS)
-            sums = cab_hours(known.unionByName(new.select(*PING_COLUMNS)).unionByName(carried))
-            self.hours.replace(days, sums.join(days, ["cab_id", "date"], "left_semi"))
+            self.hours.replace(days, hours.join(days, CAB_DATE, "left_semi"))
             self._update_activity(dates)
-            # Rebalancing gathers a date in few files, and still splits one that is large.
-            new.hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(store.table_path(PINGS_TABLE))
+            self._store(pings.where(F.col("date").isin(dates)))
         for path in scratch:
             store.remove_version(path)
         return dates
 
-    def _pings(self, dates: list[int]) -> DataFrame:
+    def _stored(self, near: DataFrame) -> DataFrame:
+        """The stored pings of the dates ``near``, maybe with those of other cabs."""
         spark, path = self.store.spark, self.store.table_path(PINGS_TABLE)
         if not path_exists(spark, path):
             return spark.createDataFrame([], _PINGS_SCHEMA)
-        return spark.read.schema(_PINGS_SCHEMA).parquet(path).where(F.col("date").isin(dates))
-
-    def _unknown(self, pings: DataFrame) -> DataFrame:
-        """The distinct pings that are not stored yet."""
-        distinct = pings.select(*PING_COLUMNS).distinct().withColumn("date", _date())
-        if not path_exists(self.store.spark, self.store.table_path(PINGS_TABLE)):
-            return distinct
-        return distinct.join(self._pings(self.hours.buckets_of(distinct)), [*PING_COLUMNS, "date"], "left_anti")
-
-    def _touched(self, new: DataFrame) -> DataFrame:
-        """``cab_id, date, carry``: the dates of ``new`` pings, and those after a date whose last ping is new.
-
-        ``carry`` is the cab's last ping before the date. Equal last pings count
-        as new, so that a batch whose work was interrupted touches the same dates.
+        # Two short lists select most of what is needed; a join would move every ping once more.
+        group = hash_bucket(F.col("cab_id"), buckets=CAB_GROUPS)
+        groups = [r[0] for r in near.select(group).distinct().collect()]
+        return spark.read.schema(_PINGS_SCHEMA).parquet(path).where(F.col("date").isin(self.hours.buckets_of(near)) & group.isin(groups))
+
+    def _store(self, pings: DataFrame) -> None:
+        """Append ``pings`` without the copies among them."""
+        # Equal pings meet in one task, and the tasks of a date write one file each.
+        dealt = pings.withColumn("part", F.expr(f"pmod(ts div 3600, {DATE_FILES})")).repartition("date", "part").distinct()
+        (dealt.drop("part").sortWithinPartitions("date", "cab_id", "ts").write.mode("append").option("compression", "zstd")
+         .partitionBy("date").parquet(self.store.table_path(PINGS_TABLE)))
+
+    def _near(self, pings: DataFrame) -> DataFrame:
+        """``cab_id, date, carry``: the dates that ``pings`` may change, which are their own and those after a date that they may end.
+
+        ``carry`` is the cab's last known ping before the date. Equal times count
+        as later, so that a batch whose work was interrupted finds the same dates.
         """
-        ping = F.struct(*PING_ORDER)
-        first = new.groupBy("cab_id", "date").agg(F.max(ping).alias("added"))
-        known = (self.hours.read().join(first.select("cab_id").distinct(), "cab_id", "left_semi")
-                 .groupBy("cab_id", "date").agg(F.max("last").alias("last")))
+        latest = pings.groupBy(*CAB_DATE).agg(F.max("ts").alias("latest"))
+        known = (self.hours.read().where("last IS NOT NULL").join(latest.select("cab_id").distinct(), "cab_id", "left_semi")
+                 .groupBy(*CAB_DATE).agg(F.max("last").alias("last")))
         history = Window.partitionBy("cab_id").orderBy("date")
-        added, last = F.col("added"), F.col("last")
-        moves_on = F.coalesce(added >= last, added.isNotNull())
-        return (known.join(first, ["cab_id", "date"], "full")
-                .withColumns({"follows": F.coalesce(F.lag(moves_on).over(history), F.lit(False)),
-                              "carry": F.lag(F.greatest(added, last)).over(history)})
-                .where(added.isNotNull() | F.col("follows")).select("cab_id", "date", "carry"))
+        may_end = F.coalesce(F.col("latest") >= F.col("last.ts"), F.col("latest").isNotNull())
+        return (known.join(latest, CAB_DATE, "full")
+                .withColumns({"follows": F.lag(may_end, 1, False).over(history), "carry": F.lag("last").over(history)})
+                .where("latest IS NOT NULL OR follows").select(*CAB_DATE, "carry"))
 
     def _update_activity(self, dates: list[int]) -> None:
         """Work out the hours of ``dates`` from ``cab_hours``, and the days and months that they belong to."""

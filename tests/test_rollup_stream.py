@@ -1,5 +1,7 @@
 """Activity tables that are kept current equal those worked out at once."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,3 +78,35 @@ def test_an_interrupted_batch_is_worked_out_again(spark, scratch, monkeypatch):
     tables = RollupTables(TableStore(spark, scratch))
     assert tables.add(new) == [0, 3]
     _check(tables, old.union(new))
+
+
+def test_a_batch_of_known_and_new_pings_changes_what_the_new_ones_change(spark, scratch):
+    day = 86400
+    old = _pings(spark, ("a", 0, 100), ("a", 1, day + 100), ("b", 0, 3 * day), ("b", 1, 5 * day))
+    tables = RollupTables(TableStore(spark, scratch), old.union(old))
+    assert spark.read.parquet(tables.store.table_path("rollup_pings")).count() == 4
+    new = _pings(spark, ("b", 1, 4 * day)).withColumn("lat", F.lit(36.0))
+    assert tables.add(old.union(new).union(new)) == [4, 5]
+    _check(tables, old.union(new))
+
+
+def test_pings_are_never_moved_to_be_compared(spark, scratch, monkeypatch):
+    tables, plans, write = RollupTables(TableStore(spark, scratch), _pings(spark, ("a", 0, 100), ("b", 1, 200))), [], TableStore.write
+
+    def explained(store, name, df, *args, **options):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(store, name, df, *args, **options)
+
+    monkeypatch.setattr(TableStore, "write", explained)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to be sent to every task
+    try:
+        assert tables.add(_pings(spark, ("a", 1, 300))) == [0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plans and not [p for p in plans if re.search(r"hashpartitioning\([^)]*\blat#", p)]
+
+
+def test_rejected_messages_are_found_without_a_join(spark, data_root):
+    messages = read_feed_table(spark, str(data_root / "odd" / "feed_messages.parquet"))
+    assert "Exchange" not in unmergeable_messages(messages)._jdf.queryExecution().executedPlan().toString()
